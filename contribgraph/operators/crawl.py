@@ -72,25 +72,42 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", attempt_outcome(F.col("status"), F.col("_has_html"), F.col("complete")))
 
 
+def attempt_summary(outcomes: DataFrame) -> DataFrame:
+    """Per repository: ``winner`` (earliest attempt that is not incomplete) and ``last`` attempt.
+
+    Both are order statistics that merge in any order, so the same
+    aggregation serves a batch over all attempts and a stream whose attempts
+    arrive out of order. ``min_by`` combines map-side, so repeated copies and
+    hot repositories cost one row per task.
+    """
+    final = F.col("outcome") != "incomplete"
+    winner = F.struct("outcome", "attempt", *COUNTERS)
+    return outcomes.groupBy("repo_name").agg(
+        F.min_by(F.when(final, winner), F.when(final, F.col("attempt"))).alias("winner"),
+        F.max("attempt").alias("last"))
+
+
+def finish_outcomes(summary: DataFrame) -> DataFrame:
+    """Outcome rows from :func:`attempt_summary` rows.
+
+    When no attempt is final the outcome is ``incomplete`` at the latest
+    attempt. Counters come from the winner when it is ``ok``.
+    """
+    is_ok = F.col("winner.outcome") == "ok"
+    return summary.select(
+        "repo_name",
+        F.coalesce(F.col("winner.outcome"), F.lit("incomplete")).alias("outcome"),
+        F.coalesce(F.col("winner.attempt"), F.col("last")).cast("int").alias("attempt"),
+        *[F.when(is_ok, F.col(f"winner.{c}")).cast("bigint").alias(c) for c in COUNTERS])
+
+
 def resolve_attempts(outcomes: DataFrame) -> DataFrame:
     """One outcome per repository from all of its attempts.
 
     The winner is the earliest attempt that is not ``incomplete``; when all
     are incomplete the outcome is ``incomplete`` at the latest attempt.
-    Counters come from the winner when it is ``ok``. ``min_by`` combines
-    map-side, so repeated copies and hot repositories cost one row per task.
     """
-    final = F.col("outcome") != "incomplete"
-    winner = F.struct("outcome", "attempt", *COUNTERS)
-    per_repo = outcomes.groupBy("repo_name").agg(
-        F.min_by(F.when(final, winner), F.when(final, F.col("attempt"))).alias("_w"),
-        F.max("attempt").alias("_last"))
-    is_ok = F.col("_w.outcome") == "ok"
-    return per_repo.select(
-        "repo_name",
-        F.coalesce(F.col("_w.outcome"), F.lit("incomplete")).alias("outcome"),
-        F.coalesce(F.col("_w.attempt"), F.col("_last")).cast("int").alias("attempt"),
-        *[F.when(is_ok, F.col(f"_w.{c}")).cast("bigint").alias(c) for c in COUNTERS])
+    return finish_outcomes(attempt_summary(outcomes))
 
 
 def crawl_outcomes(pages: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from contribgraph import schemas
 from contribgraph.operators import commits as commit_ops
 from contribgraph.operators import keyed
+from contribgraph.operators.catalog_merge import (ORDER, merge_link_changes, merge_repo_changes,
+                                                  merge_user_changes, repo_insert_values,
+                                                  repo_update_values, with_order)
 from contribgraph.operators.reports import catalog_stats as stats_of
 from contribgraph.operators.reports import set_weights, top_by_weight
 from contribgraph.plans.commit_jobs import CONTRIBUTION_LINKS_SQL, load_commits
@@ -21,15 +24,12 @@ from contribgraph.session import new_work_dir
 from contribgraph.sources.snapshots import Catalog, load_catalog, save_catalog
 from contribgraph.sources.tables import read_table
 
-ORDER = "_order"
 COUNTERS = schemas.REPO_COUNTERS
 
 
 def changes_of(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     """Change-feed rows of one entity, with ``_order = (seq, change_id)``."""
-    return (read_table(spark, tables_dir, "catalog_changes")
-            .where(F.col("entity") == entity)
-            .withColumn(ORDER, F.struct("seq", "change_id")))
+    return with_order(read_table(spark, tables_dir, "catalog_changes").where(F.col("entity") == entity))
 
 
 def catalog_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,23 +124,11 @@ WHERE repo_name IN (SELECT repo_name FROM repo_catalog)
 """
 
 
-def _repo_insert_values() -> dict:
-    vals = {"weight": F.lit(0.0)}
-    vals.update({c: F.col(f"repo_stats.{c}") for c in COUNTERS})
-    return vals
-
-
-def _repo_update_values() -> dict:
-    vals = {"weight": F.col("weight")}
-    vals.update({c: F.col(f"repo_stats.{c}") for c in COUNTERS})
-    return vals
-
-
 def catalog_insert_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert repositories from insert changes whose key is new; existing rows stay."""
     repos = read_table(spark, tables_dir, "repo_catalog")
     batch = (changes_of(spark, tables_dir, "repo").where(F.col("op") == "insert")
-             .select("repo_name", ORDER, *[v.alias(c) for c, v in _repo_insert_values().items()]))
+             .select("repo_name", ORDER, *[v.alias(c) for c, v in repo_insert_values().items()]))
     return keyed.insert_missing(repos, batch, "repo_name", ORDER)
 
 
@@ -159,7 +147,7 @@ def catalog_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply repository updates to existing rows, overwriting only listed columns."""
     repos = read_table(spark, tables_dir, "repo_catalog")
     batch = changes_of(spark, tables_dir, "repo").where(F.col("op") == "update")
-    return keyed.update_rows(repos, batch, "repo_name", ORDER, _repo_update_values())
+    return keyed.update_rows(repos, batch, "repo_name", ORDER, repo_update_values())
 
 
 def _update_sql() -> str:
@@ -194,20 +182,6 @@ SELECT * FROM repo_catalog WHERE repo_name NOT IN (
 """
 
 
-def merge_repo_changes(repos: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replay repository changes (with ``_order``) onto a repository table."""
-    return keyed.replay_changes(repos, changes, "repo_name", ORDER,
-                                _repo_insert_values(), _repo_update_values())
-
-
-def merge_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replay user changes (with ``_order``) onto a user table."""
-    return keyed.replay_changes(
-        users, changes, "email", ORDER,
-        {"weight": F.lit(0.0), "name": F.col("name"), "age": F.col("age")},
-        {"name": F.col("name"), "age": F.col("age"), "weight": F.col("weight")})
-
-
 def repo_catalog_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole merge job: replay all repository changes onto the catalog and save it."""
     out_dir = out_dir or new_work_dir(spark, "repo-merge")
@@ -229,8 +203,7 @@ def user_catalog_merge(spark: SparkSession, tables_dir: str, out_dir: str | None
 def link_catalog_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole merge job: replay all link changes onto the commit log's link table."""
     out_dir = out_dir or new_work_dir(spark, "link-merge")
-    merged = keyed.replay_link_changes(catalog_links(spark, tables_dir),
-                                       changes_of(spark, tables_dir, "link"), ORDER)
+    merged = merge_link_changes(catalog_links(spark, tables_dir), changes_of(spark, tables_dir, "link"))
     merged.write.mode("errorifexists").parquet(f"{out_dir}/links")
     return spark.read.schema(schemas.LINKS).parquet(f"{out_dir}/links")
 

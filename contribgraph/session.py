@@ -20,6 +20,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Streaming state (link pairs, identities, repositories) can outgrow the
+    # heap at scale; RocksDB keeps it on local disk with checkpointed deltas.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -92,3 +97,11 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing plain file (not a folder)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isFile())
