@@ -6,15 +6,21 @@ With damping ``d``:
     rank_k+1(v) = (1 - d) + d * sum_u rank_k(u) * share(u -> v)
     delta_k+1   = sum_v |rank_k+1(v) - rank_k(v)|
 
-Ranks sum to the vertex count, not to 1. Every step is written as a Parquet
-table under a state folder in the shared checkpoint location. That cuts the
-lineage, survives the loss of any executor, and lets a stopped run resume
-from its last completed step with the same result. Only the delta, a single
-number observed during the write, reaches the driver.
+Ranks sum to the vertex count, not to 1.
+
+Steps run in segments of a few steps per Spark job. Each segment is written
+as a Parquet table under a state folder in the shared checkpoint location,
+and every row carries the vertex's rank and change at each step of the
+segment. The write cuts the lineage, survives the loss of any executor, and
+lets a stopped run resume from its last segment with the same result; the
+per-step deltas are observed during the write, so only a few numbers reach
+the driver. A run that converges inside a segment takes its ranks from that
+step's column of the history.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from dataclasses import dataclass
@@ -26,6 +32,8 @@ from contribgraph.operators.graph import restrict_to_vertices, split_negative, t
 from contribgraph.session import list_dir, new_work_dir, path_exists
 
 DAMPING = 0.85
+SEGMENT_STEPS = 5
+
 
 @dataclass
 class RankRun:
@@ -40,40 +48,51 @@ class RankRun:
 
     def trace(self) -> DataFrame:
         """Ranks of every iteration, from the start (0) to the last step."""
-        paths = [p for _, p in sorted(_completed_steps(self.spark, self.state_dir).items())
-                 if _ <= self.iterations]
-        return (self.spark.read.parquet(*paths)
-                .select(F.col("iteration").cast("int"), "id", "rank"))
-
-
-def _step_dir(state_dir: str, iteration: int, run_id: str) -> str:
-    return f"{state_dir}/ranks/iteration={iteration}/run={run_id}"
-
-
-def _completed_steps(spark: SparkSession, state_dir: str) -> dict[int, str]:
-    """Iteration -> folder of every step whose write finished (has ``_SUCCESS``)."""
-    done: dict[int, str] = {}
+        parts = []
+        for end, (start, path) in sorted(_completed_segments(self.spark, self.state_dir).items()):
+            seg = self.spark.read.parquet(path)
+            if end == 0:
+                parts.append(seg.select(F.lit(0).alias("iteration"), "id", "rank"))
+                continue
+            steps = seg.select("id", F.posexplode("ranks").alias("pos", "rank"))
+            parts.append(steps.select((F.lit(start + 1) + F.col("pos")).cast("int").alias("iteration"), "id", "rank")
+                         .where(F.col("iteration") <= self.iterations))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+
+def _segment_dir(state_dir: str, start: int, end: int, run_id: str) -> str:
+    return f"{state_dir}/ranks/iteration={end}/start={start}/run={run_id}"
+
+
+def _completed_segments(spark: SparkSession, state_dir: str) -> dict[int, tuple[int, str]]:
+    """Last iteration -> (first iteration before it, folder) of every finished segment write."""
+    done: dict[int, tuple[int, str]] = {}
     base = f"{state_dir}/ranks"
     for name in list_dir(spark, base):
         m = re.fullmatch(r"iteration=(\d+)", name)
         if not m:
             continue
-        k = int(m.group(1))
-        for run in sorted(list_dir(spark, f"{base}/{name}")):
-            folder = f"{base}/{name}/{run}"
-            if path_exists(spark, f"{folder}/_SUCCESS"):
-                done[k] = folder
-                break
+        end = int(m.group(1))
+        for start_name in sorted(list_dir(spark, f"{base}/{name}")):
+            ms = re.fullmatch(r"start=(\d+)", start_name)
+            if not ms:
+                continue
+            for run in sorted(list_dir(spark, f"{base}/{name}/{start_name}")):
+                folder = f"{base}/{name}/{start_name}/{run}"
+                if path_exists(spark, f"{folder}/_SUCCESS") and end not in done:
+                    done[end] = (int(ms.group(1)), folder)
     return done
 
 
 def extend_shares(shares: DataFrame, vertices: DataFrame) -> DataFrame:
     """Shares plus one zero-share ``v -> v`` carrier row per vertex.
 
-    The carrier rows bring each vertex's previous rank through the same join
-    as the contributions, so a step reads the previous ranks only once. The
-    plan then grows linearly with the steps between checkpoints, and vertices
-    without in-edges are kept (they get ``1 - d``).
+    The carrier rows bring each vertex's previous rank (and history) through
+    the same join as the contributions, so a step reads the previous ranks
+    only once, and vertices without in-edges are kept (they get ``1 - d``).
     """
     real = shares.select("src", "dst", "share", F.lit(False).alias("carrier"))
     carriers = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
@@ -81,38 +100,99 @@ def extend_shares(shares: DataFrame, vertices: DataFrame) -> DataFrame:
     return real.unionByName(carriers)
 
 
-def rank_step(shares: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
-    """One step over extended shares: ``(id, rank, change)`` for every vertex.
+@dataclass
+class SaltedShares:
+    """Shares partitioned and sorted on ``(src, salt)``, and the sources that were split."""
+
+    shares: DataFrame
+    hot: DataFrame
+
 
-    The shares are hash-partitioned on ``src`` once and kept, so a step only
-    shuffles the rank vector (one row per vertex) to meet them. The rank
-    vector grows with the graph, so it is never broadcast. Contributions are
-    summed map-side before the shuffle on ``dst``, so a hub that receives from
-    millions of sources is combined per task.
+def salt_shares(shares: DataFrame, partitions: int, persist: bool = True) -> SaltedShares:
+    """Spread the out-edges of hot sources over several join keys.
+
+    A source is hot when it has more than ``E / (2 * partitions)`` rows, and
+    it gets one salt per that many rows; its edges pick a salt by a hash of
+    the target. So no ``(src, salt)`` group holds more than about half a
+    partition's share, even when one source has a third of all edges. At
+    most ``2 * partitions`` sources can be hot, which bounds the broadcast
+    list of hot sources. The result is hash-partitioned and sorted on
+    ``(src, salt)`` once, so each step's merge join neither re-shuffles nor
+    re-sorts the edges; ``persist`` keeps it for the steps that follow.
+    """
+    degrees = shares.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
+    total = degrees.agg(F.sum("_n")).first()[0] or 0
+    cap = max(1, math.ceil(total / (2 * partitions)))
+    hot = (degrees.where(F.col("_n") > cap)
+           .select("src", F.ceil(F.col("_n") / F.lit(cap)).cast("int").alias("n_salts")))
+    salted = (shares.join(F.broadcast(hot), "src", "left")
+              .withColumn("salt", F.when(F.col("n_salts").isNull(), F.lit(0))
+                          .otherwise(F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int")))
+              .drop("n_salts")
+              .repartition(partitions, "src", "salt")
+              .sortWithinPartitions("src", "salt"))
+    if persist:
+        hot, salted = hot.persist(), salted.persist()
+    return SaltedShares(salted, hot)
+
+
+def rank_step(salted: SaltedShares, ranks: DataFrame, damping: float,
+              carry: tuple[str, ...] = ()) -> DataFrame:
+    """One step: ``(id, rank, change, *carry)`` for every vertex.
+
+    ``ranks`` holds ``id, rank`` plus any ``carry`` columns (plain doubles,
+    such as the ranks of earlier steps of a segment), which ride along
+    through the carrier rows. Each vertex's rank is copied once per salt of
+    its source, so only hot sources are replicated. The rank vector grows
+    with the graph, so it is shuffled to meet the edges, never broadcast.
+    Contributions are summed map-side before the shuffle on ``dst``, so a hub
+    that receives from millions of sources is combined per task. All
+    aggregates are over doubles, so the step stays in hash aggregation.
     """
-    src_ranks = ranks.select(F.col("id").alias("src"), F.col("rank").alias("_r"))
-    grouped = (shares.join(src_ranks, "src")
-               .groupBy(F.col("dst").alias("id"))
+    src_ranks = (ranks.join(F.broadcast(salted.hot), F.col("id") == F.col("src"), "left")
+                 .select(F.col("id").alias("src"), F.col("rank").alias("_r"), *carry,
+                         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)).alias("salt")))
+    joined = salted.shares.join(src_ranks, ["src", "salt"])
+    is_carrier = F.col("carrier")
+    grouped = (joined.groupBy(F.col("dst").alias("id"))
                .agg(F.sum(F.col("_r") * F.col("share")).alias("s"),
-                    F.max(F.when(F.col("carrier"), F.col("_r"))).alias("prev")))
+                    F.max(F.when(is_carrier, F.col("_r"))).alias("_prev"),
+                    F.count_if(is_carrier).alias("_n"),
+                    *[F.max(F.when(is_carrier, F.col(c))).alias(c) for c in carry]))
     new_rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("s")
-    return (grouped.where(F.col("prev").isNotNull())
-            .select("id", new_rank.alias("rank"), F.abs(new_rank - F.col("prev")).alias("change")))
+    return (grouped.where(F.col("_n") > 0)
+            .select("id", new_rank.alias("rank"), F.abs(new_rank - F.col("_prev")).alias("change"), *carry))
+
+
+def _segment_deltas(spark: SparkSession, path: str, length: int) -> list[float]:
+    """Per-step deltas of a written segment (used when resuming)."""
+    seg = spark.read.parquet(path)
+    row = seg.agg(*[F.sum(F.get(F.col("changes"), i)).alias(f"d{i}") for i in range(length)]).first()
+    return [float(row[i] or 0.0) for i in range(length)]
+
+
+def _first_below(deltas: list[float], threshold: float | None) -> int | None:
+    if threshold is None:
+        return None
+    for i, d in enumerate(deltas):
+        if d < threshold:
+            return i
+    return None
 
 
 def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
             max_iterations: int | None = None, threshold: float | None = None,
-            state_dir: str | None = None) -> RankRun:
+            state_dir: str | None = None, segment_steps: int = SEGMENT_STEPS) -> RankRun:
     """Run rank steps from ``start`` (``id, rank``) over ``shares``.
 
     Stops after the first step whose delta is below ``threshold`` (when
     given) or at ``max_iterations`` (``None`` or 0: no cap). At least one step
     is taken.
 
-    Each step is one Spark job: it writes the new ranks to ``state_dir`` and
-    observes the delta while writing, so no second pass is needed. A written
-    step is a lineage cut: a lost executor replays at most one step, and
-    a ``state_dir`` that already holds steps is resumed from the latest one.
+    Steps run ``segment_steps`` at a time, as one Spark job that writes the
+    segment to ``state_dir``; a lost executor replays at most one segment,
+    and a ``state_dir`` that already holds segments is resumed from the
+    latest one.
     """
     if threshold is None and not max_iterations:
         raise ValueError("give a threshold, a positive max_iterations, or both")
@@ -120,47 +200,67 @@ def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
         raise ValueError("threshold must be > 0")
     if max_iterations is not None and max_iterations < 0:
         raise ValueError("max_iterations must not be negative")
+    if segment_steps < 1:
+        raise ValueError("segment_steps must be at least 1")
     spark = shares.sparkSession
     state_dir = state_dir or new_work_dir(spark, "ranks")
     run_id = uuid.uuid4().hex[:12]
-    done = _completed_steps(spark, state_dir)
+    done = _completed_segments(spark, state_dir)
     if 0 not in done:
-        path = _step_dir(state_dir, 0, run_id)
-        (start.select(F.lit(0).alias("iteration"), "id", F.col("rank").cast("double"),
-                      F.lit(0.0).alias("change"))
+        path = _segment_dir(state_dir, 0, 0, run_id)
+        (start.select("id", F.col("rank").cast("double"), F.lit(0.0).alias("change"))
          .write.mode("errorifexists").parquet(path))
-        done[0] = path
+        done[0] = (0, path)
     k = max(done)
-    current = spark.read.parquet(done[k])
+    seg_start, path = done[k]
+    current = spark.read.parquet(path).select("id", "rank")
+    deltas = _segment_deltas(spark, path, k - seg_start) if k > 0 else []
+    hit = _first_below(deltas, threshold)
+    delta = deltas[-1] if deltas else None
+    if hit is not None:
+        return _finish(spark, state_dir, path, seg_start, seg_start + hit + 1, True, deltas[hit])
+    if current.isEmpty():
+        # No vertices: every delta is 0, so a threshold stops at the first step.
+        steps = max(k, 1) if threshold is not None else max(k, max_iterations)
+        return RankRun(spark, state_dir, current, steps, None if threshold is None else True, 0.0)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = (extend_shares(shares, current.select("id"))
-              .repartition(n_parts, "src").persist())
-    delta = _delta_of(current) if k > 0 else None
+    salted = salt_shares(extend_shares(shares, current.select("id")), n_parts)
     try:
-        while True:
-            if k >= 1 and threshold is not None and delta is not None and delta < threshold:
-                break
-            if max_iterations and k >= max_iterations:
-                break
-            new = rank_step(shares, current.select("id", "rank"), damping)
-            new = new.select(F.lit(k + 1).alias("iteration"), "id", "rank", "change")
-            observed = Observation(f"rank-step-{run_id}-{k + 1}")
-            path = _step_dir(state_dir, k + 1, run_id)
-            (new.observe(observed, F.sum("change").alias("delta"))
-             .write.mode("errorifexists").parquet(path))
-            k += 1
-            done[k] = path
-            delta = float(observed.get.get("delta") or 0.0)
-            current = spark.read.parquet(path)
+        while not (max_iterations and k >= max_iterations):
+            length = segment_steps if not max_iterations else min(segment_steps, max_iterations - k)
+            observations, carry = [], ()
+            frame = current
+            for i in range(length):
+                obs = Observation(f"rank-step-{run_id}-{k + i + 1}")
+                frame = rank_step(salted, frame, damping, carry).observe(obs, F.sum("change").alias("delta"))
+                observations.append(obs)
+                if i < length - 1:
+                    frame = frame.withColumnRenamed("rank", f"_r{i}").withColumnRenamed("change", f"_c{i}")
+                    frame = frame.withColumn("rank", F.col(f"_r{i}"))
+                    carry = carry + (f"_r{i}", f"_c{i}")
+            history = (F.array(*[F.col(f"_r{i}") for i in range(length - 1)], F.col("rank")).alias("ranks"),
+                       F.array(*[F.col(f"_c{i}") for i in range(length - 1)], F.col("change")).alias("changes"))
+            path = _segment_dir(state_dir, k, k + length, run_id)
+            frame.select("id", "rank", "change", *history).write.mode("errorifexists").parquet(path)
+            deltas = [float(o.get.get("delta") or 0.0) for o in observations]
+            hit = _first_below(deltas, threshold)
+            if hit is not None:
+                return _finish(spark, state_dir, path, k, k + hit + 1, True, deltas[hit])
+            seg_start, k, delta = k, k + length, deltas[-1]
+            current = spark.read.parquet(path).select("id", "rank")
     finally:
-        shares.unpersist()
-    converged = None if threshold is None else bool(delta is not None and delta < threshold)
-    return RankRun(spark, state_dir, current.select("id", "rank"), k, converged, delta)
-
-
-def _delta_of(ranks: DataFrame) -> float:
-    value = ranks.agg(F.sum("change")).first()[0]
-    return float(value or 0.0)
+        salted.shares.unpersist()
+        salted.hot.unpersist()
+    converged = None if threshold is None else False
+    return RankRun(spark, state_dir, current, k, converged, delta)
+
+
+def _finish(spark: SparkSession, state_dir: str, path: str, seg_start: int, step: int,
+            converged: bool, delta: float) -> RankRun:
+    """The run that stopped at ``step`` inside the segment written at ``path``."""
+    seg = spark.read.parquet(path)
+    ranks = seg.select("id", F.get(F.col("ranks"), step - seg_start - 1).alias("rank"))
+    return RankRun(spark, state_dir, ranks, step, converged, delta)
 
 
 def start_ranks(vertices: DataFrame, initial: DataFrame | None = None) -> DataFrame:

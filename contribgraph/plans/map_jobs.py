@@ -374,17 +374,26 @@ def map_rank_phase(spark: SparkSession, tables_dir: str, rank_error: float = 1.0
                             F.lit(bool(run.converged)).alias("converged"))
 
 
+def placed_shares(edges: DataFrame, placed: DataFrame, persist: bool = False) -> rank_ops.SaltedShares:
+    """Rank-step shares of the map graph restricted to ``placed`` nodes (``id``)."""
+    g = map_graph(edges, placed)
+    n_parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rank_ops.salt_shares(rank_ops.extend_shares(graph_ops.transition_shares(g), placed.select("id")),
+                                n_parts, persist)
+
+
 def one_round(nodes: DataFrame, edges: DataFrame, damping: float, speed: float,
-              rank_phase: bool = True, layout_phase: bool = True) -> DataFrame:
+              rank_phase: bool = True, layout_phase: bool = True,
+              shares: rank_ops.SaltedShares | None = None) -> DataFrame:
     """One round over placed nodes: a rank step from the stored ranks, then a layout step.
 
     Returns ``id, x, y, rank, rank_change`` with the old positions moved by
-    the new ranks' forces.
+    the new ranks' forces. ``shares`` are the placed graph's rank shares when
+    the caller keeps them across rounds.
     """
     p = layout_ops.placed(nodes).select("id", "x", "y", "rank")
     if rank_phase:
-        g = map_graph(edges, p)
-        shares = rank_ops.extend_shares(graph_ops.transition_shares(g), p.select("id"))
+        shares = shares or placed_shares(edges, p)
         ranked = rank_ops.rank_step(shares, p.select("id", "rank"), damping)
         p = (p.drop("rank").join(ranked.select("id", "rank", F.col("change").alias("rank_change")), "id"))
     else:
@@ -440,8 +449,10 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
     k = max(done)
     rank_done, layout_done = not rank, not layout
     current = spark.read.parquet(done[k]).select("id", "x", "y", "rank")
+    # Every vertex is placed from the start, so the rank shares stay the same across rounds.
+    shares = placed_shares(graph, current, persist=True) if rank else None
     while not (rank_done and layout_done) and k - start_iteration < max_iterations:
-        step = one_round(current, graph, damping, speed, not rank_done, not layout_done)
+        step = one_round(current, graph, damping, speed, not rank_done, not layout_done, shares)
         moving = layout_ops.moving_flag(F.col("_x0"), F.col("_y0"), F.col("x"), F.col("y"), F.col("rank"),
                                         layout_error)
         step = (step.join(current.select("id", F.col("x").alias("_x0"), F.col("y").alias("_y0")), "id")
@@ -458,6 +469,9 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
         if not layout_done and int(metrics.get("n_moving") or 0) == 0:
             layout_done = True
         current = spark.read.parquet(path).select("id", "x", "y", "rank")
+    if shares is not None:
+        shares.shares.unpersist()
+        shares.hot.unpersist()
     run = spark.createDataFrame([(float(damping), float(speed), int(k), bool(rank_done and rank),
                                   bool(layout_done and layout))], schemas.RUNS)
     frames = spark.read.parquet(*[done[i] for i in sorted(done)]).select(
