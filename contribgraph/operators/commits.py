@@ -88,15 +88,13 @@ def sample_rows(df: DataFrame, target_rows: int, seed: int, key_cols: list[str]
 
     Each row is kept independently with probability ``min(1, target / total)``.
     The draw hashes the seed with the row's own columns, so the sample does not
-    depend on partitioning. The total is a one-row aggregate, broadcast to
-    every task.
+    depend on partitioning. The total is one number counted on the cluster.
     """
     if target_rows < 0:
         raise ValueError("target_rows must not be negative")
     cols = key_cols or df.columns
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.count()
+    if total <= target_rows:
+        return df
     draw = uniform_row(seed, *[F.col(c) for c in cols])
-    return (df.crossJoin(F.broadcast(total))
-            .where((F.col("_total") <= F.lit(target_rows))
-                   | (draw < F.lit(float(target_rows)) / F.col("_total")))
-            .drop("_total"))
+    return df.where(draw < F.lit(float(target_rows) / float(total)))

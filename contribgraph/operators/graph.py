@@ -110,22 +110,29 @@ def graph_diff(saved_edges: DataFrame, saved_ids: DataFrame,
                current_edges: DataFrame, current_ids: DataFrame) -> DataFrame:
     """How two graphs differ: added, removed and re-weighted edges; added and removed ids.
 
-    Edges are compared after summing repeats. One full outer join per table,
-    then one aggregate; ``changed`` is true when any count is non-zero.
+    Edges are compared after summing repeats. One full outer join per table;
+    the two are tagged, unioned and counted in one aggregate. ``changed`` is
+    true when any count is non-zero.
     """
     a = sum_edges(saved_edges).withColumnRenamed("weight", "w_saved")
     b = sum_edges(current_edges).withColumnRenamed("weight", "w_current")
-    e = a.join(b, ["src", "dst"], "full_outer")
-    edge_counts = e.agg(
-        F.count_if(F.col("w_saved").isNull()).alias("edges_added"),
-        F.count_if(F.col("w_current").isNull()).alias("edges_removed"),
-        F.count_if(F.col("w_saved").isNotNull() & F.col("w_current").isNotNull()
-                   & (F.col("w_saved") != F.col("w_current"))).alias("edges_reweighted"))
+    e = a.join(b, ["src", "dst"], "full_outer").select(
+        F.lit("edge").alias("_kind"),
+        F.col("w_saved").isNull().alias("_added"),
+        F.col("w_current").isNull().alias("_removed"),
+        (F.col("w_saved").isNotNull() & F.col("w_current").isNotNull()
+         & (F.col("w_saved") != F.col("w_current"))).alias("_reweighted"))
     sa = saved_ids.select("id").distinct().withColumn("_s", F.lit(True))
     sb = current_ids.select("id").distinct().withColumn("_c", F.lit(True))
-    n = sa.join(sb, "id", "full_outer")
-    node_counts = n.agg(F.count_if(F.col("_s").isNull()).alias("nodes_added"),
-                        F.count_if(F.col("_c").isNull()).alias("nodes_removed"))
-    both = edge_counts.crossJoin(node_counts)
+    n = sa.join(sb, "id", "full_outer").select(
+        F.lit("node").alias("_kind"), F.col("_s").isNull().alias("_added"),
+        F.col("_c").isNull().alias("_removed"), F.lit(False).alias("_reweighted"))
+    is_edge, is_node = F.col("_kind") == "edge", F.col("_kind") == "node"
+    both = e.unionByName(n).agg(
+        F.count_if(is_edge & F.col("_added")).alias("edges_added"),
+        F.count_if(is_edge & F.col("_removed")).alias("edges_removed"),
+        F.count_if(is_edge & F.col("_reweighted")).alias("edges_reweighted"),
+        F.count_if(is_node & F.col("_added")).alias("nodes_added"),
+        F.count_if(is_node & F.col("_removed")).alias("nodes_removed"))
     return both.withColumn("changed", (F.col("edges_added") + F.col("edges_removed") + F.col("edges_reweighted")
                                        + F.col("nodes_added") + F.col("nodes_removed")) > 0)

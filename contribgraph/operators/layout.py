@@ -36,16 +36,14 @@ def placed(nodes: DataFrame) -> DataFrame:
 def seed_positions(vertices: DataFrame, seed: int = 42, extent: float | None = None) -> DataFrame:
     """Rank 1 and a uniform position in [-extent/2, extent/2) on both axes.
 
-    ``extent`` defaults to the vertex count, taken from a broadcast one-row
-    aggregate. Draws hash the seed, the axis and the id, so they do not
-    depend on partitioning.
+    ``extent`` defaults to the vertex count (one number counted on the
+    cluster). Draws hash the seed, the axis and the id, so they do not depend
+    on partitioning.
     """
     v = vertices.select("id").distinct()
     if extent is None:
-        size = v.agg(F.count(F.lit(1)).cast("double").alias("_extent"))
-        v = v.crossJoin(F.broadcast(size))
-    else:
-        v = v.withColumn("_extent", F.lit(float(extent)))
+        extent = float(v.count())
+    v = v.withColumn("_extent", F.lit(float(extent)))
     return v.select(
         "id",
         ((uniform(seed, "x", F.col("id")) - F.lit(0.5)) * F.col("_extent")).alias("x"),
@@ -101,10 +99,12 @@ def close_pairs(nodes: DataFrame) -> DataFrame:
     at or above its own. A pair within range always shares a cell at the
     larger node's level, so the equi-join on ``(level, cx, cy)`` finds every
     close pair exactly once. The occupied levels are a short list bounded by
-    the exponent range of a double, so they are broadcast.
+    the exponent range of a double (at most about 2,100 values), so they are
+    fetched once and inlined as a literal array.
     """
     p = placed(nodes).select("id", "x", "y", "rank").withColumn("level", _level(F.col("rank")))
-    levels = p.where(F.col("rank") > 0).select(F.col("level").alias("at")).distinct()
+    levels = sorted(r.at for r in p.where(F.col("rank") > 0).select(F.col("level").alias("at")).distinct().collect())
+    occupied = F.array(*[F.lit(level) for level in levels]) if levels else F.array().cast("array<int>")
     offsets = F.array(*[F.lit(k) for k in (-1, 0, 1)])
     big = (p.where(F.col("rank") > 0)
            .select(F.col("id").alias("a"), F.col("x").alias("xa"), F.col("y").alias("ya"),
@@ -114,7 +114,7 @@ def close_pairs(nodes: DataFrame) -> DataFrame:
            .select("a", "xa", "ya", "ra", "at",
                    (_cell(F.col("_x"), F.col("at")) + F.col("ox")).alias("cx"),
                    (_cell(F.col("_y"), F.col("at")) + F.col("oy")).alias("cy")))
-    small = (p.crossJoin(F.broadcast(levels)).where(F.col("at") >= F.col("level"))
+    small = (p.select("*", F.explode(F.filter(occupied, lambda at: at >= F.col("level"))).alias("at"))
              .select(F.col("id").alias("b"), F.col("x").alias("xb"), F.col("y").alias("yb"),
                      F.col("rank").alias("rb"), "at",
                      _cell(F.col("x"), F.col("at")).alias("cx"),
@@ -192,17 +192,20 @@ def layout_settled(before: DataFrame, after: DataFrame, error: float = 100.0) ->
 def map_marks(nodes: DataFrame) -> DataFrame:
     """What a renderer needs: circle radius, label size and one padded viewport.
 
-    The viewport and node count are a one-row aggregate, broadcast to every
-    task.
+    The viewport and node count are one aggregate row computed on the
+    cluster and applied as literals.
     """
     p = placed(nodes)
-    box = p.agg(F.count(F.lit(1)).alias("_n"), F.max("rank").alias("_rmax"),
-                F.min("x").alias("_x0"), F.max("x").alias("_x1"),
-                F.min("y").alias("_y0"), F.max("y").alias("_y1"))
-    return (p.crossJoin(F.broadcast(box))
-            .select("id", "x", "y", F.col("rank").alias("radius"),
-                    (F.col("rank") * F.lit(150.0) / F.col("_n")).alias("font_size"),
-                    (F.col("_x0") - F.col("_rmax")).alias("x_min"),
-                    (F.col("_x1") + F.col("_rmax")).alias("x_max"),
-                    (F.col("_y0") - F.col("_rmax")).alias("y_min"),
-                    (F.col("_y1") + F.col("_rmax")).alias("y_max")))
+    box = p.agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("rmax"),
+                F.min("x").alias("x0"), F.max("x").alias("x1"),
+                F.min("y").alias("y0"), F.max("y").alias("y1")).first()
+
+    def lit(value) -> F.Column:
+        return F.lit(value).cast("double")
+
+    return p.select("id", "x", "y", F.col("rank").alias("radius"),
+                    (F.col("rank") * F.lit(150.0) / lit(box["n"])).alias("font_size"),
+                    (lit(box["x0"]) - lit(box["rmax"])).alias("x_min"),
+                    (lit(box["x1"]) + lit(box["rmax"])).alias("x_max"),
+                    (lit(box["y0"]) - lit(box["rmax"])).alias("y_min"),
+                    (lit(box["y1"]) + lit(box["rmax"])).alias("y_max"))

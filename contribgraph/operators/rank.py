@@ -347,7 +347,6 @@ def simple_undirected(edges: DataFrame) -> DataFrame:
 
 
 def normalize(ranks: DataFrame) -> DataFrame:
-    """Scale ranks to sum to 1 (the total is a broadcast one-row aggregate)."""
-    total = ranks.agg(F.sum("rank").alias("_total"))
-    return (ranks.crossJoin(F.broadcast(total))
-            .select("id", (F.col("rank") / F.col("_total")).alias("rank")))
+    """Scale ranks to sum to 1 (the total is one number summed on the cluster)."""
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -67,10 +67,14 @@ def top_by_weight(table: DataFrame, key: str, k: int | None = None) -> DataFrame
 def catalog_stats(repos: DataFrame, users: DataFrame, links: DataFrame) -> DataFrame:
     """Row counts of the three catalog tables and the global commit total.
 
-    ``total_commits`` is null when there are no links. Three one-row
-    aggregates joined together.
+    ``total_commits`` is null when there are no links. The three tables are
+    tagged, unioned and counted in one aggregate (one pass, no joins).
     """
-    r = repos.agg(F.count(F.lit(1)).alias("n_repos"))
-    u = users.agg(F.count(F.lit(1)).alias("n_users"))
-    ln = links.agg(F.count(F.lit(1)).alias("n_links"), F.sum("commits").cast("bigint").alias("total_commits"))
-    return r.crossJoin(u).crossJoin(ln).select("n_repos", "n_users", "n_links", "total_commits")
+    none = F.lit(None).cast("bigint")
+    tagged = (repos.select(F.lit(1).alias("_t"), none.alias("_c"))
+              .unionByName(users.select(F.lit(2).alias("_t"), none.alias("_c")))
+              .unionByName(links.select(F.lit(3).alias("_t"), F.col("commits").cast("bigint").alias("_c"))))
+    return tagged.agg(F.count_if(F.col("_t") == 1).alias("n_repos"),
+                      F.count_if(F.col("_t") == 2).alias("n_users"),
+                      F.count_if(F.col("_t") == 3).alias("n_links"),
+                      F.sum(F.when(F.col("_t") == 3, F.col("_c"))).cast("bigint").alias("total_commits"))
