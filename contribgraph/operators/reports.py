@@ -5,21 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contribgraph.session import checkpoint_root
+
 # Ranks are compared at this many decimals when ordering a top-k list, so
 # that floating-point noise does not reorder ties.
 RANK_DECIMALS = 9
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list, k: int | None) -> DataFrame:
-    """Rows numbered 1.. per group by ``order``; only positions <= k when k is set.
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, numbered 1..k.
 
-    A top-k is first taken inside each task (the filter on ``row_number`` is
+    The top k is first taken inside each task (the filter on ``row_number`` is
     pushed below the shuffle as a partial window group limit), so only k rows
     per group and task reach the final window.
     """
+    if k is None or k < 0:
+        raise ValueError("k must be a non-negative number")
     w = Window.partitionBy(group).orderBy(*order)
     ranked = df.withColumn("position", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("position") <= k) if k is not None else ranked
+    return ranked.where(F.col("position") <= k)
+
+
+def global_positions(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
+    """Number every row 1..n by ``order`` (which must be a total order) without one big task.
+
+    The rows are range-partitioned and sorted; a row's index inside its
+    partition is the low part of ``monotonically_increasing_id``, and each
+    partition's offset comes from a per-partition count (one row per
+    partition, so its size is bounded by the partition count). The numbered
+    rows are checkpointed to the shared checkpoint folder first, so the count
+    and the final pass see the same partitions and a lost executor does not
+    renumber anything.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    mid = F.monotonically_increasing_id()
+    local = (sorted_rows.withColumn("_mid", mid)
+             .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+             .withColumn("_rn", F.col("_mid") - F.shiftleft(F.col("_pid"), 33))
+             .drop("_mid"))
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
+    counts = sorted((int(r["_pid"]), int(r["n"])) for r in
+                    local.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for pid, count in counts:
+        offsets.append((pid, running))
+        running += count
+    table = spark.createDataFrame(offsets or [(0, 0)], "_pid long, _offset long")
+    return (local.join(F.broadcast(table), "_pid")
+            .withColumn("position", (F.col("_offset") + F.col("_rn") + 1).cast("long"))
+            .drop("_pid", "_rn", "_offset"))
 
 
 def leaderboard(ranks: DataFrame, links: DataFrame, committers: DataFrame, k: int = 10) -> DataFrame:
@@ -53,15 +90,17 @@ def set_weights(table: DataFrame, key: str, ranks: DataFrame) -> DataFrame:
 
 
 def top_by_weight(table: DataFrame, key: str, k: int | None = None) -> DataFrame:
-    """Every row numbered by weight descending, ties by key; positions <= k when set.
+    """Every row numbered by weight descending, ties by key; only the first ``k`` when set.
 
-    A global ordering needs one sequence, so the numbering uses a window
-    without partitioning; with ``k`` set, Spark keeps only the top k rows of
-    each task before that single final window.
+    With ``k``, each task keeps its own top k before one final merge of at
+    most k rows per task. Without it, the whole table is numbered by
+    :func:`global_positions`.
     """
-    w = Window.orderBy(F.desc("weight"), F.asc(key))
-    ranked = table.withColumn("position", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("position") <= k) if k is not None else ranked
+    order = [F.desc("weight"), F.asc(key)]
+    if k is not None:
+        top = table.orderBy(*order).limit(k).withColumn("_g", F.lit(0))
+        return top_k_per_group(top, "_g", order, k).drop("_g")
+    return global_positions(table, order).withColumn("position", F.col("position").cast("int"))
 
 
 def catalog_stats(repos: DataFrame, users: DataFrame, links: DataFrame) -> DataFrame:
