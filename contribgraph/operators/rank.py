@@ -225,6 +225,11 @@ def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
         return RankRun(spark, state_dir, current, steps, None if threshold is None else True, 0.0)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted = salt_shares(extend_shares(shares, current.select("id")), n_parts)
+    # The loop's partitioning is fixed by the cached shares and hot sources are
+    # salted, so adaptive re-planning has nothing to change and only adds
+    # per-stage latency; it is switched off for the loop and restored after.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         while not (max_iterations and k >= max_iterations):
             length = segment_steps if not max_iterations else min(segment_steps, max_iterations - k)
@@ -249,6 +254,7 @@ def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
             seg_start, k, delta = k, k + length, deltas[-1]
             current = spark.read.parquet(path).select("id", "rank")
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         salted.shares.unpersist()
         salted.hot.unpersist()
     converged = None if threshold is None else False
