@@ -115,6 +115,11 @@ def crawl_outcomes(pages: DataFrame) -> DataFrame:
     return resolve_attempts(page_outcomes(pages))
 
 
+def failures(outcomes: DataFrame) -> DataFrame:
+    """Repositories whose deciding attempt ended in ``not_found`` or ``http_error``."""
+    return outcomes.where(F.col("outcome").isin("not_found", "http_error")).select("repo_name", "outcome", "attempt")
+
+
 def retry_list(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Repositories still incomplete, with their attempt count and latest fetch."""
     pending = outcomes.where(F.col("outcome") == "incomplete").select("repo_name")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contribgraph import schemas
 from contribgraph.operators import crawl
@@ -27,6 +26,15 @@ def crawl_retry_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.retry_list(pages, crawl.crawl_outcomes(pages))
 
 
+def crawl_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories whose fetches ended in a final error, with the attempt that decided it.
+
+    A repository fails when its earliest attempt that was not an incomplete
+    page is a 404 (``not_found``) or another non-200 status (``http_error``).
+    """
+    return crawl.failures(crawl.crawl_outcomes(read_table(spark, tables_dir, "repo_pages")))
+
+
 def catalog_enrich_from_crawl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole enrichment job: parse pages, resolve attempts, update the catalog.
 
@@ -40,6 +48,5 @@ def catalog_enrich_from_crawl(spark: SparkSession, tables_dir: str, out_dir: str
     repos = read_table(spark, tables_dir, "repo_catalog")
     crawl.enrich_catalog(repos, outcomes).write.mode("errorifexists").parquet(f"{out_dir}/repos")
     crawl.retry_list(pages, outcomes).write.mode("errorifexists").parquet(f"{out_dir}/retry")
-    (outcomes.where(F.col("outcome").isin("not_found", "http_error")).select("repo_name", "outcome")
-     .write.mode("errorifexists").parquet(f"{out_dir}/failed"))
+    crawl.failures(outcomes).write.mode("errorifexists").parquet(f"{out_dir}/failed")
     return spark.read.schema(schemas.REPOS).parquet(f"{out_dir}/repos")

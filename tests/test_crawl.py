@@ -52,6 +52,10 @@ def _check(spark, tables_dir):
     enriched = {r.repo_name: r.asDict() for r in enrich_jobs.catalog_enrich_from_crawl(spark, tables_dir).collect()}
     assert enriched == catalog
 
+    failed = {(r.repo_name, r.outcome, r.attempt) for r in enrich_jobs.crawl_failure_report(spark, tables_dir).collect()}
+    assert failed == {(k, v["outcome"], v["attempt"]) for k, v in expected.items()
+                      if v["outcome"] in ("not_found", "http_error")}
+
 
 def test_outcomes_on_smallest_tables(spark, tiny_dir):
     _check(spark, tiny_dir)
