@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contribgraph import schemas
 from contribgraph.operators import commits as commit_ops
 from contribgraph.operators import graph as graph_ops
 from contribgraph.operators import rank as rank_ops
@@ -211,3 +212,24 @@ def rank_link_file_trace(spark: SparkSession, tables_dir: str, threshold: float
                          max_iterations: int | None = None, out_dir: str | None = None) -> DataFrame:
     """The ranking job in trace mode: ranks of every iteration."""
     return rank_link_file(spark, tables_dir, threshold, max_iterations, out_dir, trace=True)
+
+
+def leaderboard_from_link_file(spark: SparkSession, tables_dir: str, iterations: int = 20, k: int = 10,
+                               out_dir: str | None = None) -> DataFrame:
+    """The top-k report ranked from exported link files instead of the commit log.
+
+    Lines are kept as in :func:`parse_link_lines`; malformed or negative
+    counts take no part. Each kept line adds its count to both directions of
+    the contributor-repository edge, ranks run ``iterations`` steps from all
+    ones, and the report lists the top k repositories and contributors. Link
+    files carry no names, so every label is the id. The report is written as
+    Parquet and returned.
+    """
+    out_dir = out_dir or new_work_dir(spark, "link-leaderboard")
+    lines = read_table(spark, tables_dir, "link_lines")
+    edges, _ = link_file_edges(lines)
+    links, _ = parse_lines(lines)
+    ranks = rank_ops.pagerank(edges, iterations)
+    report = leaderboard(ranks, links.where(F.col("commits") >= 0), spark.createDataFrame([], schemas.COMMITTERS), k)
+    report.write.mode("errorifexists").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")

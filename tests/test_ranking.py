@@ -101,3 +101,22 @@ def test_ranks_written_highest_first_across_files(spark, tiny_dir, scratch):
     values = [(float(v.rsplit("\t", 1)[1]), v.rsplit("\t", 1)[0]) for v in lines]
     assert values == sorted(values, key=lambda t: (-t[0], t[1]))
     assert len(values) == ranks.count()
+
+
+def test_link_file_leaderboard_matches_brute_force(spark, tiny_dir, scratch):
+    edges, repos, users = [], set(), set()
+    for r in read_table(spark, tiny_dir, "link_lines").collect():
+        parsed = parse_line(r.line)
+        if parsed[0] == "ok" and parsed[3] >= 0:
+            edges += [(parsed[1], parsed[2], parsed[3]), (parsed[2], parsed[1], parsed[3])]
+            users.add(parsed[1])
+            repos.add(parsed[2])
+    ranks, _, _ = power_iteration(edges, max_iterations=20)
+    got = rj.leaderboard_from_link_file(spark, tiny_dir, out_dir=f"{scratch}/report").collect()
+    for kind, ids in (("repo", repos), ("user", users)):
+        mine = sorted((r for r in got if r.kind == kind), key=lambda r: r.position)
+        assert [r.position for r in mine] == list(range(1, min(10, len(ids)) + 1))
+        assert all(r.label == r.id for r in mine)
+        assert {r.id: r.rank for r in mine} == pytest.approx({r.id: ranks[r.id] for r in mine}, abs=1e-9)
+        cutoff = round(min(r.rank for r in mine), 9)
+        assert all(round(ranks[i], 9) <= cutoff for i in ids - {r.id for r in mine})
