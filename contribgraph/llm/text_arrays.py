@@ -57,7 +57,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first ``n`` powers of the hash base (or of its inverse) modulo 2**64."""
     name = "inverse" if inverse else "base"
-    if len(_tables.get(name, ())) < n:
+    if name not in _tables or len(_tables[name]) < n:
         table = np.full(max(n, STEP_BYTES + 1), _INVERSE if inverse else _BASE, np.uint64)
         table[0] = 1
         _tables[name] = np.cumprod(table)
