@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contribgraph.llm.text_arrays import Words, letters_and_digits, text_steps
+from contribgraph.llm.working_tables import saved
 from contribgraph.session import table_path
 
 WINDOW_WORDS = 10
 #: Benchmark text that one broadcast table is made from, at most.
-PART_BYTES = 32 << 20
+PART_BYTES = 4 << 20
 
 _HITS = pa.schema([("n_words", pa.int64()), ("hit_words", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
 _FILTER_BITS = 20
@@ -105,7 +106,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window, with all their columns."""
-    hits = benchmark_hits(documents, benchmark).where(F.size("hit_words") > 0).select("doc_id")
+    hits = saved(benchmark_hits(documents, benchmark).where(F.size("hit_words") > 0).select("doc_id"), "contaminated")
     return documents.join(hits, "doc_id", "left_anti").select(*documents.columns)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contribgraph.llm.text_arrays import text_steps
+from contribgraph.llm.working_tables import saved
 from contribgraph.session import table_path
 
 #: Trigrams are hashed to so many values. A model holds this many numbers for each language.
@@ -174,6 +175,16 @@ def identify(documents: DataFrame, model: MixtureModel) -> DataFrame:
                                     "score double, languages array<struct<lang: string, share: double>>")
 
 
+def drop_without_language(documents: DataFrame, model: MixtureModel, least_share: float = 0.5) -> DataFrame:
+    """The documents of which one known language makes up at least ``least_share``, with all their columns.
+
+    Texts without letters go, null and empty ones too.
+    """
+    share = F.coalesce(F.get("languages", 0)["share"], F.lit(0.0))
+    rejected = saved(identify(documents, model).where(share < least_share).select("doc_id"), "without-language")
+    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+
+
 def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, with a quarter of them kept out of training to measure accuracy."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))

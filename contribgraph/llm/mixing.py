@@ -140,13 +140,14 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     sizes = saved(measured(documents), "document-sizes")
     sources = saved(weighted_sources(sizes), "mixed-sources")
     docs = lined_up(sizes, sources)
+    # The words before it tell a document from a repeated row of it.
     pieces = docs.select("doc_id", "source_no", "before", "size", F.explode(_block_range()).alias("block"))
     start = F.greatest(F.col("before") - F.col("block") * BLOCK_WORDS, F.lit(0))
     end = F.col("before") + F.col("size") - F.col("block") * BLOCK_WORDS
     taken = (pieces.join(slots(sources), ["source_no", "block"])
-             .groupBy("doc_id").agg(F.sum(F.greatest(F.least(end, F.col("words")) - start, F.lit(0))).alias("taken")))
-    return (docs.select("doc_id", "size", "source_size", "target").join(taken, "doc_id", "left")
-            .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")))
+             .groupBy("doc_id", "before").agg(F.sum(F.greatest(F.least(end, F.col("words")) - start, F.lit(0))).alias("taken")))
+    return (docs.join(taken, ["doc_id", "before"], "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
 def mixed_blocks(documents: DataFrame) -> DataFrame:

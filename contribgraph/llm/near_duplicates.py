@@ -159,7 +159,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns."""
-    copies = duplicate_groups(documents).where("doc_id != component_id").select("doc_id")
+    copies = saved(duplicate_groups(documents).where("doc_id != component_id").select("doc_id"), "copies")
     return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
 
 

@@ -10,7 +10,8 @@ from contribgraph.session import new_work_dir
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
-    What follows neither recomputes ``df`` nor depends on an executor's disk.
+    What follows neither recomputes ``df`` nor depends on an executor's disk, and
+    Spark knows the table's size when it picks a join.
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
