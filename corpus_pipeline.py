@@ -7,6 +7,7 @@ the one before it kept. All but the last return documents with their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contribgraph.llm.decontamination import drop_contaminated
 from contribgraph.llm.language_id import drop_without_language, train
@@ -24,7 +25,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out lines that stand in earlier documents, and documents that have no other lines."""
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
