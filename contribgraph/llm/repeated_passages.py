@@ -2,14 +2,14 @@
 
 A passage of 50 bytes or more that also stands in a document with a smaller id
 is cut. No task can sort all suffixes of a corpus, so the sorting is split up
-by content. Out of every 50 bytes, the 16-byte string with the smallest hash is
-an anchor; equal passages have equal anchors, wherever they stand. Anchors of a
-single document are dropped after one shuffle. The surroundings of each
-remaining anchor (all 50-byte strings that hold it) are gathered by anchor, with
-equal surroundings merged. There the suffixes are sorted, and the tree of
-common-prefix intervals is walked with a stack. An interval whose suffixes
-follow different bytes can't be extended to the left, so it is a maximal repeat,
-and its members are all its occurrences.
+by content. The anchor of 50 bytes is the smallest hash of 16 bytes in them;
+equal bytes have equal anchors, wherever they stand. Neighbouring 50-byte
+strings mostly share their anchor, and together they are a piece. Pieces whose
+anchor stands in a single document are dropped after one shuffle. The rest are
+gathered by anchor, with equal pieces merged. There the suffixes are sorted, and
+the tree of common-prefix intervals is walked with a stack. An interval whose
+suffixes follow different bytes can't be extended to the left, so it is a
+maximal repeat, and its members are all its occurrences.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ REPEAT_BYTES = 50
 ANCHOR_BYTES = 16
 #: Places at which an anchor can begin inside a repeat.
 PLACES = REPEAT_BYTES - ANCHOR_BYTES + 1
-#: Surroundings that are sorted together, at least, if there are as many.
+#: 50-byte strings in a piece, at most.
+PIECE_STRINGS = 64
+#: Pieces that are sorted together, at least, if there are as many.
 SORTED_TOGETHER = 4096
 
 
@@ -42,59 +44,70 @@ def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def _anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the 16 bytes that begin at each place (the data has to go on for 16 bytes after its end)."""
+def _string_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the 16 bytes that begin at each place."""
     word = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
     return mix(word[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(word[8:]))
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all texts, see the module's text."""
+def _anchors_at(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Anchors of the 50 bytes from each start."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    return _sliding(np.minimum, _string_hashes(data), PLACES)[starts]
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of 50-byte strings, and anchor of the pieces of all texts, in order."""
     if len(data) < REPEAT_BYTES:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = _anchor_hashes(np.append(data, np.zeros(15, np.uint8)))
-    lowest = _sliding(np.minimum, hashes, PLACES)[:len(data) - REPEAT_BYTES + 1]
-    left = np.repeat(offsets[1:], np.diff(offsets))[:len(lowest)] - np.arange(len(lowest))
-    lowest = np.where(left >= REPEAT_BYTES, lowest, np.uint64(0))
-    padded = np.concatenate([np.zeros(PLACES - 1, np.uint64), lowest, np.zeros(PLACES - 1, np.uint64)])
-    reached = _sliding(np.maximum, padded, PLACES)
-    place = np.flatnonzero(reached == hashes[:len(reached)])
-    return place, hashes[place]
-
-
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of every text, with the key that deals them out.
-
-    An anchor in several texts of this step is known to be shared. One of them
-    goes to where the anchor is looked up, the others to arbitrary tasks, so
-    that a very common anchor doesn't fill one.
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    lowest = _sliding(np.minimum, _string_hashes(data), PLACES)
+    inside = np.repeat(offsets[1:], np.diff(offsets))[:len(lowest)] - np.arange(len(lowest)) >= REPEAT_BYTES
+    new = np.append(True, lowest[1:] != lowest[:-1])
+    new[offsets[offsets < len(new)]] = True
+    new[1:] |= inside[1:] != inside[:-1]
+    start = np.flatnonzero(new)
+    count = np.diff(np.append(start, len(lowest)))
+    start, count = start[inside[start]], count[inside[start]]
+    parts = -(-count // PIECE_STRINGS)
+    if (parts > 1).any():
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        start, count = np.repeat(start, parts) + part * PIECE_STRINGS, np.repeat(count, parts) - part * PIECE_STRINGS
+        count = np.minimum(count, PIECE_STRINGS)
+    return start, count, lowest[start]
+
+
+def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pieces (start in the text and count of strings, packed), with the key that deals them out.
+
+    An anchor in several texts of this step is known to be shared. One text's
+    pieces go to where the anchor is looked up, the others to arbitrary tasks,
+    so that a very common anchor doesn't fill one.
     """
     for batch in text_steps(batches):
         data, offsets = flat_bytes(batch.column("text"))
-        place, key = anchors(data, offsets)
-        doc = np.searchsorted(offsets, place, "right") - 1
-        order = np.lexsort((doc, key))
-        place, key, doc = place[order], key[order], doc[order]
-        new = np.append(True, key[1:] != key[:-1])[:len(key)]
-        first = np.flatnonzero(new)
-        run = np.cumsum(new) - 1
-        first_doc = doc[first][run]
-        last_doc = doc[np.append(first[1:], len(key))[:len(first)] - 1][run]
-        known = first_doc != last_doc
+        start, count, key = pieces(data, offsets)
+        doc = np.searchsorted(offsets, start, "right") - 1
+        order = np.argsort(key, kind="stable")  # texts stay in order under each key
+        first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])[:len(key)])
+        runs = np.diff(np.append(first, len(key)))
+        first_doc, last_doc = np.empty_like(doc), np.empty_like(doc)
+        first_doc[order] = np.repeat(doc[order][first], runs)
+        last_doc[order] = np.repeat(doc[order][first + runs - 1], runs)
         dealt = np.where(doc == first_doc, key, mix(key + mix(doc + 1)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(dealt.astype(np.int64)), batch.column("doc_id").take(pa.array(doc)),
-             pa.array((place - offsets[doc]).astype(np.int32)), pa.array(known)],
-            names=["anchor", "doc_id", "place", "known"])
+        packed = ((start - offsets[doc]) * PIECE_STRINGS + count - 1) * 2 + (first_doc != last_doc)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc)), pa.array(dealt.astype(np.int64)), pa.array(packed)],
+                                         names=["doc_id", "anchor", "piece"])
 
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by anchor, those whose anchor stands in several documents."""
     waiting, shared_key = None, None
+    rows = lambda doc, piece: pa.RecordBatch.from_arrays([pa.array(doc), pa.array(piece >> 1)], names=["doc_id", "piece"])
     for batch in batches:
-        key, doc, place, known = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        doc, key, piece = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
         if waiting is not None:
-            key, doc, place, known = (np.concatenate(x) for x in zip(waiting, (key, doc, place, known)))
+            doc, key, piece = (np.concatenate(x) for x in zip(waiting, (doc, key, piece)))
         if not len(key):
             continue
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
@@ -104,45 +117,46 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         waiting, shared_key = None, key[-1]
         if not many[-1]:
             stop = first[-1]
-            waiting, shared_key = tuple(x[stop:] for x in (key, doc, place, known)), None
-        kept = (known | np.repeat(many, np.diff(np.append(first, len(key)))))[:stop]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[:stop][kept]), pa.array(place[:stop][kept])], names=["doc_id", "place"])
+            waiting, shared_key = (doc[stop:], key[stop:], piece[stop:]), None
+        kept = ((piece & 1 == 1) | np.repeat(many, np.diff(np.append(first, len(key)))))[:stop]
+        yield rows(doc[:stop][kept], piece[:stop][kept])
     if waiting is not None:
-        yield pa.RecordBatch.from_arrays([pa.array(waiting[1][waiting[3]]), pa.array(waiting[2][waiting[3]])],
-                                         names=["doc_id", "place"])
+        known = waiting[2] & 1 == 1
+        yield rows(waiting[0][known], waiting[2][known])
 
 
-def _surroundings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Data, start, end, hash, anchor and text of the surroundings of a batch's shared anchors."""
+def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Bytes of a batch, and text, start, end and content hash of its shared pieces."""
     data, offsets = flat_bytes(batch.column("text"))
-    places = batch.column("places")
-    doc = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy(zero_copy_only=False))
-    place = places.flatten().to_numpy(zero_copy_only=False) + offsets[doc]
-    start = np.maximum(offsets[doc], place + ANCHOR_BYTES - REPEAT_BYTES)
-    end = np.minimum(offsets[doc + 1], place + REPEAT_BYTES)
+    column = batch.column("pieces")
+    packed = column.flatten().to_numpy(zero_copy_only=False)
+    doc = np.repeat(np.arange(batch.num_rows), column.value_lengths().to_numpy(zero_copy_only=False))
+    start = packed // PIECE_STRINGS + offsets[doc]
+    end = start + packed % PIECE_STRINGS + REPEAT_BYTES
     sums = prefix_sums(mix(np.arange(1, 257))[data])
-    key = mix(stretch_hashes(sums, start, end) + (end - start).astype(np.uint64))
-    return data, start, end, key, _anchor_hashes(np.append(data, np.zeros(15, np.uint8)))[place], doc, start - offsets[doc]
+    return data, offsets, doc, start, end, mix(stretch_hashes(sums, start, end) + (end - start).astype(np.uint64))
 
 
-def _distinct_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different piece of a step once, with its first document."""
     for batch in text_steps(batches):
-        data, start, end, key, anchor, doc, _ = _surroundings(batch)
+        data, _, doc, start, end, content = _places(batch)
         ids = batch.column("doc_id").to_numpy()[doc]
-        order = np.lexsort((ids, key))
-        own = order[np.append(True, key[order][1:] != key[order][:-1])[:len(order)]]
-        texts = [data[s:e].tobytes() for s, e in zip(start[own], end[own])]
+        order = np.lexsort((ids, content))
+        own = order[np.append(True, content[order][1:] != content[order][:-1])[:len(order)]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[own].astype(np.int64)), pa.array(key[own].astype(np.int64)), pa.array(ids[own]), pa.array(texts, pa.binary())],
-            names=["anchor", "around", "doc_id", "bytes"])
+            [pa.array(ids[own]), pa.array(_anchors_at(data, start[own]).astype(np.int64)), pa.array(content[own].astype(np.int64)),
+             pa.array([data[s:e].tobytes() for s, e in zip(start[own], end[own])], pa.binary())],
+            names=["doc_id", "anchor", "content", "bytes"])
 
 
-def _places_of_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_steps(batches):
-        _, _, _, key, _, doc, start = _surroundings(batch)
+        _, offsets, doc, start, end, content = _places(batch)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key.astype(np.int64)), batch.column("doc_id").take(pa.array(doc)), pa.array(start.astype(np.int32))],
-            names=["around", "doc_id", "start"])
+            [batch.column("doc_id").take(pa.array(doc)), pa.array(content.astype(np.int64)),
+             pa.array((start - offsets[doc]).astype(np.int32)), pa.array((end - offsets[doc]).astype(np.int32))],
+            names=["doc_id", "content", "start", "end"])
 
 
 def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -191,36 +205,37 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
             stack.append((length, first))
 
 
-def _repeats_around(anchor, around, ids, texts) -> pa.RecordBatch:
-    """Which stretches of each surrounding stand in which smallest document.
+def _repeats_in(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+    """The first document of each different piece, and what of the piece stands in earlier documents.
 
-    The rows are sorted by anchor, surrounding and document. A surrounding is
-    as a whole in its first document; one that isn't the only one of its anchor
-    is compared with the others.
+    The rows are sorted by anchor, content and document. A piece that isn't the
+    only one of its anchor is compared with the others.
     """
-    own = np.flatnonzero(np.append(True, (around[1:] != around[:-1]) | (anchor[1:] != anchor[:-1])))
-    anchor, around, ids = anchor[own], around[own], ids[own]
-    texts = texts.take(pa.array(own)).to_pylist()
-    rows = [(around, np.zeros(len(own), np.int64), np.array([len(t) for t in texts]), ids)]
+    own = np.flatnonzero(np.append(True, (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1])))
+    anchor, content, ids = anchor[own], content[own], ids[own]
+    texts = texts.take(pa.array(own))
     new = np.append(True, anchor[1:] != anchor[:-1])
     varied = np.flatnonzero(~(new & np.append(new[1:], True)))
+    earlier: dict[int, list[dict]] = {}
     if len(varied):
-        for length, text, place in maximal_repeats([texts[i] for i in varied], REPEAT_BYTES):
+        for length, text, place in maximal_repeats(texts.take(pa.array(varied)).to_pylist(), REPEAT_BYTES):
             member = varied[text]
-            rows.append((around[member], place, place + length, np.full(len(member), ids[member].min())))
-    columns = [np.concatenate(x) for x in zip(*rows)]
-    return pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32)),
-                                       pa.array(columns[2].astype(np.int32)), pa.array(columns[3])],
-                                      names=["around", "from", "to", "first_id"])
+            late = ids[member] > ids[member].min()
+            for i, start in zip(member[late].tolist(), place[late].tolist()):
+                spans = earlier.setdefault(i, [])
+                if not any(s["from"] <= start and start + length <= s["to"] for s in spans):
+                    spans.append({"from": start, "to": start + int(length)})
+    spans = pa.array([earlier.get(i) for i in range(len(own))], pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])))
+    return pa.RecordBatch.from_arrays([pa.array(content), pa.array(ids), spans], names=["content", "first_id", "earlier"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """:func:`_repeats_around` for sorted rows, cut where an anchor ends."""
+    """:func:`_repeats_in` for sorted rows, cut where an anchor ends."""
     waiting: list[pa.RecordBatch] = []
     rows = 0
 
     def whole(table: pa.Table) -> pa.RecordBatch:
-        return _repeats_around(*(table[c].to_numpy() for c in ("anchor", "around", "doc_id")), table["bytes"].combine_chunks())
+        return _repeats_in(*(table[c].to_numpy() for c in ("anchor", "content", "doc_id")), table["bytes"].combine_chunks())
 
     for batch in batches:
         waiting.append(batch)
@@ -272,19 +287,23 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = docs.mapInArrow(_anchor_rows, "anchor long, doc_id long, place int, known boolean")
-    shared = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_anchors, "doc_id long, place int")
-    places = saved(shared.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "shared-anchors")
-
-    dealt = docs.repartition(partitions, "doc_id")  # shuffled once for the three uses below
-    with_places = dealt.join(places, "doc_id").select("doc_id", "text", "places")
-    repeats = (with_places.mapInArrow(_distinct_surroundings, "anchor long, around long, doc_id long, bytes binary")
-               .repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id")
-               .mapInArrow(_repeats, "around long, from int, to int, first_id long"))
-    spans = (with_places.mapInArrow(_places_of_surroundings, "around long, doc_id long, start int")
-             .join(repeats, "around").where("doc_id > first_id")
-             .groupBy("doc_id").agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("from"),
-                                                           (F.col("start") + F.col("to")).alias("to"))).alias("spans")))
+    shared = (docs.mapInArrow(_piece_rows, "doc_id long, anchor long, piece long")
+              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_pieces, "doc_id long, piece long"))
+    shared = saved(shared.groupBy("doc_id").agg(F.collect_list("piece").alias("pieces")), "shared-pieces")
+
+    dealt = docs.repartition(partitions, "doc_id")
+    with_pieces = dealt.join(shared, "doc_id").select("doc_id", "text", "pieces")
+    repeats = saved(with_pieces.mapInArrow(_piece_texts, "doc_id long, anchor long, content long, bytes binary")
+                    .repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id")
+                    .mapInArrow(_repeats, "content long, first_id long, earlier array<struct<from: int, to: int>>"), "repeats")
+
+    # A piece is cut whole after its first document, and there where it holds earlier passages.
+    whole = F.array(F.struct(F.lit(0).alias("from"), (F.col("end") - F.col("start")).alias("to")))
+    spans = (with_pieces.mapInArrow(_piece_places, "doc_id long, content long, start int, end int").join(repeats, "content")
+             .withColumn("cut", F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("earlier")))
+             .select("doc_id", "start", F.inline("cut"))
+             .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"),
+                                                            (F.col("start") + F.col("to")).alias("to"))).alias("spans")))
     return (dealt.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
