@@ -9,9 +9,9 @@ quarters of their shingles agree in some band with a probability above
 Groups of copies can be huge, so pairs inside a band's bucket aren't listed.
 Equal sets are merged first. Then every member of a bucket is compared with one
 member picked by a hash that differs from band to band, and the links found are
-joined to components. Only members outside their bucket's largest component are
-compared with the rest of the bucket, which finds whatever links are left
-between components.
+joined to components. Members of different components that met in a bucket may
+still be linked. They are compared if they share one of their rarest shingles,
+which any two similar sets do.
 """
 
 from __future__ import annotations
@@ -103,8 +103,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(both * 100 >= union * SIMILAR_PERCENT).select("a", "b")
 
 
-def _could_match(n_a: str, n_b: str):
-    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * SIMILAR_PERCENT
+def _left_to_compare(loose: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components that can still be linked.
+
+    ``loose`` has ``doc_id, component, apart``; one of a pair has to be ``apart``.
+    Two sets that share three quarters of their union also share one of the
+    rarest shingles of each: a quarter of the set, and one more. Only those are
+    joined, and only where enough shingles follow in both sets, by rarity, to
+    reach the needed overlap. So members of a large group don't meet over what
+    all of them share.
+    """
+    shingles = sets.join(loose.select("doc_id"), "doc_id").select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    listed = (shingles.join(common, "shingle").groupBy("doc_id", "size")
+              .agg(F.array_sort(F.collect_list(F.struct("docs", "shingle"))).alias("shared")))
+    in_no_other = F.col("size") - F.size("shared")
+    rarest = F.col("size") - F.ceil(F.col("size") * SIMILAR_PERCENT / 100) + 1 - in_no_other
+    keys = saved(listed.select("doc_id", "size", in_no_other.alias("alone"),
+                                F.posexplode(F.slice("shared.shingle", F.lit(1), F.greatest(rarest, F.lit(0)).cast("int"))).alias("at", "shingle"))
+                 .withColumn("left", F.col("size") - F.col("alone") - F.col("at"))
+                 .join(loose, "doc_id"), "rare-shingles")
+    apart = keys.where("apart").select("shingle", F.col("doc_id").alias("a"), F.col("size").alias("_size"), F.col("left").alias("_left"),
+                                       F.col("component").alias("_component"))
+    enough = F.least("left", "_left") * (100 + SIMILAR_PERCENT) >= (F.col("size") + F.col("_size")) * SIMILAR_PERCENT
+    return (apart.join(keys, "shingle").where((F.col("component") != F.col("_component")) & enough)
+            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
 
 
 def duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -137,19 +160,14 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     placed = (shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("band", "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+              .select("band", "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     sizes = placed.groupBy("band", "bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = (sizes.groupBy("band", "bucket")
                .agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("components"))
                .where("components > 1").drop("components"))
-    mixed = placed.join(largest, ["band", "bucket"])
-    apart = mixed.where("component != main").select(
-        "band", "bucket", F.col("doc_id").alias("a"), F.col("n_shingles").alias("_n"), F.col("component").alias("_component"))
-    rest = (apart.join(mixed, ["band", "bucket"])
-            .where((F.col("component") != F.col("_component")) & _could_match("_n", "n_shingles"))
-            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
-            .join(spokes, ["a", "b"], "left_anti"))
-    groups = connected_components(links.unionByName(_confirmed(rest, sets)))
+    loose = saved(placed.join(largest, ["band", "bucket"]).groupBy("doc_id", "component")
+                  .agg(F.max(F.col("component") != F.col("main")).alias("apart")), "loose-members")
+    groups = connected_components(links.unionByName(_confirmed(_left_to_compare(loose, sets), sets)))
 
     named = (firsts.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
              .select(*same_set, F.coalesce("component", "first_id").alias("component_id")))
