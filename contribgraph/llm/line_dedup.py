@@ -126,14 +126,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     variants = texts.mapInArrow(_variants, f"key long, part byte, doc_id {id_type}, line int")
     earliest = [F.min(F.when(F.col("part") == i, place)).alias(f"_{i}") for i in range(3)]
-    meeting = (variants.groupBy("key").agg(*earliest, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # Few variants meet; the others don't have to be shuffled again to find that out.
+    meeting = saved(variants.groupBy("key").agg(*earliest, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "equal-variants")
     partner = F.when(F.col("part") == 0, F.col("_0")).when(F.col("part") == 1, F.col("_2")).otherwise(F.col("_1"))
     pairs = (variants.join(meeting, "key").withColumn("partner", partner).where(F.col("partner") < place)
              .groupBy("doc_id", "line").agg(F.min("partner").alias("partner")))
-    near = (pairs.join(texts, ["doc_id", "line"])
+    near = saved(pairs.join(texts, ["doc_id", "line"])
             .join(texts.select(place.alias("partner"), F.col("text").alias("_earlier")), "partner")
             .where(F.levenshtein("text", "_earlier", 1) >= 0)
-            .select(place.alias("first"), F.lit(True).alias("near")))
+            .select(place.alias("first"), F.lit(True).alias("near")), "near-lines")
 
     judged = distinct.join(near, "first", "left").select("hash", "check", "first", F.coalesce("near", F.lit(False)).alias("near"))
     return (lines.join(judged, ["hash", "check"]).where((place != F.col("first")) | F.col("near"))
