@@ -41,9 +41,9 @@ def page_counters(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per page: ``complete`` and ten typed counters.
 
     Only status-200 pages with html are parsed. Counter text must read as an
-    integer (``1.2k`` gives null); age is always 0 on a parsed page. A page
-    that was not fully rendered has ``complete = false`` and null counters;
-    other statuses, or a missing body, are complete with null counters.
+    integer (``1.2k`` gives null); age is always 0. A page that was not fully
+    rendered has ``complete = false`` and null counters; for other statuses, or
+    a missing body, ``complete`` is null too.
     ``keep`` names input columns to carry along.
     """
     parsable = (F.col("status") == 200) & F.col("html").isNotNull()
@@ -51,10 +51,10 @@ def page_counters(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     filled = parsable & F.coalesce(F.col("_p.complete"), F.lit(False))
     cols = [F.when(filled, parse_integer(F.get(F.col("_p.texts"), i))).alias(name)
             for i, name in enumerate(FIELDS)]
-    cols.append(F.when(filled, F.lit(0).cast("bigint")).alias("age"))
+    cols.append(F.lit(0).cast("bigint").alias("age"))
     return parsed.select(
         "repo_name", "attempt", "status",
-        F.when(parsable, F.coalesce(F.col("_p.complete"), F.lit(False))).otherwise(F.lit(True)).alias("complete"),
+        F.when(parsable, F.coalesce(F.col("_p.complete"), F.lit(False))).alias("complete"),
         *cols, *keep)
 
 

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from contribgraph.operators.graph import restrict_to_vertices, split_negative, transition_shares
+from contribgraph.operators.graph import restrict_to_vertices, split_negative, sum_edges, transition_shares
 from contribgraph.session import list_dir, new_work_dir, path_exists
 
 DAMPING = 0.85
@@ -225,6 +225,7 @@ def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
         return RankRun(spark, state_dir, current, steps, None if threshold is None else True, 0.0)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted = salt_shares(extend_shares(shares, current.select("id")), n_parts)
+    salted.shares.count()  # fills the cache, so that the first steps are planned on its partitioning too
     # The loop's partitioning is fixed by the cached shares and hot sources are
     # salted, so adaptive re-planning has nothing to change and only adds
     # per-stage latency; it is switched off for the loop and restored after.
@@ -303,11 +304,17 @@ def run_pagerank(edges: DataFrame, damping: float = DAMPING, vertices: DataFrame
     """
     kept, _ = split_negative(edges.select("src", "dst", "weight"))
     kept = kept.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    if vertices is None:
-        vertices = (kept.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
-    else:
+    if vertices is not None:
         vertices = vertices.select("id").where(F.col("id").isNotNull()).distinct()
         kept = restrict_to_vertices(kept, vertices)
+    summed = sum_edges(kept)
+    # Shares, vertices and hot sources all derive from the edges: sum them up once.
+    spark = edges.sparkSession
+    path = new_work_dir(spark, "rank-edges")
+    summed.write.parquet(path)
+    kept = spark.read.schema(summed.schema).parquet(path)
+    if vertices is None:
+        vertices = kept.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     shares = transition_shares(kept)
     return iterate(shares, start_ranks(vertices, initial), damping=damping,
                    max_iterations=max_iterations, threshold=threshold, state_dir=state_dir)

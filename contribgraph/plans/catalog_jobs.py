@@ -40,6 +40,14 @@ def catalog_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 CATALOG_LINKS_SQL = f"SELECT * FROM ({CONTRIBUTION_LINKS_SQL}) WHERE email IS NOT NULL AND email <> ''"
 
 
+def links_with_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit-log links without those whose email is null; an empty email is a contributor like any other."""
+    return commit_ops.contribution_links(load_commits(spark, tables_dir)).where(F.col("email").isNotNull())
+
+
+LINKS_WITH_EMAIL_SQL = f"SELECT * FROM ({CONTRIBUTION_LINKS_SQL}) WHERE email IS NOT NULL"
+
+
 def build_catalog(commits: DataFrame) -> Catalog:
     """Repository, user and link tables from a flat commit table.
 
@@ -212,7 +220,7 @@ def link_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the feed's link additions to the commit log's links, inserting new pairs."""
     batch = (changes_of(spark, tables_dir, "link").where(F.col("op") == "add")
              .dropDuplicates(["change_id"]).select("email", "repo_name", "commits"))
-    return keyed.accumulate_links(catalog_links(spark, tables_dir), batch)
+    return keyed.accumulate_links(links_with_email(spark, tables_dir), batch)
 
 
 LINK_ACCUMULATE_SQL = f"""
@@ -220,7 +228,7 @@ WITH b AS (SELECT DISTINCT ON (change_id) email, repo_name, coalesce(commits, 1)
            FROM catalog_changes WHERE entity = 'link' AND op = 'add'
            AND email IS NOT NULL AND repo_name IS NOT NULL)
 SELECT email, repo_name, CAST(sum(commits) AS BIGINT) AS commits FROM (
-  SELECT email, repo_name, commits FROM ({CATALOG_LINKS_SQL}) UNION ALL SELECT * FROM b)
+  SELECT email, repo_name, commits FROM ({LINKS_WITH_EMAIL_SQL}) UNION ALL SELECT * FROM b)
 GROUP BY 1, 2
 """
 
@@ -229,13 +237,13 @@ def catalog_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the three catalog tables and the global commit total."""
     return stats_of(read_table(spark, tables_dir, "repo_catalog"),
                     read_table(spark, tables_dir, "user_catalog"),
-                    catalog_links(spark, tables_dir))
+                    links_with_email(spark, tables_dir))
 
 
 CATALOG_STATS_SQL = f"""
 SELECT (SELECT count(*) FROM repo_catalog) AS n_repos, (SELECT count(*) FROM user_catalog) AS n_users,
-       (SELECT count(*) FROM ({CATALOG_LINKS_SQL})) AS n_links,
-       (SELECT CAST(sum(commits) AS BIGINT) FROM ({CATALOG_LINKS_SQL})) AS total_commits
+       (SELECT count(*) FROM ({LINKS_WITH_EMAIL_SQL})) AS n_links,
+       (SELECT CAST(sum(commits) AS BIGINT) FROM ({LINKS_WITH_EMAIL_SQL})) AS total_commits
 """
 
 

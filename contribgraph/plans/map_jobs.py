@@ -476,7 +476,8 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
                                   bool(layout_done and layout))], schemas.RUNS)
     frames = spark.read.parquet(*[done[i] for i in sorted(done)]).select(
         F.col("iteration").cast("int"), "id", "x", "y", "rank")
-    return MapState(current, graph, run), frames
+    # The edges as given, so that a later run can tell whether its graph is the same.
+    return MapState(current, graph_ops.sum_edges(edges), run), frames
 
 
 def _completed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -493,12 +494,9 @@ def _completed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
     return done
 
 
-def map_stabilize(spark: SparkSession, tables_dir: str, max_iterations: int = 10,
+def map_stabilize(spark: SparkSession, tables_dir: str, max_iterations: int = 2000,
                   out_dir: str | None = None) -> DataFrame:
-    """Whole map job: alternate rank and layout steps from the saved map, then save it.
-
-    The round cap is a parameter (the job's own default is 2,000 rounds).
-    """
+    """Whole map job: alternate rank and layout steps from the saved map, then save it."""
     out_dir = out_dir or new_work_dir(spark, "map-stabilize")
     saved = load_saved_map(spark, tables_dir)
     settings = run_settings(saved.run)
@@ -518,7 +516,8 @@ def resume_map(state: MapState, edges: DataFrame, nodes: DataFrame, state_dir: s
     run again and the iteration count carries on. Returns the new state, its
     frames and whether the saved map was reused.
     """
-    diff = graph_ops.graph_diff(state.edges, state.nodes.select("id"), edges, nodes.select("id")).first()
+    diff = graph_ops.graph_diff(state.edges, graph_ops.graph_vertices(state.edges, state.nodes),
+                                edges, graph_ops.graph_vertices(edges, nodes)).first()
     settings = run_settings(state.run)
     reuse = not diff["changed"]
     start_nodes = state.nodes if reuse else nodes.select("id", F.lit(None).cast("double").alias("x"),
@@ -529,7 +528,7 @@ def resume_map(state: MapState, edges: DataFrame, nodes: DataFrame, state_dir: s
     return new_state, frames, reuse
 
 
-def map_resume(spark: SparkSession, tables_dir: str, max_iterations: int = 10,
+def map_resume(spark: SparkSession, tables_dir: str, max_iterations: int = 2000,
                out_dir: str | None = None) -> DataFrame:
     """Whole restart job: merge the feed's links, then resume or restart the saved map."""
     out_dir = out_dir or new_work_dir(spark, "map-resume")

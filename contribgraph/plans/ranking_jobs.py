@@ -191,6 +191,9 @@ def rank_link_file(spark: SparkSession, tables_dir: str, threshold: float = 1.0,
     if not path_exists(spark, source):
         raise FileNotFoundError(f"input link lines not found: {source}")
     out_dir = out_dir or new_work_dir(spark, "rank-links")
+    result = f"{out_dir}/{'trace' if trace else 'ranks'}"
+    if path_exists(spark, f"{result}/_SUCCESS"):
+        raise FileExistsError(f"the output folder exists: {result}")
     edges, quarantine = link_file_edges(read_table(spark, tables_dir, "link_lines"))
     if not path_exists(spark, f"{out_dir}/quarantine/_SUCCESS"):
         quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
