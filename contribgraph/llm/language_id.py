@@ -175,13 +175,14 @@ def identify(documents: DataFrame, model: MixtureModel) -> DataFrame:
                                     "score double, languages array<struct<lang: string, share: double>>")
 
 
-def drop_without_language(documents: DataFrame, model: MixtureModel, least_share: float = 0.5) -> DataFrame:
+def drop_without_language(documents: DataFrame, model: MixtureModel, least_share: float = 1 / 3) -> DataFrame:
     """The documents of which one known language makes up at least ``least_share``, with all their columns.
 
-    Texts without letters go, null and empty ones too.
+    A text in two or three languages always has one with a third. Texts without
+    letters go, null and empty ones too.
     """
     share = F.coalesce(F.get("languages", 0)["share"], F.lit(0.0))
-    rejected = saved(identify(documents, model).where(share < least_share).select("doc_id"), "without-language")
+    rejected = saved(identify(documents, model).where(share < least_share - 1e-6).select("doc_id"), "without-language")
     return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
 
 
