@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 PERMUTATIONS = 64
 BAND_VALUES = 4
+#: Rarest shingles of a set that travel along, to tell whether a pair has met before.
+SEEN_SHINGLES = 16
 
 
 def _shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,8 @@ def _left_to_compare(loose: DataFrame, sets: DataFrame) -> DataFrame:
     rarest shingles of each: a quarter of the set, and one more. Only those are
     joined, and only where enough shingles follow in both sets, by rarity, to
     reach the needed overlap. So members of a large group don't meet over what
-    all of them share.
+    all of them share. A pair is made where it first meets: not again for a later
+    shingle, if an earlier one is among the first :data:`SEEN_SHINGLES` of both.
     """
     shingles = sets.join(loose.select("doc_id"), "doc_id").select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
@@ -119,14 +122,16 @@ def _left_to_compare(loose: DataFrame, sets: DataFrame) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("docs", "shingle"))).alias("shared")))
     in_no_other = F.col("size") - F.size("shared")
     rarest = F.col("size") - F.ceil(F.col("size") * SIMILAR_PERCENT / 100) + 1 - in_no_other
-    keys = saved(listed.select("doc_id", "size", in_no_other.alias("alone"),
+    keys = saved(listed.select("doc_id", "size", in_no_other.alias("alone"), F.slice("shared.shingle", 1, SEEN_SHINGLES).alias("front"),
                                 F.posexplode(F.slice("shared.shingle", F.lit(1), F.greatest(rarest, F.lit(0)).cast("int"))).alias("at", "shingle"))
                  .withColumn("left", F.col("size") - F.col("alone") - F.col("at"))
+                 .withColumn("seen", F.slice("front", F.lit(1), F.least("at", F.lit(SEEN_SHINGLES)))).drop("front")
                  .join(loose, "doc_id"), "rare-shingles")
     apart = keys.where("apart").select("shingle", F.col("doc_id").alias("a"), F.col("size").alias("_size"), F.col("left").alias("_left"),
-                                       F.col("component").alias("_component"))
+                                       F.col("component").alias("_component"), F.col("seen").alias("_seen"))
     enough = F.least("left", "_left") * (100 + SIMILAR_PERCENT) >= (F.col("size") + F.col("_size")) * SIMILAR_PERCENT
-    return (apart.join(keys, "shingle").where((F.col("component") != F.col("_component")) & enough)
+    first = ~F.arrays_overlap("seen", "_seen") & (~F.col("apart") | (F.col("a") > F.col("doc_id")))
+    return (apart.join(keys, "shingle").where((F.col("component") != F.col("_component")) & enough & first)
             .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
 
 
