@@ -16,11 +16,13 @@ from contribgraph.operators import keyed
 from contribgraph.operators.catalog_merge import (ORDER, merge_link_changes, merge_repo_changes,
                                                   merge_user_changes, repo_insert_values,
                                                   repo_update_values, with_order)
+from contribgraph.operators.crawl import crawl_outcomes, enrich_catalog
 from contribgraph.operators.reports import catalog_stats as stats_of
 from contribgraph.operators.reports import set_weights, top_by_weight
 from contribgraph.plans.commit_jobs import CONTRIBUTION_LINKS_SQL, load_commits
 from contribgraph.plans.ranking_jobs import PAGERANK_FIXED_STEPS_SQL, pagerank_fixed_steps
 from contribgraph.session import new_work_dir
+from contribgraph.sources.link_files import classify_link_lines
 from contribgraph.sources.snapshots import Catalog, load_catalog, save_catalog
 from contribgraph.sources.tables import read_table
 
@@ -280,3 +282,56 @@ SELECT {key}, {extra} weight, CAST(row_number() OVER (ORDER BY weight DESC, {key
 CATALOG_TOP_REPOS_SQL = _top_sql("repo_catalog", "repo_name", "")
 CATALOG_TOP_USERS_SQL = _top_sql("user_catalog", "email", "t.name AS name,").replace(
     "SELECT email, t.name AS name, weight", "SELECT email, name, weight")
+
+
+def link_file_catalog_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole load job: add the links of exported link files to the catalog's link table.
+
+    Every well-formed line adds its commits, whatever their sign, to the link
+    with exactly its email and repository, or makes that link. All other lines
+    are set aside unchanged in ``<out_dir>/quarantine``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "link-load")
+    lines = read_table(spark, tables_dir, "link_lines")
+    judged = classify_link_lines(lines)
+    judged.where("verdict != 'ok'").select(*lines.columns).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    loaded = keyed.accumulate_links(catalog_links(spark, tables_dir), judged.where("verdict = 'ok'"))
+    loaded.write.mode("errorifexists").parquet(f"{out_dir}/links")
+    return spark.read.schema(schemas.LINKS).parquet(f"{out_dir}/links")
+
+
+def links_without_ends(catalog: Catalog) -> DataFrame:
+    """Links whose contributor or repository isn't in the catalog, with ``user_missing`` and ``repo_missing``.
+
+    Names have to match exactly; a null repository name counts as missing.
+    """
+    users = catalog.users.select("email", F.lit(False).alias("_no_user"))
+    repos = catalog.repos.select("repo_name", F.lit(False).alias("_no_repo"))
+    return (catalog.links.join(users, "email", "left").join(repos, "repo_name", "left")
+            .select("email", "repo_name", "commits", F.coalesce("_no_user", F.lit(True)).alias("user_missing"),
+                    F.coalesce("_no_repo", F.lit(True)).alias("repo_missing"))
+            .where("user_missing OR repo_missing"))
+
+
+def catalog_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integrity check: links that point at nothing after the whole change feed.
+
+    Deleting a user or repository leaves its links, and nothing keeps a change
+    from adding links to names that the catalog never had.
+    """
+    return links_without_ends(Catalog(repo_catalog_merge(spark, tables_dir), user_catalog_merge(spark, tables_dir),
+                                      link_catalog_merge(spark, tables_dir)))
+
+
+def catalog_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole refresh: catalog from the commit log, with crawled counters, and ranks as weights.
+
+    Crawled repositories without commits are added. All three tables are saved
+    to ``out_dir``; the repositories are returned. What has no rank weighs 0.
+    """
+    out_dir = out_dir or new_work_dir(spark, "catalog-refresh")
+    catalog = build_catalog(load_commits(spark, tables_dir))
+    ranks = pagerank_fixed_steps(spark, tables_dir, 20)
+    repos = enrich_catalog(catalog.repos, crawl_outcomes(read_table(spark, tables_dir, "repo_pages")))
+    save_catalog(Catalog(set_weights(repos, "repo_name", ranks), set_weights(catalog.users, "email", ranks), catalog.links), out_dir)
+    return load_catalog(spark, out_dir).repos

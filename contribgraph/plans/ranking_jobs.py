@@ -12,12 +12,12 @@ from contribgraph.operators import commits as commit_ops
 from contribgraph.operators import graph as graph_ops
 from contribgraph.operators import rank as rank_ops
 from contribgraph.operators.reports import leaderboard
-from contribgraph.plans.commit_jobs import CONTRIBUTION_LINKS_SQL, load_commits
+from contribgraph.plans.commit_jobs import CONTRIBUTION_LINKS_SQL, commit_log_to_link_file, load_commits
 from contribgraph.plans.rank_sql import fixed_steps_sql
-from contribgraph.session import new_work_dir, path_exists
+from contribgraph.session import new_work_dir, path_exists, table_path
 from contribgraph.sources.link_files import parse_link_lines as parse_lines
-from contribgraph.sources.link_files import threshold_lines
-from contribgraph.sources.sinks import require_new_folder, write_ranks
+from contribgraph.sources.link_files import read_link_text, threshold_lines
+from contribgraph.sources.sinks import require_new_folder, write_ranks, write_whole
 from contribgraph.sources.tables import read_table
 
 
@@ -147,11 +147,14 @@ def parse_link_lines(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return links
 
 
-def link_file_threshold(spark: SparkSession, tables_dir: str, limit: int = 2,
-                        out_dir: str | None = None) -> DataFrame:
-    """Sampling script: copy lines whose count reaches ``limit``, unchanged, to a smaller file."""
-    out_dir = out_dir or new_work_dir(spark, "link-threshold")
-    kept, quarantine = threshold_lines(read_table(spark, tables_dir, "link_lines"), limit)
+def copy_strong_lines(lines: DataFrame, limit: int, out_dir: str) -> DataFrame:
+    """Copy link lines whose count reaches ``limit``, unchanged, to ``<out_dir>/links.txt``.
+
+    ``lines`` is a table of link lines or a link file read with
+    ``read_link_text``. Lines with a malformed count go to ``quarantine``.
+    """
+    spark = lines.sparkSession
+    kept, quarantine = threshold_lines(lines, limit)
     kept.write.mode("errorifexists").parquet(f"{out_dir}/kept.parquet")
     stored = spark.read.parquet(f"{out_dir}/kept.parquet")
     require_new_folder(spark, f"{out_dir}/links.txt")
@@ -160,6 +163,13 @@ def link_file_threshold(spark: SparkSession, tables_dir: str, limit: int = 2,
     return stored
 
 
+def link_file_threshold(spark: SparkSession, tables_dir: str, limit: int = 2,
+                        out_dir: str | None = None) -> DataFrame:
+    """Sampling script: copy lines whose count reaches ``limit``, unchanged, to a smaller file."""
+    return copy_strong_lines(read_table(spark, tables_dir, "link_lines"), limit,
+                             out_dir or new_work_dir(spark, "link-threshold"))
+
+
 def link_file_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Undirected edges of well-formed link lines, and the quarantined lines.
 
@@ -172,45 +182,63 @@ def link_file_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return graph_ops.undirected_edges(kept, "email", "repo_name", "commits"), quarantine
 
 
-def rank_link_file(spark: SparkSession, tables_dir: str, threshold: float = 1.0,
-                   max_iterations: int | None = None, out_dir: str | None = None,
-                   trace: bool = False) -> DataFrame:
-    """Whole ranking job: link lines -> undirected graph -> PageRank until it settles.
+def _keep_settings(lines: DataFrame, out_dir: str, threshold: float, max_iterations: int | None) -> None:
+    """Note what a run works on in ``<out_dir>/settings``; refuse to resume one with other settings or lines."""
+    spark = lines.sparkSession
+    mine = (lines.agg(F.count("line").alias("n_lines"), F.sum(F.shiftright(F.xxhash64("line"), 20)).alias("line_sum"))
+            .select(F.lit(float(threshold)).alias("threshold"), F.lit(max_iterations or 0).alias("max_iterations"),
+                    "n_lines", "line_sum"))
+    path = f"{out_dir}/settings"
+    if not path_exists(spark, path):
+        write_whole(spark, path, mine.write.parquet)
+    elif spark.read.parquet(path).first() != mine.first():
+        raise ValueError(f"{out_dir} holds a run with other settings or other input; give a new folder")
+
+
+def rank_link_lines(lines: DataFrame, out_dir: str, threshold: float = 1.0, max_iterations: int | None = None,
+                    trace: bool = False) -> DataFrame:
+    """Rank the graph of link lines (a table, or a link file read with ``read_link_text``) until it settles.
 
     Writes ``id<TAB>rank`` lines, highest rank first, to ``<out_dir>/ranks``
-    and the quarantined lines to ``<out_dir>/quarantine``. Rerunning with the
-    same ``out_dir`` after a stop resumes from the last completed step. With
-    ``trace``, returns ``(iteration, id, rank)`` for every iteration and writes
-    one folder of ranks per iteration.
+    and the quarantined lines to ``<out_dir>/quarantine``. A finished output is
+    never written again. Rerunning with the same ``out_dir`` after a stop
+    resumes from the last completed step; other settings or lines are refused.
+    With ``trace``, returns ``(iteration, id, rank)`` for every iteration and
+    writes one folder of ranks per iteration.
     """
     if not threshold > 0:
         raise ValueError("threshold must be > 0")
     if max_iterations is not None and max_iterations < 0:
         raise ValueError("max_iterations must not be negative")
-    source = f"{tables_dir.rstrip('/')}/link_lines.parquet"
-    if not path_exists(spark, source):
-        raise FileNotFoundError(f"input link lines not found: {source}")
-    out_dir = out_dir or new_work_dir(spark, "rank-links")
-    result = f"{out_dir}/{'trace' if trace else 'ranks'}"
-    if path_exists(spark, f"{result}/_SUCCESS"):
-        raise FileExistsError(f"the output folder exists: {result}")
-    edges, quarantine = link_file_edges(read_table(spark, tables_dir, "link_lines"))
-    if not path_exists(spark, f"{out_dir}/quarantine/_SUCCESS"):
-        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    spark = lines.sparkSession
+    ranks_out, trace_out = f"{out_dir}/ranks", f"{out_dir}/trace"
+    require_new_folder(spark, trace_out if trace else ranks_out)
+    _keep_settings(lines, out_dir, threshold, max_iterations)
+    edges, quarantine = link_file_edges(lines)
+    if not path_exists(spark, f"{out_dir}/quarantine"):
+        write_whole(spark, f"{out_dir}/quarantine", quarantine.write.parquet)
     run = rank_ops.run_pagerank(edges, max_iterations=max_iterations or None, threshold=threshold,
                                 state_dir=f"{out_dir}/state")
-    ranks_out = f"{out_dir}/ranks"
-    if not path_exists(spark, f"{ranks_out}/_SUCCESS"):
-        write_ranks(run.ranks, ranks_out)
+    if not path_exists(spark, ranks_out):
+        write_whole(spark, ranks_out, lambda path: write_ranks(run.ranks, path))
     if trace:
         # One folder of ranks per iteration, from the all-ones start to the last step.
-        trace_out = f"{out_dir}/trace"
-        if not path_exists(spark, f"{trace_out}/_SUCCESS"):
-            run.trace().write.mode("errorifexists").partitionBy("iteration").parquet(trace_out)
+        write_whole(spark, trace_out, run.trace().write.partitionBy("iteration").parquet)
         return spark.read.parquet(trace_out).select(F.col("iteration").cast("int"), "id", "rank")
     return run.ranks.select("id", "rank", F.lit(run.iterations).cast("int").alias("iterations"))
 
 
+def rank_link_file(spark: SparkSession, tables_dir: str, threshold: float = 1.0,
+                   max_iterations: int | None = None, out_dir: str | None = None,
+                   trace: bool = False) -> DataFrame:
+    """Whole ranking job over the ``link_lines`` table; see :func:`rank_link_lines`."""
+    source = table_path(tables_dir, "link_lines")
+    if not path_exists(spark, source):
+        raise FileNotFoundError(f"input link lines not found: {source}")
+    return rank_link_lines(read_table(spark, tables_dir, "link_lines"), out_dir or new_work_dir(spark, "rank-links"),
+                           threshold, max_iterations, trace)
+
+
 def rank_link_file_trace(spark: SparkSession, tables_dir: str, threshold: float = 1.0,
                          max_iterations: int | None = None, out_dir: str | None = None) -> DataFrame:
     """The ranking job in trace mode: ranks of every iteration."""
@@ -236,3 +264,17 @@ def leaderboard_from_link_file(spark: SparkSession, tables_dir: str, iterations:
     report = leaderboard(ranks, links.where(F.col("commits") >= 0), spark.createDataFrame([], schemas.COMMITTERS), k)
     report.write.mode("errorifexists").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
+
+
+def commit_log_file_ranking(spark: SparkSession, tables_dir: str, limit: int = 1, threshold: float = 1.0,
+                            max_iterations: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Whole workflow over files: export the commit log's links, cut the file at ``limit`` commits, rank the rest.
+
+    Each step reads the file that the one before it wrote (``export/links.tsv``,
+    ``cut/links.txt``), so ids are what a reader of the files sees: null and
+    empty emails drop out, as do values that hold a tab.
+    """
+    out_dir = out_dir or new_work_dir(spark, "file-ranking")
+    commit_log_to_link_file(spark, tables_dir, out_dir=f"{out_dir}/export")
+    copy_strong_lines(read_link_text(spark, f"{out_dir}/export/links.tsv"), limit, f"{out_dir}/cut")
+    return rank_link_lines(read_link_text(spark, f"{out_dir}/cut/links.txt"), f"{out_dir}/ranked", threshold, max_iterations)

@@ -7,6 +7,9 @@ plain TSV export wants.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,22 @@ def require_new_folder(spark: SparkSession, path: str) -> None:
         raise OutputExistsError(f"output folder already exists: {path}")
 
 
+def write_whole(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path`` and give it that name when it is complete.
+
+    A job that is stopped while it writes leaves nothing at ``path``, so a
+    restart can write it again. Fails if ``path`` exists.
+    """
+    require_new_folder(spark, path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+    write(staging)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, path) or not fs.rename(to_path(staging), to_path(path)):
+        raise OutputExistsError(f"output folder could not take its name: {path}")
+
+
 def tsv_line(*cols: str) -> F.Column:
     """One tab-joined line; null becomes an empty field so columns never shift."""
     return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
@@ -40,25 +59,12 @@ def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None) -> Non
     df.select(tsv_line(*cols).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a TSV export back with a fixed schema (empty fields read as empty)."""
-    names = [f.name for f in schema.fields]
-    fields = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
-        *[F.get(fields, i).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    ).select(*names)
-
-
-def write_ranks(ranks: DataFrame, path: str, single_file: bool = False) -> None:
+def write_ranks(ranks: DataFrame, path: str) -> None:
     """Write ``id<TAB>rank`` lines, highest rank first, ties by id.
 
     The global sort is a range-partitioned shuffle, so the files read in order
-    of their part numbers. ``single_file`` funnels the sorted rows into one
-    file; use it only for outputs that fit one task.
+    of their part numbers.
     """
-    spark = ranks.sparkSession
-    require_new_folder(spark, path)
+    require_new_folder(ranks.sparkSession, path)
     ordered = ranks.orderBy(F.desc("rank"), F.asc("id"))
-    if single_file:
-        ordered = ordered.coalesce(1)
     ordered.select(tsv_line("id", "rank").alias("value")).write.mode("errorifexists").text(path)

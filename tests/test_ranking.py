@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from contribgraph import schemas
 from contribgraph.operators import rank as rank_ops
 from contribgraph.plans import map_jobs as mj
 from contribgraph.plans import ranking_jobs as rj
@@ -120,3 +121,46 @@ def test_link_file_leaderboard_matches_brute_force(spark, tiny_dir, scratch):
         assert {r.id: r.rank for r in mine} == pytest.approx({r.id: ranks[r.id] for r in mine}, abs=1e-9)
         cutoff = round(min(r.rank for r in mine), 9)
         assert all(round(ranks[i], 9) <= cutoff for i in ids - {r.id for r in mine})
+
+
+def test_file_workflow_ranks_what_the_files_hold(spark, tiny_dir, scratch):
+    got = rj.commit_log_file_ranking(spark, tiny_dir, limit=2, out_dir=f"{scratch}/flow").collect()
+    edges = []
+    for row in spark.read.option("lineSep", "\n").text(f"{scratch}/flow/export/links.tsv").collect():
+        kind, *link = parse_line(row.value)
+        if kind == "ok" and link[2] >= 2:
+            edges += [(link[0], link[1], link[2]), (link[1], link[0], link[2])]
+    expected, steps, _ = power_iteration(edges, threshold=1.0)
+    assert expected and {r.iterations for r in got} == {steps}
+    assert {r.id: r.rank for r in got} == pytest.approx(expected, abs=1e-9)
+
+
+def _two_links(spark, count=3):
+    return spark.createDataFrame([(1, "made-up.tsv", f"a@x.org\tr/one\t{count}"), (2, "made-up.tsv", "b@x.org\tr/one\t1")],
+                                 schemas.LINK_LINES)
+
+
+def test_ranking_refuses_finished_output_and_changed_settings(spark, scratch):
+    out = f"{scratch}/ranked"
+    rj.rank_link_lines(_two_links(spark), out)
+    with pytest.raises(FileExistsError):
+        rj.rank_link_lines(_two_links(spark), out)
+    with pytest.raises(ValueError, match="other settings"):
+        rj.rank_link_lines(_two_links(spark), out, threshold=0.01, trace=True)
+    with pytest.raises(ValueError, match="other settings"):
+        rj.rank_link_lines(_two_links(spark, 4), out, trace=True)
+
+
+def test_ranking_recovers_from_a_stop_while_it_writes(spark, scratch, monkeypatch):
+    def stopped(ranks, path):
+        write_ranks(ranks, path)
+        raise KeyboardInterrupt
+
+    out = f"{scratch}/ranked"
+    monkeypatch.setattr(rj, "write_ranks", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        rj.rank_link_lines(_two_links(spark), out)
+    monkeypatch.undo()
+    ranks = {r.id: r.rank for r in rj.rank_link_lines(_two_links(spark), out).collect()}
+    written = [r.value.split("\t") for r in spark.read.text(f"{out}/ranks").collect()]
+    assert {name: float(rank) for name, rank in written} == pytest.approx(ranks)
