@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from contribgraph.functions.draws import uniform
 from contribgraph.operators.graph import sum_edges
+from contribgraph.operators.reports import global_positions
 
 # Level given to nodes whose rank is not positive; below every real level.
 _LOWEST_LEVEL = -1100
@@ -93,8 +94,8 @@ def _cell(coord: F.Column, level: F.Column) -> F.Column:
 def close_pairs(nodes: DataFrame) -> DataFrame:
     """Every unordered pair of placed nodes closer than its target distance.
 
-    Returns one row per pair with the larger node (by rank, then id) as
-    ``a``. Each node with a positive rank emits the 3x3 block of cells around
+    A row of ``nodes`` can stand for ``n`` equal ones. Returns one row per pair
+    with the larger node (by rank, then id) as ``a``. Each node with a positive rank emits the 3x3 block of cells around
     it at its own level; each node emits its one cell at every occupied level
     at or above its own. A pair within range always shares a cell at the
     larger node's level, so the equi-join on ``(level, cx, cy)`` finds every
@@ -102,21 +103,21 @@ def close_pairs(nodes: DataFrame) -> DataFrame:
     the exponent range of a double (at most about 2,100 values), so they are
     fetched once and inlined as a literal array.
     """
-    p = placed(nodes).select("id", "x", "y", "rank").withColumn("level", _level(F.col("rank")))
+    p = placed(nodes).select("id", "x", "y", "rank", "n").withColumn("level", _level(F.col("rank")))
     levels = sorted(r.at for r in p.where(F.col("rank") > 0).select(F.col("level").alias("at")).distinct().collect())
     occupied = F.array(*[F.lit(level) for level in levels]) if levels else F.array().cast("array<int>")
     offsets = F.array(*[F.lit(k) for k in (-1, 0, 1)])
     big = (p.where(F.col("rank") > 0)
            .select(F.col("id").alias("a"), F.col("x").alias("xa"), F.col("y").alias("ya"),
-                   F.col("rank").alias("ra"), F.col("level").alias("at"),
+                   F.col("rank").alias("ra"), F.col("n").alias("na"), F.col("level").alias("at"),
                    F.explode(offsets).alias("ox"), F.col("x").alias("_x"), F.col("y").alias("_y"))
            .select("*", F.explode(offsets).alias("oy"))
-           .select("a", "xa", "ya", "ra", "at",
+           .select("a", "xa", "ya", "ra", "na", "at",
                    (_cell(F.col("_x"), F.col("at")) + F.col("ox")).alias("cx"),
                    (_cell(F.col("_y"), F.col("at")) + F.col("oy")).alias("cy")))
     small = (p.select("*", F.explode(F.filter(occupied, lambda at: at >= F.col("level"))).alias("at"))
              .select(F.col("id").alias("b"), F.col("x").alias("xb"), F.col("y").alias("yb"),
-                     F.col("rank").alias("rb"), "at",
+                     F.col("rank").alias("rb"), F.col("n").alias("nb"), "at",
                      _cell(F.col("x"), F.col("at")).alias("cx"),
                      _cell(F.col("y"), F.col("at")).alias("cy")))
     cand = big.join(small, ["at", "cx", "cy"]).where(
@@ -126,7 +127,7 @@ def close_pairs(nodes: DataFrame) -> DataFrame:
     cand = cand.withColumn("_d", F.sqrt(dx * dx + dy * dy))
     target = F.col("ra") + F.lit(2.0) * F.col("rb")
     return (cand.where(F.col("_d") < target)
-            .select("a", "xa", "ya", "ra", "b", "xb", "yb", "rb", "_d",
+            .select("a", "xa", "ya", "ra", "na", "b", "xb", "yb", "rb", "nb", "_d",
                     F.least(F.col("rb"), (target - F.col("_d")) / F.lit(2.0)).alias("force")))
 
 
@@ -135,20 +136,41 @@ def overlap_repulsion(nodes: DataFrame) -> DataFrame:
 
     Each close pair pushes both nodes apart. Coincident nodes are pushed
     along x, the smaller id to the left.
+
+    Nodes of equal position and rank form one spot. All of them get the same
+    pushes from other places, so pairs are made of spots and count as often as
+    the spots have nodes. Inside a spot a node is pushed right by every smaller
+    id and left by every larger one, which follows from its place in id order.
+    Only nodes of different rank at one point meet one by one.
     """
-    pairs = close_pairs(nodes)
+    point = ["x", "y", "rank"]
+    p = placed(nodes).select("id", *point)
+    spots = p.groupBy(*point).agg(F.min("id").alias("spot"), F.count(F.lit(1)).alias("n"))
+    members = p.join(spots, point).select("id", "rank", "spot", "n")
+    pairs = close_pairs(spots.withColumnRenamed("spot", "id"))
+
     d = F.col("_d")
-    coincident = d == 0
-    # Unit vector from a to b; at distance 0, +x for the smaller id.
-    ux = F.when(coincident, F.when(F.col("a") < F.col("b"), F.lit(1.0)).otherwise(F.lit(-1.0))) \
-        .otherwise((F.col("xb") - F.col("xa")) / d)
-    uy = F.when(coincident, F.lit(0.0)).otherwise((F.col("yb") - F.col("ya")) / d)
-    both = F.array(
-        F.struct(F.col("a").alias("id"), (-F.col("force") * ux).alias("fx"), (-F.col("force") * uy).alias("fy")),
-        F.struct(F.col("b").alias("id"), (F.col("force") * ux).alias("fx"), (F.col("force") * uy).alias("fy")))
-    pushes = pairs.select(F.inline(both))
-    return pushes.groupBy("id").agg(F.sum("fx").alias("fx"), F.sum("fy").alias("fy"),
-                                    F.count(F.lit(1)).alias("n"))
+    ux, uy = F.col("force") * (F.col("xb") - F.col("xa")) / d, F.col("force") * (F.col("yb") - F.col("ya")) / d
+    both = F.array(F.struct(F.col("a").alias("spot"), (-ux * F.col("nb")).alias("fx"), (-uy * F.col("nb")).alias("fy"), F.col("nb").alias("pushes")),
+                   F.struct(F.col("b").alias("spot"), (ux * F.col("na")).alias("fx"), (uy * F.col("na")).alias("fy"), F.col("na").alias("pushes")))
+    onto_spots = (pairs.where(d > 0).select(F.inline(both)).groupBy("spot")
+                  .agg(F.sum("fx").alias("fx"), F.sum("fy").alias("fy"), F.sum("pushes").alias("pushes")))
+    outside = members.join(onto_spots, "spot").select("id", "fx", "fy", "pushes")
+
+    stacked = (pairs.where(d == 0).select("a", "b", "force")
+               .join(members.select(F.col("spot").alias("a"), F.col("id").alias("_a")), "a")
+               .join(members.select(F.col("spot").alias("b"), F.col("id").alias("_b")), "b"))
+    right = F.when(F.col("_a") < F.col("_b"), F.col("force")).otherwise(-F.col("force"))
+    ends = F.array(F.struct(F.col("_a").alias("id"), (-right).alias("fx")), F.struct(F.col("_b").alias("id"), right.alias("fx")))
+    stacked = stacked.select(F.inline(ends)).select("id", "fx", F.lit(0.0).alias("fy"), F.lit(1).cast("long").alias("pushes"))
+
+    numbered = global_positions(members.where("n > 1 AND rank > 0"), [F.col("spot"), F.col("id")])
+    first = numbered.groupBy("spot").agg(F.min("position").alias("first"))
+    smaller = F.col("position") - F.col("first")
+    inside = numbered.join(first, "spot").select(
+        "id", (F.col("rank") * (2 * smaller - F.col("n") + 1)).alias("fx"), F.lit(0.0).alias("fy"), (F.col("n") - 1).alias("pushes"))
+    return (outside.unionByName(stacked).unionByName(inside).groupBy("id")
+            .agg(F.sum("fx").alias("fx"), F.sum("fy").alias("fy"), F.sum("pushes").alias("n")))
 
 
 def layout_step(nodes: DataFrame, edges: DataFrame, speed: float = 0.5) -> DataFrame:

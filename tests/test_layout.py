@@ -34,3 +34,17 @@ def test_seed_positions_fill_the_square(spark, tiny_dir):
     assert all(-n / 2 <= r.x < n / 2 and -n / 2 <= r.y < n / 2 and r.rank == 1.0 for r in seeded)
     again = {r.id: (r.x, r.y) for r in layout_ops.seed_positions(vertices.repartition(3), seed=9).collect()}
     assert again == {r.id: (r.x, r.y) for r in seeded}
+
+
+def test_crowded_spot_is_pushed_apart_without_all_pairs(spark):
+    n = 5000
+    crowd = spark.range(n).selectExpr("format_string('n%05d', id) AS id", "0D AS x", "0D AS y", "1D AS rank")
+    others = spark.createDataFrame([("far", 2.0, 0.0, 1.0), ("n00000b", 0.0, 0.0, 0.5)], crowd.schema)
+    got = {r.id: (r.fx, r.fy, r.n) for r in layout_ops.overlap_repulsion(crowd.union(others)).collect()}
+    # "far" is 2 away: it and each of the crowd push by (3 - 2) / 2; it and the half-sized node don't reach each other.
+    assert got["far"] == (n * 0.5, 0.0, n)
+    # The half-sized node stands after the first of the crowd; those pairs push by its rank.
+    assert got["n00000b"] == (0.5 - (n - 1) * 0.5, 0.0, n)
+    assert len(got) == n + 2
+    for i in (0, 1, 2500, n - 1):
+        assert got[f"n{i:05d}"] == (i - (n - 1 - i) - 0.5 + (0.5 if i else -0.5), 0.0, n + 1)
