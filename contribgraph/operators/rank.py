@@ -25,7 +25,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contribgraph.operators.graph import restrict_to_vertices, split_negative, sum_edges, transition_shares
@@ -165,7 +165,7 @@ def rank_step(salted: SaltedShares, ranks: DataFrame, damping: float,
 
 
 def _segment_deltas(spark: SparkSession, path: str, length: int) -> list[float]:
-    """Per-step deltas of a written segment (used when resuming)."""
+    """Per-step deltas of a written segment."""
     seg = spark.read.parquet(path)
     row = seg.agg(*[F.sum(F.get(F.col("changes"), i)).alias(f"d{i}") for i in range(length)]).first()
     return [float(row[i] or 0.0) for i in range(length)]
@@ -234,12 +234,10 @@ def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
     try:
         while not (max_iterations and k >= max_iterations):
             length = segment_steps if not max_iterations else min(segment_steps, max_iterations - k)
-            observations, carry = [], ()
+            carry = ()
             frame = current
             for i in range(length):
-                obs = Observation(f"rank-step-{run_id}-{k + i + 1}")
-                frame = rank_step(salted, frame, damping, carry).observe(obs, F.sum("change").alias("delta"))
-                observations.append(obs)
+                frame = rank_step(salted, frame, damping, carry)
                 if i < length - 1:
                     frame = frame.withColumnRenamed("rank", f"_r{i}").withColumnRenamed("change", f"_c{i}")
                     frame = frame.withColumn("rank", F.col(f"_r{i}"))
@@ -248,7 +246,8 @@ def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
                        F.array(*[F.col(f"_c{i}") for i in range(length - 1)], F.col("change")).alias("changes"))
             path = _segment_dir(state_dir, k, k + length, run_id)
             frame.select("id", "rank", "change", *history).write.mode("errorifexists").parquet(path)
-            deltas = [float(o.get.get("delta") or 0.0) for o in observations]
+            # Summed from the written rows: figures observed on the way can count a rerun task twice.
+            deltas = _segment_deltas(spark, path, length)
             hit = _first_below(deltas, threshold)
             if hit is not None:
                 return _finish(spark, state_dir, path, k, k + hit + 1, True, deltas[hit])

@@ -72,8 +72,10 @@ def leaderboard(ranks: DataFrame, links: DataFrame, committers: DataFrame, k: in
     typed = ranks.join(kinds, "id")
     top = top_k_per_group(typed, "kind",
                           [F.desc(F.round(F.col("rank"), RANK_DECIMALS)), F.asc("id")], k)
-    names = (committers.where(F.col("name").isNotNull())
-             .groupBy(F.col("email").alias("id")).agg(F.min("name").alias("_name")))
+    # Only the listed ids need a name: at most 2 * k, whatever the size of the log.
+    listed = F.broadcast(top.select("id").distinct())
+    names = (committers.where(F.col("name").isNotNull()).select(F.col("email").alias("id"), "name")
+             .join(listed, "id").groupBy("id").agg(F.min("name").alias("_name")))
     return (top.join(names, "id", "left")
             .select("kind", "position", "id",
                     F.when(F.col("kind") == "user", F.coalesce(F.col("_name"), F.col("id")))

@@ -142,9 +142,3 @@ def committer_identity_export(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 COMMITTER_IDENTITY_EXPORT_SQL = COMMITTER_IDENTITIES_SQL
-
-
-def distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Smallest non-null committer name per exact email."""
-    return (load_commits(spark, tables_dir).where(F.col("name").isNotNull())
-            .groupBy("email").agg(F.min("name").alias("name")))

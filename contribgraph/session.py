@@ -60,11 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session. Where it is unset (a local
     session), a folder under the session's warehouse directory is named and
-    registered, so that later steps find it again.
+    registered, so that later steps find it again. On a cluster that folder
+    could lie on one machine's disk, so there the setting is required.
     """
     path = _configured_checkpoint_dir(spark)
     if path:
         return path.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     path = warehouse.rstrip("/") + "/_contribgraph_checkpoints"
     spark.sparkContext.setCheckpointDir(path)

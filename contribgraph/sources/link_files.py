@@ -37,17 +37,13 @@ def classify_link_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .drop("_three"))
 
 
-def parse_link_lines(lines: DataFrame, on_bad_count: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+def parse_link_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed links from well-formed lines, and the quarantined lines.
 
     Returns ``(links, quarantine)``. ``links`` has ``line_id, email, repo_name,
     commits``; repeated pairs stay separate rows. ``quarantine`` holds the
-    three-field lines whose count is not an integer. With
-    ``on_bad_count="fail"`` the quarantine is returned too, and the caller is
-    expected to fail when it is not empty.
+    three-field lines whose count is not an integer.
     """
-    if on_bad_count not in ("quarantine", "fail", "drop"):
-        raise ValueError(f"unknown on_bad_count: {on_bad_count}")
     classified = classify_link_lines(lines)
     links = classified.where(F.col("verdict") == "ok").select("line_id", "email", "repo_name", "commits")
     quarantine = classified.where(F.col("verdict") == "bad_count").drop("email", "repo_name", "commits", "verdict")
