@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contribgraph import schemas
@@ -421,9 +421,10 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
     saved position or rank start from seeded positions and rank 1. Each round
     takes one rank step and then one layout step with the new ranks; a phase
     that converges stops for good and a disabled phase counts as done. Each
-    round is one Spark job that writes the nodes to the shared folder and
-    observes the rank change and moving count while writing. Returns the
-    final state and the frames (``iteration, id, x, y, rank``) of all rounds.
+    round writes the nodes to the shared folder, with their rank change and
+    whether they moved; a restarted run reads there which phases had settled.
+    Returns the final state and the frames (``iteration, id, x, y, rank``) of
+    all rounds.
     """
     spark = edges.sparkSession
     state_dir = state_dir or new_work_dir(spark, "map")
@@ -444,10 +445,16 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
     done = _completed_rounds(spark, state_dir)
     if not done:
         path = f"{state_dir}/frames/iteration={start_iteration}/run={run_id}"
-        start.select(F.lit(start_iteration).alias("iteration"), "id", "x", "y", "rank").write.parquet(path)
+        (start.select(F.lit(start_iteration).alias("iteration"), "id", "x", "y", "rank",
+                      F.lit(None).cast("double").alias("rank_change"), F.lit(None).cast("boolean").alias("moving"))
+         .write.parquet(path))
         done[start_iteration] = path
     k = max(done)
     rank_done, layout_done = not rank, not layout
+    rounds = [path for i, path in done.items() if i > start_iteration]
+    if rounds:
+        ranks_settled, layout_settled = _settled_phases(spark.read.parquet(*rounds), rank_error)
+        rank_done, layout_done = rank_done or ranks_settled, layout_done or layout_settled
     current = spark.read.parquet(done[k]).select("id", "x", "y", "rank")
     # Every vertex is placed from the start, so the rank shares stay the same across rounds.
     shares = placed_shares(graph, current, persist=True) if rank else None
@@ -456,18 +463,13 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
         moving = layout_ops.moving_flag(F.col("_x0"), F.col("_y0"), F.col("x"), F.col("y"), F.col("rank"),
                                         layout_error)
         step = (step.join(current.select("id", F.col("x").alias("_x0"), F.col("y").alias("_y0")), "id")
-                .withColumn("_moving", moving))
-        observed = Observation(f"map-round-{run_id}-{k + 1}")
+                .withColumn("moving", moving))
         path = f"{state_dir}/frames/iteration={k + 1}/run={run_id}"
-        (step.observe(observed, F.sum("rank_change").alias("delta"), F.count_if("_moving").alias("n_moving"))
-         .select(F.lit(k + 1).alias("iteration"), "id", "x", "y", "rank").write.parquet(path))
+        step.select(F.lit(k + 1).alias("iteration"), "id", "x", "y", "rank", "rank_change", "moving").write.parquet(path)
         k += 1
         done[k] = path
-        metrics = observed.get
-        if not rank_done and float(metrics.get("delta") or 0.0) < rank_error:
-            rank_done = True
-        if not layout_done and int(metrics.get("n_moving") or 0) == 0:
-            layout_done = True
+        ranks_settled, layout_settled = _settled_phases(spark.read.parquet(path), rank_error)
+        rank_done, layout_done = rank_done or ranks_settled, layout_done or layout_settled
         current = spark.read.parquet(path).select("id", "x", "y", "rank")
     if shares is not None:
         shares.shares.unpersist()
@@ -480,6 +482,15 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
     return MapState(current, graph_ops.sum_edges(edges), run), frames
 
 
+def _settled_phases(rounds: DataFrame, rank_error: float) -> tuple[bool, bool]:
+    """Whether the ranks, and the layout, settled in any of the written rounds."""
+    figures = rounds.groupBy("iteration").agg(F.coalesce(F.sum("rank_change"), F.lit(0.0)).alias("change"),
+                                              F.count_if("moving").alias("moving"))
+    found = figures.agg(F.min("change").alias("change"), F.min("moving").alias("moving")).first()
+    # Without any node there is no row, and nothing left to settle.
+    return found["change"] is None or found["change"] < rank_error, not found["moving"]
+
+
 def _completed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
     done: dict[int, str] = {}
     base = f"{state_dir}/frames"

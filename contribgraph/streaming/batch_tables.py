@@ -1,10 +1,10 @@
 """Streaming outputs written once per micro-batch and read back as keyed tables.
 
-Every micro-batch writes its rows to its own folder
-``<table>/batches/batch_id=<id>`` and overwrites whatever a failed attempt of
-the same batch left there. A restarted query replays an unfinished batch with
-the same input (the offset log fixes it), so its output is replaced rather
-than added twice.
+Every attempt of a micro-batch writes its rows to a folder of its own,
+``<table>/batches/batch_id=<id>/attempt=<random>``. A restarted query replays an
+unfinished batch with the same input (the offset log fixes it). What an earlier
+attempt finished is kept and not written again, so no row is added twice;
+attempts that died midway are never read.
 
 Two ways to read such a table back:
 
@@ -22,6 +22,8 @@ batches, so they stay cheap on a long-running stream. Nothing is deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -31,21 +33,34 @@ from contribgraph.session import list_dir, path_exists
 BATCH = "batch_id"
 
 
-def batch_folder(table_dir: str, batch_id: int) -> str:
-    """Folder of one micro-batch's output."""
-    return f"{table_dir}/batches/{BATCH}={batch_id}"
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt in ``folder`` that was written to its end; one that died midway has no ``_SUCCESS``."""
+    for name in sorted(list_dir(spark, folder)):
+        if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
+def _write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
+    if _finished_attempt(df.sparkSession, folder) is None:
+        df.write.partitionBy(*partition_by).parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+def committed_folder(spark: SparkSession, table_dir: str, batch_id: int) -> str | None:
+    """Folder with one micro-batch's finished output."""
+    return _finished_attempt(spark, f"{table_dir}/batches/{BATCH}={batch_id}")
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows, unless an earlier attempt already finished that."""
+    _write_once(df, f"{table_dir}/batches/{BATCH}={batch_id}", partition_by)
 
 
-def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Ids of the committed ``prefix=<id>`` folders; a write that died midway has no ``_SUCCESS``."""
-    ids = [n.split("=", 1)[1] for n in list_dir(spark, folder) if n.startswith(prefix + "=")]
-    return sorted(int(i) for i in ids
-                  if i.isdigit() and path_exists(spark, f"{folder}/{prefix}={i}/_SUCCESS"))
+def _finished(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Id -> finished attempt of the ``prefix=<id>`` folders."""
+    ids = sorted(int(n.split("=", 1)[1]) for n in list_dir(spark, folder) if n.startswith(prefix + "="))
+    found = {i: _finished_attempt(spark, f"{folder}/{prefix}={i}") for i in ids}
+    return {i: path for i, path in found.items() if path}
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType,
@@ -57,17 +72,16 @@ def read_batches(spark: SparkSession, table_dir: str, schema: StructType,
     written.
     """
     full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-    bases = [b for b in _ids(spark, f"{table_dir}/bases", "upto") if upto is None or b <= upto]
-    base_id = bases[-1] if bases else -1
-    batches = [b for b in _ids(spark, f"{table_dir}/batches", BATCH)
+    bases = {b: path for b, path in _finished(spark, f"{table_dir}/bases", "upto").items() if upto is None or b <= upto}
+    base_id = max(bases, default=-1)
+    batches = [path for b, path in _finished(spark, f"{table_dir}/batches", BATCH).items()
                if b > base_id and (upto is None or b <= upto)]
     parts = []
     if bases:
-        parts.append(spark.read.schema(schema).parquet(f"{table_dir}/bases/upto={base_id}")
+        parts.append(spark.read.schema(schema).parquet(bases[base_id])
                      .withColumn(BATCH, F.lit(base_id).cast("bigint")))
     if batches:
-        rows = spark.read.schema(full).option("basePath", f"{table_dir}/batches").parquet(
-            *[batch_folder(table_dir, b) for b in batches])
+        rows = spark.read.schema(full).option("basePath", f"{table_dir}/batches").parquet(*batches)
         parts.append(rows.select(*full.fieldNames()))
     if not parts:
         return spark.createDataFrame([], full)
@@ -110,7 +124,7 @@ def compact(spark: SparkSession, table_dir: str, schema: StructType, keys: list[
     ``"summed"`` (additive tables). Run it between triggers of the stream,
     for a batch id the stream has finished.
     """
-    if upto in _ids(spark, f"{table_dir}/bases", "upto"):
+    if upto in _finished(spark, f"{table_dir}/bases", "upto"):
         return
     rows = read_batches(spark, table_dir, schema, upto)
     if how == "latest":
@@ -119,4 +133,4 @@ def compact(spark: SparkSession, table_dir: str, schema: StructType, keys: list[
         folded = _summed(rows, keys, schema)
     else:
         raise ValueError(f"unknown compaction: {how}")
-    folded.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{table_dir}/bases/upto={upto}")
+    _write_once(folded.select(*schema.fieldNames()), f"{table_dir}/bases/upto={upto}")

@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from contribgraph import schemas
 from contribgraph.operators import commits as commit_ops
@@ -33,9 +33,9 @@ from contribgraph.operators.catalog_merge import (merge_link_changes, merge_repo
                                                   merge_user_changes, with_order)
 from contribgraph.session import is_file, path_exists
 from contribgraph.sources.link_files import classify_link_lines
-from contribgraph.sources.snapshots import Catalog, load_catalog, save_catalog
+from contribgraph.sources.snapshots import Catalog
 from contribgraph.sources.tables import project_commits
-from contribgraph.streaming.batch_tables import (batch_folder, read_batches, read_latest,
+from contribgraph.streaming.batch_tables import (committed_folder, read_batches, read_latest,
                                                  read_summed, write_batch)
 
 DELETED = "_deleted"
@@ -123,8 +123,8 @@ def link_lines_stream(spark: SparkSession, lines_path: str, out_dir: str,
     """Sum commit counts per (email, repository) from link lines as they land.
 
     Each batch writes the partial sums of its well-formed lines and, apart,
-    the lines whose count is not an integer. Both outputs of a batch are
-    replaced together when the batch is replayed, so no line counts twice.
+    the lines whose count is not an integer. A replayed batch adds only the
+    outputs that were not finished before, so no line counts twice.
     """
     lines = read_stream(spark, lines_path, schemas.LINK_LINES, max_files_per_trigger)
 
@@ -189,15 +189,36 @@ _ENTITIES = (
 )
 
 
+#: The change log and the starting tables are partitioned by a hash of the key, into so many parts.
+KEY_BUCKETS = 64
+BUCKET = "key_bucket"
+
+
 def _with_deleted(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField(DELETED, BooleanType())])
 
 
+def _key_bucket(*key: Column) -> Column:
+    """Bucket of a key: repository name, email, or both in this order for a link. Nulls don't count."""
+    return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _bucketed(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
+
+
 def _save_start(spark: SparkSession, start: Catalog, path: str) -> None:
-    """Materialise the starting tables once; a restart finds them saved."""
-    if all(path_exists(spark, f"{path}/{t}/_SUCCESS") for t in ("repos", "users", "links")):
-        return
-    save_catalog(start, path)
+    """Write the starting tables once, by key bucket; a restart finds them saved."""
+    for _, table, keys, schema, _ in _ENTITIES:
+        if not path_exists(spark, f"{path}/{table}/_SUCCESS"):
+            rows = getattr(start, table).select(*schema.fieldNames())
+            key = [F.col(name) for name in ("repo_name", "email") if name in keys]
+            (rows.withColumn(BUCKET, _key_bucket(*key)).hint("rebalance", BUCKET)
+             .write.partitionBy(BUCKET).parquet(f"{path}/{table}"))
+
+
+def _start_table(spark: SparkSession, out_dir: str, table: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(_bucketed(schema)).parquet(f"{out_dir}/start/{table}")
 
 
 def catalog_changes_stream(spark: SparkSession, changes_path: str, start: Catalog, out_dir: str,
@@ -209,6 +230,8 @@ def catalog_changes_stream(spark: SparkSession, changes_path: str, start: Catalo
     its changes to a change log, then recomputes only the keys it touched
     from the starting rows and the full logged history of those keys, and
     upserts the results (with a deletion marker for keys that end absent).
+    Log and starting tables are laid out by key bucket, and a batch reads only
+    the buckets of its own keys.
     A change that lands late, or twice, therefore gives the same tables as
     one replay of the whole feed.
     """
@@ -218,18 +241,21 @@ def catalog_changes_stream(spark: SparkSession, changes_path: str, start: Catalo
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         log_dir = f"{out_dir}/changes"
-        write_batch(batch, log_dir, batch_id)
-        arrived = session.read.schema(schemas.CATALOG_CHANGES).parquet(batch_folder(log_dir, batch_id))
-        log = read_batches(session, log_dir, schemas.CATALOG_CHANGES, upto=batch_id).drop("batch_id")
-        saved = load_catalog(session, f"{out_dir}/start")
-        tables = {"repos": saved.repos, "users": saved.users, "links": saved.links}
+        logged = _bucketed(schemas.CATALOG_CHANGES)
+        bucket = _key_bucket(F.when(F.col("entity") != "user", F.col("repo_name")),
+                             F.when(F.col("entity") != "repo", F.col("email")))
+        write_batch(batch.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), log_dir, batch_id, (BUCKET,))
+        arrived = session.read.schema(logged).parquet(committed_folder(session, log_dir, batch_id))
+        buckets = [row[0] for row in arrived.select(BUCKET).distinct().collect()]
+        log = read_batches(session, log_dir, logged, upto=batch_id).where(F.col(BUCKET).isin(buckets)).drop("batch_id", BUCKET)
         for entity, table, keys, schema, merge in _ENTITIES:
             not_null = F.lit(True)
             for k in keys:
                 not_null = not_null & F.col(k).isNotNull()
             touched = arrived.where((F.col("entity") == entity) & not_null).select(*keys).distinct()
             history = with_order(log.where(F.col("entity") == entity).join(touched, keys, "left_semi"))
-            merged = merge(tables[table].join(touched, keys, "left_semi"), history)
+            before = _start_table(session, out_dir, table, schema).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+            merged = merge(before.join(touched, keys, "left_semi"), history)
             rows = touched.join(merged.withColumn(DELETED, F.lit(False)), keys, "left").select(
                 *schema.fieldNames(), F.coalesce(F.col(DELETED), F.lit(True)).alias(DELETED))
             write_batch(rows, f"{out_dir}/{table}", batch_id)
@@ -239,11 +265,9 @@ def catalog_changes_stream(spark: SparkSession, changes_path: str, start: Catalo
 
 def read_catalog_state(spark: SparkSession, out_dir: str) -> Catalog:
     """Current tables of :func:`catalog_changes_stream`: starting rows overlaid by upserts."""
-    saved = load_catalog(spark, f"{out_dir}/start")
-    tables = {"repos": saved.repos, "users": saved.users, "links": saved.links}
     out = {}
     for _, table, keys, schema, _ in _ENTITIES:
         latest = read_latest(spark, f"{out_dir}/{table}", _with_deleted(schema), keys)
-        kept = tables[table].join(latest.select(*keys), keys, "left_anti")
+        kept = _start_table(spark, out_dir, table, schema).drop(BUCKET).join(latest.select(*keys), keys, "left_anti")
         out[table] = kept.unionByName(latest.where(~F.col(DELETED)).select(*schema.fieldNames()))
     return Catalog(out["repos"], out["users"], out["links"])

@@ -117,7 +117,7 @@ def test_catalog_changes_apply_by_sequence_not_arrival(spark, tiny_dir, scratch)
     _same(state.links, merge_link_changes(start.links, feed.where(F.col("entity") == "link")))
 
 
-def test_replayed_batch_replaces_its_output_and_compaction_keeps_sums(spark, scratch):
+def test_replayed_batch_counts_once_and_compaction_keeps_sums(spark, scratch):
     table = f"{scratch}/sums"
     rows = [("a", "r", 1), ("b", "r", 2)]
     for batch_id, data in enumerate([rows, rows, [("a", "r", 5)]]):
