@@ -110,7 +110,9 @@ def slots(sources: DataFrame, seed: int = SEED) -> DataFrame:
     plan = (plan.withColumn("_first", F.sum("_slots").over(by_source) - F.col("_slots"))
             .withColumn("_all", F.sum("_slots").over(Window.partitionBy())).where("_slots > 0"))
     some = 1 << 14
-    parts = plan.withColumn("_part", F.explode(F.expr(f"sequence(0L, (_slots - 1) div {some})"))).repartition("source_no", "_part")
+    # A given number, as Spark would put these few rows into one task before they become all slots.
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = plan.withColumn("_part", F.explode(F.expr(f"sequence(0L, (_slots - 1) div {some})"))).repartition(partitions, "source_no", "_part")
     each = parts.withColumn("_k", F.explode(F.expr(f"sequence(_part * {some}, least(_slots, (_part + 1) * {some}) - 1)")))
     each = each.withColumn("_pass", F.floor(F.col("_k") / F.col("_blocks"))).withColumn("_at", F.col("_k") % F.col("_blocks"))
     # The short last block of a source keeps its place at the end of each pass.
@@ -144,7 +146,9 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     pieces = docs.select("doc_id", "source_no", "before", "size", F.explode(_block_range()).alias("block"))
     start = F.greatest(F.col("before") - F.col("block") * BLOCK_WORDS, F.lit(0))
     end = F.col("before") + F.col("size") - F.col("block") * BLOCK_WORDS
-    taken = (pieces.join(slots(sources), ["source_no", "block"])
+    # Written first: Spark takes slots for as few as sources, and would broadcast them.
+    dealt = saved(slots(sources), "mix-slots")
+    taken = (pieces.join(dealt, ["source_no", "block"])
              .groupBy("doc_id", "before").agg(F.sum(F.greatest(F.least(end, F.col("words")) - start, F.lit(0))).alias("taken")))
     return (docs.join(taken, ["doc_id", "before"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
@@ -174,7 +178,8 @@ def mixed_blocks(documents: DataFrame) -> DataFrame:
               .select("source_no", "block", F.col("_p.doc_id").alias("doc_ids"), F.array_join("_p.text", "\n").alias("text")))
     shorter = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_WORD_AND_GAP), F.lit(0)), F.lit(1), F.col("words").cast("int")), "")
     partial = F.col("words") < F.least(F.lit(BLOCK_WORDS), F.col("source_size") - F.col("block") * BLOCK_WORDS)
-    return (blocks.join(slots(sources), ["source_no", "block"]).join(sources.select("source_no", "source", "source_size"), "source_no")
+    dealt = saved(slots(sources), "mix-slots")
+    return (blocks.join(dealt, ["source_no", "block"]).join(sources.select("source_no", "source", "source_size"), "source_no")
             .select("shard", "slot", "source", "doc_ids", F.col("words").alias("n_words"),
                     F.when(partial, shorter).otherwise(F.col("text")).alias("text")))
 
