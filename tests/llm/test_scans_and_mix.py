@@ -74,6 +74,33 @@ def test_licenses_in_long_texts(spark, documents):
         find_notices(documents, (("X", "too short"),))
 
 
+def test_licenses_with_similar_headers(spark):
+    """Each published header is found as its own license only."""
+    gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.\n"
+           "You should have received a copy of the GNU General Public License along with this program.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n\n* Redistributions of source code must retain the above copyright notice, this list of conditions and "
+           "the following disclaimer.\n* Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+           "and the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    texts = {
+        "GPL-2.0-or-later": gnu.format("program", "", "2"), "GPL-3.0-or-later": gnu.format("program", "", "3"),
+        "LGPL-2.1-or-later": gnu.format("library", "Lesser", "2.1"), "LGPL-3.0-or-later": gnu.format("library", "Lesser", "3"),
+        "AGPL-3.0-or-later": gnu.format("program", "Affero", "3"), "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote "
+                              "products derived from this software without specific prior written permission.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, Example has waived all copyright and related or neighboring rights to this work.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    docs = spark.createDataFrame([(name, f"{sentence(i, 90)}\n{text}\n{sentence(-i, 70)}") for i, (name, text) in enumerate(texts.items())],
+                                 "doc_id string, text string")
+    assert sorted((r["doc_id"], r["license"]) for r in find_notices(docs).collect()) == sorted((name, name) for name in texts)
+    both = spark.createDataFrame([(1, texts["GPL-2.0-or-later"] + "\n" + texts["GPL-3.0-or-later"])], "doc_id long, text string")
+    assert {r["license"] for r in find_notices(both).collect()} == {"GPL-2.0-or-later", "GPL-3.0-or-later"}
+
+
 def test_fingerprints(documents, rows, no_documents):
     found = {r["doc_id"]: r for r in compare_with_edits(documents).collect()}
     assert len(found) == len(rows)
