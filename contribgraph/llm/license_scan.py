@@ -11,6 +11,9 @@ Licenses share much of their wording, so one place can match several notices. It
 belongs to the one that holds the most shingles there. The largest containment
 would not do: the two-clause BSD text stands whole in the three-clause one.
 
+Shingles have five words; a shorter notice is one shingle of its own length, and
+texts are compared with it by shingles of that length.
+
 A smallest hash can only agree if its shingle belongs to a notice, so windows
 without any shingle of a notice are left out before they are hashed.
 """
@@ -42,11 +45,12 @@ _BSD_NAMES = (" Neither the name of the copyright holder nor the names of its co
               "products derived from this software without specific prior written permission.")
 _ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 
-#: Notices by license, as they stand in files and at the end of pages.
+#: Notices by license, as they stand in files and at the end of pages. A text can reserve all rights instead.
 NOTICES = (
     ("0BSD", _ISC + "."),
     ("AGPL-3.0-only", _GNU.format("Affero General Public License") + "version 3."),
     ("AGPL-3.0-or-later", _GNU.format("Affero General Public License") + _OR_LATER.format("3")),
+    ("All-Rights-Reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -82,10 +86,9 @@ NOTICES = (
 )
 
 
-def _hashes(text: Column) -> Column:
-    """Shingles of the small-letter words of a text; signs part words."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
-    return shingle_hashes(words, SHINGLE_WORDS)
+def _words(text: Column) -> Column:
+    """The small-letter words of a text; signs part words."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def _smallest(hashes: Column) -> Column:
@@ -114,31 +117,42 @@ def find_notices(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NO
 
     ``containment`` is the largest part of a notice's shingles that one window
     holds, ``window_start`` the first word of the first such window. Texts that
-    are null, empty or shorter than five words hold no notice. Notices of one
-    license count as one; those under five words are refused.
+    are null or have no words hold no notice. Notices of one license count as
+    one; those without words are refused.
     """
     spark = documents.sparkSession
-    templates = (spark.createDataFrame(list(notices), "license string, notice string")
-                 .withColumn("shingles", F.array_distinct(_hashes(F.col("notice")))).collect())
+    templates = (spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, text string")
+                 .withColumn("words", _words(F.col("text"))).withColumn("length", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+                 .withColumn("shingles", F.array_distinct(shingle_hashes(F.col("words"), SHINGLE_WORDS))).collect())
     # Windows go by the next power of two of a notice's length.
-    rows = [(i, t["license"], 1 << (len(t["shingles"]) - 1).bit_length(), t["shingles"]) for i, t in enumerate(templates)]
-    by_size = {size: sorted({h for *_, half, shingles in rows if half == size for h in shingles}) for size in sorted({r[2] for r in rows})}
-    known = sorted({h for own in by_size.values() for h in own})
-    if any(len(t["notice"].split()) < SHINGLE_WORDS for t in templates) or len(known) > MAX_NOTICE_SHINGLES:
-        raise ValueError(f"notices need {SHINGLE_WORDS} words each, and {MAX_NOTICE_SHINGLES} shingles together at most")
-    wanted = spark.createDataFrame(rows, "notice int, license string, half int, shingles array<long>")
-    bands = wanted.select("notice", "license", "half", "shingles", F.posexplode(_smallest(F.col("shingles"))).alias("band", "value"))
-
-    hits = lambda h: F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: F.get(h, i).isin(known))
-    of_size = lambda h, at, size, own: F.transform(F.filter(at, lambda p: F.get(h, p).isin(own)), lambda p: _windows_over(p, size))
-    starts = lambda h, at: F.array_distinct(F.flatten(F.concat(*[of_size(h, at, size, own) for size, own in by_size.items()])))
-    cut = lambda h, at: F.transform(starts(h, at), lambda w: F.struct(
-        w["half"].alias("half"), w["start"].alias("window_start"), F.slice(h, w["start"] + 1, w["half"] * 2).alias("window")))
-    none = F.array().cast("array<struct<half:int,window_start:int,window:array<bigint>>>")
-    windows = documents.select("doc_id", F.inline(let(_hashes(F.col("text")), lambda h: F.when(
-        F.size(h) > 0, let(hits(h), lambda at: F.when(F.size(at) > 0, cut(h, at)).otherwise(none))).otherwise(none))))
+    rows = [(t["notice"], t["license"], t["length"], 1 << (len(t["shingles"]) - 1).bit_length(), t["shingles"])
+            for t in templates if t["shingles"]]
+    by_length: dict[int, dict[int, set[int]]] = {}
+    for _, _, length, half, shingles in rows:
+        by_length.setdefault(length, {}).setdefault(half, set()).update(shingles)
+    if len(rows) < len(templates) or sum(len(own) for sizes in by_length.values() for own in sizes.values()) > MAX_NOTICE_SHINGLES:
+        raise ValueError(f"notices need a word each, and have {MAX_NOTICE_SHINGLES} shingles together at most")
+    wanted = spark.createDataFrame(rows, "notice int, license string, length int, half int, shingles array<long>")
+    bands = wanted.select("*", F.posexplode(_smallest(F.col("shingles"))).alias("band", "value"))
+
+    none = F.array().cast("array<struct<length:int,half:int,window_start:int,window:array<bigint>>>")
+
+    def windows_of(words: Column, length: int, sizes: dict[int, set[int]]) -> Column:
+        """The windows of one shingle length that hold a shingle of a notice of their size."""
+        known = sorted(set().union(*sizes.values()))
+        hits = lambda h: F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: F.get(h, i).isin(known))
+        of_size = lambda h, at, size: F.transform(F.filter(at, lambda p: F.get(h, p).isin(sorted(sizes[size]))), lambda p: _windows_over(p, size))
+        starts = lambda h, at: F.array_distinct(F.flatten(F.concat(*[of_size(h, at, size) for size in sorted(sizes)])))
+        cut = lambda h, at: F.transform(starts(h, at), lambda w: F.struct(
+            F.lit(length).alias("length"), w["half"].alias("half"), w["start"].alias("window_start"),
+            F.slice(h, w["start"] + 1, w["half"] * 2).alias("window")))
+        return let(shingle_hashes(words, length), lambda h: F.when(
+            F.size(h) > 0, let(hits(h), lambda at: F.when(F.size(at) > 0, cut(h, at)).otherwise(none))).otherwise(none))
+
+    windows = documents.select("doc_id", F.inline(let(_words(F.col("text")), lambda words: F.concat(
+        none, *[windows_of(words, length, sizes) for length, sizes in by_length.items()]))))
     met = (windows.select("*", F.posexplode(_smallest(F.col("window"))).alias("band", "value"))
-           .join(F.broadcast(bands), ["half", "band", "value"]))
+           .join(F.broadcast(bands), ["length", "half", "band", "value"]))
     places = F.filter(F.transform("window", lambda h, i: F.when(F.array_contains("shingles", h), F.col("window_start") + i)), F.isnotnull)
     matches = (met.withColumn("held", F.size(F.array_intersect("window", "shingles")))
                .withColumn("containment", F.col("held") / F.size("shingles")).where(F.col("containment") >= LEAST_PERCENT / 100)

@@ -71,7 +71,14 @@ def test_licenses_in_long_texts(spark, documents):
     assert {(i, name) for i, (name, _) in enumerate(NOTICES)} <= found
     assert find_notices(documents).count() == 0
     with pytest.raises(ValueError):
-        find_notices(documents, (("X", "too short"),))
+        find_notices(documents, (("X", "..."),))
+
+
+def test_notices_under_five_words(spark):
+    texts = ["All rights reserved.", sentence(1, 300) + "\n(c) Example. ALL RIGHTS RESERVED\n" + sentence(2, 90), "all rights", "All rights are reserved.", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r["doc_id"], r["license"]) for r in find_notices(docs).collect()} == {(0, "All-Rights-Reserved"), (1, "All-Rights-Reserved")}
+    assert {r["doc_id"] for r in find_notices(docs, (("X", "Rights"),)).collect()} == {0, 1, 2, 3}
 
 
 def test_licenses_with_similar_headers(spark):
