@@ -10,6 +10,13 @@ gathered by anchor, with equal pieces merged. There the suffixes are sorted, and
 the tree of common-prefix intervals is walked with a stack. An interval whose
 suffixes follow different bytes can't be extended to the left, so it is a
 maximal repeat, and its members are all its occurrences.
+
+At the edges of a passage, pieces reach into the text around it. If very many
+documents share the passage, as many different pieces have its anchor. Such
+crowded anchors are found in a sample of the documents, and their pieces are not
+sorted together: each 50-byte string is looked up by itself, after equal ones of
+a step have been merged. Equal strings have equal anchors, so each is handled in
+one of the two ways, with the same result.
 """
 
 from __future__ import annotations
@@ -33,6 +40,10 @@ PLACES = REPEAT_BYTES - ANCHOR_BYTES + 1
 PIECE_STRINGS = 64
 #: Pieces that are sorted together, at least, if there are as many.
 SORTED_TOGETHER = 4096
+#: One of so many documents is looked at to find crowded anchors.
+SAMPLED = 16
+#: 50-byte strings that are merged at once.
+MERGED_STRINGS = 1 << 18
 
 
 def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
@@ -125,6 +136,28 @@ def _shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield rows(waiting[0][known], waiting[2][known])
 
 
+def _contents(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of stretches by their bytes and length."""
+    return mix(stretch_hashes(prefix_sums(mix(np.arange(1, 257))[data]), start, end) + (end - start).astype(np.uint64))
+
+
+def _piece_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchor and content hash of all pieces."""
+    for batch in text_steps(batches):
+        data, offsets = flat_bytes(batch.column("text"))
+        start, count, key = pieces(data, offsets)
+        content = _contents(data, start, start + count - 1 + REPEAT_BYTES)
+        yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(content.astype(np.int64))], names=["anchor", "content"])
+
+
+def crowded_anchors(documents: DataFrame, most: int = SORTED_TOGETHER) -> np.ndarray:
+    """Anchors that have more than about ``most`` different pieces, judged by a sample."""
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    found = (sample.mapInArrow(_piece_contents, "anchor long, content long").distinct()
+             .groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most / SAMPLED))
+    return np.sort(found.select("anchor").toArrow()["anchor"].to_numpy())
+
+
 def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Bytes of a batch, and text, start, end and content hash of its shared pieces."""
     data, offsets = flat_bytes(batch.column("text"))
@@ -133,23 +166,49 @@ def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     doc = np.repeat(np.arange(batch.num_rows), column.value_lengths().to_numpy(zero_copy_only=False))
     start = packed // PIECE_STRINGS + offsets[doc]
     end = start + packed % PIECE_STRINGS + REPEAT_BYTES
-    sums = prefix_sums(mix(np.arange(1, 257))[data])
-    return data, offsets, doc, start, end, mix(stretch_hashes(sums, start, end) + (end - start).astype(np.uint64))
+    return data, offsets, doc, start, end, _contents(data, start, end)
 
 
-def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different piece of a step once, with its first document."""
+def _piece_texts(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each different piece of a step once, with its first document; none of crowded anchors."""
     for batch in text_steps(batches):
         data, _, doc, start, end, content = _places(batch)
         ids = batch.column("doc_id").to_numpy()[doc]
         order = np.lexsort((ids, content))
         own = order[np.append(True, content[order][1:] != content[order][:-1])[:len(order)]]
+        anchor = _anchors_at(data, start[own]).astype(np.int64)
+        sparse = ~np.isin(anchor, crowded)
+        own, anchor = own[sparse], anchor[sparse]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[own]), pa.array(_anchors_at(data, start[own]).astype(np.int64)), pa.array(content[own].astype(np.int64)),
+            [pa.array(ids[own]), pa.array(anchor), pa.array(content[own].astype(np.int64)),
              pa.array([data[s:e].tobytes() for s, e in zip(start[own], end[own])], pa.binary())],
             names=["doc_id", "anchor", "content", "bytes"])
 
 
+def _crowded_strings(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Two hashes of each different 50-byte string with a crowded anchor, its first and last document, and its places."""
+    for batch in text_steps(batches):
+        data, offsets, doc, start, end, _ = _places(batch)
+        own = np.isin(_anchors_at(data, start).astype(np.int64), crowded)
+        count = (end - start)[own] - REPEAT_BYTES + 1
+        all_doc = np.repeat(doc[own], count)
+        all_at = np.repeat(start[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        symbols = mix(np.arange(1, 257))
+        sums = [prefix_sums(table[data]) for table in (symbols, mix(symbols))]
+        for k in range(0, len(all_at), MERGED_STRINGS):
+            doc, at = all_doc[k:k + MERGED_STRINGS], all_at[k:k + MERGED_STRINGS]
+            keys = [mix(stretch_hashes(x, at, at + REPEAT_BYTES)) for x in sums]
+            ids = batch.column("doc_id").to_numpy()[doc]
+            order = np.lexsort((ids, *keys))
+            keys, ids, start_in = [x[order] for x in keys], ids[order], (at - offsets[doc])[order]
+            first = np.flatnonzero(np.append(True, (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])))
+            bounds = np.append(first, len(order)).astype(np.int32)
+            places = pa.StructArray.from_arrays([pa.array(ids), pa.array(start_in.astype(np.int32))], names=["doc_id", "start"])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x[first].astype(np.int64)) for x in keys), pa.array(ids[first]), pa.array(ids[bounds[1:] - 1]),
+                 pa.ListArray.from_arrays(pa.array(bounds), places)], names=["hash", "check", "first_id", "last_id", "places"])
+
+
 def _piece_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_steps(batches):
         _, offsets, doc, start, end, content = _places(batch)
@@ -293,7 +352,9 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
 
     dealt = docs.repartition(partitions, "doc_id")
     with_pieces = dealt.join(shared, "doc_id").select("doc_id", "text", "pieces")
-    repeats = saved(with_pieces.mapInArrow(_piece_texts, "doc_id long, anchor long, content long, bytes binary")
+    crowded = crowded_anchors(docs)
+    known = docs.sparkSession.sparkContext.broadcast(crowded)
+    repeats = saved(with_pieces.mapInArrow(lambda batches: _piece_texts(batches, known.value), "doc_id long, anchor long, content long, bytes binary")
                     .repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id")
                     .mapInArrow(_repeats, "content long, first_id long, earlier array<struct<from: int, to: int>>"), "repeats")
 
@@ -302,8 +363,16 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
     spans = (with_pieces.mapInArrow(_piece_places, "doc_id long, content long, start int, end int").join(repeats, "content")
              .withColumn("cut", F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("earlier")))
              .select("doc_id", "start", F.inline("cut"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"),
-                                                            (F.col("start") + F.col("to")).alias("to"))).alias("spans")))
+             .select("doc_id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to")))
+    if len(crowded):
+        strings = saved(with_pieces.mapInArrow(
+            lambda batches: _crowded_strings(batches, known.value),
+            "hash long, check long, first_id long, last_id long, places array<struct<doc_id: long, start: int>>"), "crowded-strings")
+        first = (strings.groupBy("hash", "check").agg(F.min("first_id").alias("earliest"), F.max("last_id").alias("latest"))
+                 .where("latest > earliest").drop("latest"))
+        spans = spans.unionAll(strings.join(first, ["hash", "check"]).select("earliest", F.inline("places")).where("doc_id > earliest")
+                               .select("doc_id", F.col("start").alias("from"), (F.col("start") + REPEAT_BYTES).alias("to")))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     return (dealt.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from contribgraph.llm.components import connected_components
 from contribgraph.llm.line_dedup import drop_repeated_lines, repeated_lines
 from contribgraph.llm.near_duplicates import drop_near_duplicates, duplicate_groups
-from contribgraph.llm.repeated_passages import cut_repeated_passages, maximal_repeats
+from contribgraph.llm.repeated_passages import _piece_contents, crowded_anchors, cut_repeated_passages, maximal_repeats
+from tests.llm.conftest import sentence
 
 
 def _shingles(text):
@@ -80,7 +82,7 @@ def test_equal_lines_of_odd_documents(documents, rows):
     assert {(r["doc_id"], r["line"]) for r in found if not r["near"]} == expected
 
 
-def test_passages_equal_brute_force(documents, rows):
+def _without_passages(rows):
     seen, expected = set(), {}
     for i, text, *_ in rows:
         raw = (text or "").encode()
@@ -92,8 +94,25 @@ def test_passages_equal_brute_force(documents, rows):
         seen.update(strings)
         spans = int((covered[:-1] & ~np.append(False, covered[:-1])[:-1]).sum())
         expected[i] = (len(raw), int(covered.sum()), spans, bytes(b for b, c in zip(raw, covered) if not c))
+    return expected
+
+
+def test_passages_equal_brute_force(documents, rows):
     found = {r["doc_id"]: (*r[1:4], bytes(r["kept"])) for r in cut_repeated_passages(documents).collect()}
-    assert found == expected
+    assert found == _without_passages(rows)
+
+
+def test_a_passage_of_very_many_documents(spark):
+    """The pieces at its edges all differ and have the same anchor; they are not sorted as one group."""
+    passage = sentence(1, 40)
+    rows = [(i, f"{sentence(2 * i + 10, 15)} {passage} {sentence(2 * i + 11, 15)}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    different = {pair for batch in _piece_contents([pa.RecordBatch.from_pydict({"text": [text for _, text in rows]})])
+                 for pair in zip(*(c.to_pylist() for c in batch.columns))}
+    large = {anchor for anchor, n in Counter(anchor for anchor, _ in different).items() if n > 5000}
+    assert large and large <= set(crowded_anchors(docs).tolist())
+    found = {r["doc_id"]: (*r[1:4], bytes(r["kept"])) for r in cut_repeated_passages(docs).collect()}
+    assert found == _without_passages(rows)
 
 
 def test_maximal_repeats_equal_brute_force():
