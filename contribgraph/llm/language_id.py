@@ -81,6 +81,15 @@ class MixtureModel:
         self.top = self.log.max(axis=1, initial=-np.inf)
         self.relative = np.exp(self.log - self.top[:, None])
 
+    def with_background(self) -> MixtureModel:
+        """This model and, as a last language without a name, one in which all trigrams are equally likely."""
+        model = MixtureModel.__new__(MixtureModel)
+        model.langs = [*self.langs, None]
+        model.log = np.column_stack([self.log, np.full(1 << GRAM_BITS, -GRAM_BITS * np.log(2), np.float32)])
+        model.top = model.log.max(axis=1)
+        model.relative = np.exp(model.log - model.top[:, None])
+        return model
+
     def _fit(self, grams, counts, starts, doc, shares, steps):
         """Shares after ``steps`` turns, and each text's log-likelihood under them (up to a constant)."""
         totals = np.add.reduceat(counts, starts)[:, None]
@@ -178,11 +187,16 @@ def identify(documents: DataFrame, model: MixtureModel) -> DataFrame:
 def drop_without_language(documents: DataFrame, model: MixtureModel, least_share: float = 1 / 3) -> DataFrame:
     """The documents of which one known language makes up at least ``least_share``, with all their columns.
 
-    A text in two or three languages always has one with a third. Texts without
-    letters go, null and empty ones too.
+    A text in two or three languages always has one with a third. Texts that
+    equally likely trigrams explain better than any known language go, such as
+    those in other languages or of random letters. What these trigrams explain of
+    the remaining texts doesn't count for the shares. Texts without letters go,
+    null and empty ones too.
     """
-    share = F.coalesce(F.get("languages", 0)["share"], F.lit(0.0))
-    rejected = saved(identify(documents, model).where(share < least_share - 1e-6).select("doc_id"), "without-language")
+    first = F.get("languages", 0)
+    known = F.aggregate(F.filter("languages", lambda x: x["lang"].isNotNull()), F.lit(0.0), lambda total, x: total + x["share"])
+    keeps = first["lang"].isNotNull() & (first["share"] >= (least_share - 1e-6) * known)
+    rejected = saved(identify(documents, model.with_background()).where(~F.coalesce(keeps, F.lit(False))).select("doc_id"), "without-language")
     return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
 
 

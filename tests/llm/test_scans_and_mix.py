@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
@@ -41,6 +42,21 @@ def test_languages_of_odd_texts(spark, documents, rows, no_documents):
     assert {r["lang_pred"] for r in identify(documents, train(no_documents)).collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_go(spark, small_dir):
+    """Random letters and other languages go; short and mixed texts in known languages stay."""
+    labelled = spark.read.parquet(f"{small_dir}/documents.parquet")
+    by_lang = {r["lang"]: r["text"] for r in labelled.groupBy("lang").agg(F.min_by("text", "doc_id").alias("text")).collect()}
+    parts = [text[:400] for _, text in sorted(by_lang.items())]
+    rng = random.Random(1)
+    clean = [*(text[:40] for text in parts), " ".join(parts[:2]), " ".join(parts[1:4])]
+    foreign = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(300)),  # made up for this test
+               "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan."]
+    docs = spark.createDataFrame(list(enumerate(clean + foreign)), "doc_id long, text string")
+    kept = drop_without_language(docs, train(labelled))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(len(clean)))
+
+
 def test_token_counts_equal_the_tokenizer(spark, documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
