@@ -3,19 +3,17 @@
 One-permutation hashing: every five-word shingle is hashed once and falls into
 one of 256 bins, which keeps its smallest value. A bin that stays empty borrows
 from a full one, picked by hashes of the bin's number alone, so that two similar
-texts borrow alike. Four bits of each value are stored, as one hexadecimal
-digit. Digits of different values agree once in sixteen times by chance, which
-the comparison takes out again.
+texts borrow alike. Each value is hashed with its bin's number, and four bits of
+that are stored, as one hexadecimal digit. Digits of different values agree once
+in sixteen times by chance, which the comparison takes out again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contribgraph.llm.word_columns import let, shingle_hashes
-from contribgraph.operators.reports import global_positions
-from contribgraph.session import table_path
 
 SHINGLE_WORDS = 5
 BINS = 256
@@ -61,7 +59,8 @@ def fingerprint(text: Column) -> Column:
 
     def digits(values: Column) -> Column:
         filled = F.transform(values, lambda v, i: F.when(v != _EMPTY, v).otherwise(_borrowed(values, i)))
-        return F.array_join(F.transform(filled, lambda v: F.hex(v.bitwiseAND(F.lit(15)))), "")
+        # Hashed with its place, a value that fills many bins gives a different digit in each.
+        return F.array_join(F.transform(filled, lambda v, i: F.hex(F.xxhash64(v, i).bitwiseAND(F.lit(15)))), "")
 
     return let(shingle_hashes(words, SHINGLE_WORDS),
                lambda h: F.when(F.size(h) == 0, F.lit("")).otherwise(let(_bin_values(h), digits)))
@@ -81,39 +80,3 @@ def likeness(left: Column, right: Column) -> Column:
 def fingerprints(documents: DataFrame) -> DataFrame:
     """``doc_id, text, fingerprint`` for every document; see :func:`fingerprint` for odd texts."""
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("fingerprint", fingerprint(F.col("text")))
-
-
-def compare_with_edits(documents: DataFrame) -> DataFrame:
-    """Fingerprint every text and an edited version, and compare it with that and with the next text.
-
-    The next document is the one with the next smaller id; the last is followed
-    by the first. In the edited version the last half of the characters gives
-    way to as many from the front of the next text (or all, if it is shorter).
-    A single document is followed by itself. Null texts count as empty, and rows
-    that repeat an id count once.
-    """
-    lengths = documents.groupBy("doc_id").agg(F.max(F.coalesce(F.length("text"), F.lit(0))).alias("n_chars"))
-    numbered = global_positions(lengths, [F.desc("doc_id")])
-    last = numbered.agg(F.max("position")).first()[0] or 0
-    follows = numbered.select(F.col("doc_id").alias("before_id"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"),
-                              F.when(F.col("position") == last, 1).otherwise(F.col("position") + 1).alias("position"))
-    links = numbered.join(follows, "position").select("doc_id", "before_id", "half")
-
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Shuffled once, used on both sides.
-    known = fingerprints(documents).repartition(partitions, "doc_id").dropDuplicates(["doc_id"])
-    fronts = known.join(links, "doc_id").select(F.col("before_id").alias("doc_id"), "half", F.substring("text", F.lit(1), F.col("half")).alias("front"),
-                                                F.col("fingerprint").alias("next_fingerprint"))
-    n_chars = F.length("text")
-    edited = known.join(fronts, "doc_id").select(
-        "doc_id", n_chars.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint",
-        F.concat(F.substring("text", F.lit(1), n_chars - F.col("half")), "front").alias("edited"))
-    return (edited.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), "fingerprint",
-                          fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint")
-            .withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
-            .withColumn("near_next", likeness(F.col("fingerprint"), F.col("next_fingerprint"))).drop("next_fingerprint"))
-
-
-def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how they hold up when half of the text changes."""
-    return compare_with_edits(spark.read.parquet(table_path(tables_dir, "documents")))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from contribgraph.llm.decontamination import benchmark_hits, drop_contaminated
-from contribgraph.llm.fingerprints import compare_with_edits
+from contribgraph.llm.fingerprints import fingerprints, likeness
 from contribgraph.llm.language_id import drop_without_language, identify, languages_of_documents, train
 from contribgraph.llm.license_scan import NOTICES, find_notices
 from contribgraph.llm.mixing import measured, mixed_blocks, mixed_documents, permuted, weighted_sources
 from contribgraph.llm.token_counts import token_counts
 from contribgraph.llm.url_reputation import judge_pages
+from contribgraph.llm.working_tables import saved
 from tests.llm.conftest import sentence
 
 
@@ -124,14 +125,23 @@ def test_licenses_with_similar_headers(spark):
     assert {r["license"] for r in find_notices(both).collect()} == {"GPL-2.0-or-later", "GPL-3.0-or-later"}
 
 
-def test_fingerprints(documents, rows, no_documents):
-    found = {r["doc_id"]: r for r in compare_with_edits(documents).collect()}
+def test_fingerprints_estimate_shared_text(spark, documents, rows, no_documents):
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints(documents).collect()}
     assert len(found) == len(rows)
-    assert found[0]["fingerprint"] == found[1]["fingerprint"] == found[14]["fingerprint"] != found[2]["fingerprint"]
-    assert found[1]["near_next"] == 1 and found[4]["near_next"] == 1 and found[4]["fingerprint"] == ""
-    assert abs(found[2]["near_next"] - 51 / 61) < 0.15  # five of 56 shingles differ
-    assert compare_with_edits(documents.unionAll(documents)).count() == len(rows)
-    assert compare_with_edits(no_documents).count() == 0
+    assert found[0] == found[1] == found[14] != found[2] and found[4] == ""
+    pairs = spark.createDataFrame([(found[0], found[2]), (found[4], found[5]), (found[0], found[4])], "a string, b string")
+    near = [r[0] for r in pairs.select(likeness(F.col("a"), F.col("b"))).collect()]
+    assert abs(near[0] - 51 / 61) < 0.15  # five of 56 shingles differ
+    assert near[1:] == [1, 0]
+    assert fingerprints(no_documents).count() == 0
+
+
+def test_unrelated_short_texts_have_unlike_fingerprints(spark):
+    texts = spark.createDataFrame([(i, sentence(1000 + i, 5)) for i in range(200)], "doc_id long, text string")
+    found = saved(fingerprints(texts), "short-texts")
+    pairs = found.alias("a").join(found.alias("b"), F.col("a.doc_id") < F.col("b.doc_id"))
+    assert pairs.agg(F.max(likeness(F.col("a.fingerprint"), F.col("b.fingerprint")))).first()[0] <= 0.3
+
 
 
 def test_permutation(spark):
