@@ -91,21 +91,20 @@ def _cell(coord: F.Column, level: F.Column) -> F.Column:
     return F.floor(coord / F.pow(F.lit(2.0), level)).cast("bigint")
 
 
-def close_pairs(nodes: DataFrame) -> DataFrame:
+def close_pairs(nodes: DataFrame, levels: list[int]) -> DataFrame:
     """Every unordered pair of placed nodes closer than its target distance.
 
     A row of ``nodes`` can stand for ``n`` equal ones. Returns one row per pair
-    with the larger node (by rank, then id) as ``a``. Each node with a positive rank emits the 3x3 block of cells around
-    it at its own level; each node emits its one cell at every occupied level
-    at or above its own. A pair within range always shares a cell at the
-    larger node's level, so the equi-join on ``(level, cx, cy)`` finds every
-    close pair exactly once. The occupied levels are a short list bounded by
-    the exponent range of a double (at most about 2,100 values), so they are
-    fetched once and inlined as a literal array.
+    with the larger node (by rank, then id) as ``a``. Each node with a positive
+    rank emits the 3x3 block of cells around it at its own level; each node emits
+    its one cell at every occupied level at or above its own. A pair within range
+    always shares a cell at the larger node's level, so the equi-join on
+    ``(level, cx, cy)`` finds every close pair exactly once. ``levels`` are the
+    occupied ones, a short list bounded by the exponent range of a double (at
+    most about 2,100 values), inlined as a literal array.
     """
     p = placed(nodes).select("id", "x", "y", "rank", "n").withColumn("level", _level(F.col("rank")))
-    levels = sorted(r.at for r in p.where(F.col("rank") > 0).select(F.col("level").alias("at")).distinct().collect())
-    occupied = F.array(*[F.lit(level) for level in levels]) if levels else F.array().cast("array<int>")
+    occupied = F.array(*[F.lit(level) for level in sorted(levels)]) if levels else F.array().cast("array<int>")
     offsets = F.array(*[F.lit(k) for k in (-1, 0, 1)])
     big = (p.where(F.col("rank") > 0)
            .select(F.col("id").alias("a"), F.col("x").alias("xa"), F.col("y").alias("ya"),
@@ -131,12 +130,42 @@ def close_pairs(nodes: DataFrame) -> DataFrame:
                     F.least(F.col("rb"), (target - F.col("_d")) / F.lit(2.0)).alias("force")))
 
 
+def _push(distance: F.Column) -> tuple[F.Column, F.Column]:
+    """Push on the smaller node of a pair, away from the larger; the opposite acts on the larger one.
+
+    At distance 0 it acts along x and moves the smaller id to the left.
+    """
+    sideways = F.when(F.col("b") < F.col("a"), -F.col("force")).otherwise(F.col("force"))
+    return (F.when(distance > 0, F.col("force") * (F.col("xb") - F.col("xa")) / distance).otherwise(sideways),
+            F.when(distance > 0, F.col("force") * (F.col("yb") - F.col("ya")) / distance).otherwise(F.lit(0.0)))
+
+
 def overlap_repulsion(nodes: DataFrame) -> DataFrame:
     """Summed push and push count per node: ``(id, fx, fy, n)``.
 
     Each close pair pushes both nodes apart. Coincident nodes are pushed
     along x, the smaller id to the left.
 
+    One small job finds the occupied grid levels and whether several nodes of
+    equal rank share a point, as after a load of new nodes. Only then are they
+    taken together, see :func:`_push_spots`.
+    """
+    p = placed(nodes).select("id", "x", "y", "rank")
+    spots = p.groupBy("x", "y", "rank").agg(F.count(F.lit(1)).alias("n")).where("rank > 0")
+    found = spots.agg(F.collect_set(_level(F.col("rank"))).alias("levels"), F.max("n").alias("n")).first()
+    if (found["n"] or 1) > 1:
+        return _push_spots(p, found["levels"])
+    pairs = close_pairs(p.withColumn("n", F.lit(1).cast("long")), found["levels"])
+    fx, fy = _push(F.col("_d"))
+    ends = F.array(F.struct(F.col("a").alias("id"), (-F.col("fx")).alias("fx"), (-F.col("fy")).alias("fy")),
+                   F.struct(F.col("b").alias("id"), F.col("fx").alias("fx"), F.col("fy").alias("fy")))
+    return (pairs.select("a", "b", fx.alias("fx"), fy.alias("fy")).select(F.inline(ends)).groupBy("id")
+            .agg(F.sum("fx").alias("fx"), F.sum("fy").alias("fy"), F.count(F.lit(1)).alias("n")))
+
+
+def _push_spots(p: DataFrame, levels: list[int]) -> DataFrame:
+    """Pushes where many nodes share a point.
+
     Nodes of equal position and rank form one spot. All of them get the same
     pushes from other places, so pairs are made of spots and count as often as
     the spots have nodes. Inside a spot a node is pushed right by every smaller
@@ -144,10 +173,9 @@ def overlap_repulsion(nodes: DataFrame) -> DataFrame:
     Only nodes of different rank at one point meet one by one.
     """
     point = ["x", "y", "rank"]
-    p = placed(nodes).select("id", *point)
     spots = p.groupBy(*point).agg(F.min("id").alias("spot"), F.count(F.lit(1)).alias("n"))
     members = p.join(spots, point).select("id", "rank", "spot", "n")
-    pairs = close_pairs(spots.withColumnRenamed("spot", "id"))
+    pairs = close_pairs(spots.withColumnRenamed("spot", "id"), levels)
 
     d = F.col("_d")
     ux, uy = F.col("force") * (F.col("xb") - F.col("xa")) / d, F.col("force") * (F.col("yb") - F.col("ya")) / d
