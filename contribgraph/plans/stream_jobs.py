@@ -27,6 +27,16 @@ def streaming_link_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
     return jobs.read_link_counts(spark, out_dir)
 
 
+def streaming_rank_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, refresh_every: int = 10,
+                           threshold: float = 1.0, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ranks of contributors and repositories, refreshed as commits stream in and once after the last one."""
+    out_dir = out_dir or new_work_dir(spark, "stream-ranks")
+    jobs.rank_refresh_stream(spark, table_path(tables_dir, "commit_log"), out_dir, refresh_every, threshold,
+                             max_files_per_trigger).awaitTermination()
+    jobs.refresh_ranks(spark, out_dir, threshold)
+    return jobs.read_refreshed_ranks(spark, out_dir)
+
+
 def streaming_committer_identities(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct committer identities, each appended once as commits stream in."""

@@ -63,6 +63,11 @@ def _finished(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
     return {i: path for i, path in found.items() if path}
 
 
+def last_batch(spark: SparkSession, table_dir: str) -> int | None:
+    """Id of the latest finished micro-batch, or None before the first."""
+    return max(_finished(spark, f"{table_dir}/batches", BATCH), default=None)
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType,
                  upto: int | None = None) -> DataFrame:
     """Rows of the newest base and of every later batch, each with its ``batch_id``.

@@ -6,6 +6,7 @@ that a restart neither loses nor repeats:
 
 * stateful aggregations (RocksDB state) in update mode, whose changed keys
   are upserted per micro-batch (:mod:`contribgraph.streaming.batch_tables`);
+* an iterative ranking every few batches, which starts from its last result;
 * stateless per-batch partial sums, added up on read;
 * a de-duplicating file sink (Spark's own exactly-once file log);
 * a per-batch replay of the catalog change feed over the keys a batch
@@ -31,11 +32,13 @@ from contribgraph.operators import commits as commit_ops
 from contribgraph.operators import crawl
 from contribgraph.operators.catalog_merge import (merge_link_changes, merge_repo_changes,
                                                   merge_user_changes, with_order)
+from contribgraph.operators.graph import undirected_edges
+from contribgraph.operators.rank import run_pagerank
 from contribgraph.session import is_file, path_exists
 from contribgraph.sources.link_files import classify_link_lines
 from contribgraph.sources.snapshots import Catalog
 from contribgraph.sources.tables import project_commits
-from contribgraph.streaming.batch_tables import (committed_folder, read_batches, read_latest,
+from contribgraph.streaming.batch_tables import (committed_folder, last_batch, read_batches, read_latest,
                                                  read_summed, write_batch)
 
 DELETED = "_deleted"
@@ -90,6 +93,57 @@ def read_link_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, f"{out_dir}/links", schemas.LINKS, ["email", "repo_name"])
 
 
+# Ranks of the growing graph ----------------------------------------------------------------
+
+def rank_refresh_stream(spark: SparkSession, commit_log_path: str, out_dir: str, refresh_every: int = 10,
+                        threshold: float = 1.0, max_files_per_trigger: int | None = None,
+                        until_caught_up: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Keep link counts current as commits land, and rank the graph again every ``refresh_every`` batches.
+
+    Counts are kept as in :func:`link_counts_stream`. Call :func:`refresh_ranks`
+    when the stream has stopped, so that the ranks cover its last batches.
+    """
+    if refresh_every < 1:
+        raise ValueError("refresh_every must be at least 1")
+    commits = project_commits(read_stream(spark, commit_log_path, schemas.COMMIT_LOG, max_files_per_trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/links", batch_id)
+        if (batch_id + 1) % refresh_every == 0:
+            refresh_ranks(batch.sparkSession, out_dir, threshold)
+
+    return _start(commit_ops.contribution_links(commits).writeStream.outputMode("update").foreachBatch(write),
+                  out_dir, until_caught_up, interval)
+
+
+def refresh_ranks(spark: SparkSession, out_dir: str, threshold: float = 1.0) -> None:
+    """Rank the graph of all commits that :func:`rank_refresh_stream` has counted, unless that is done.
+
+    Starts from the ranks of the refresh before (1 for new vertices) and takes
+    steps until the total change of one is below ``threshold``. With damping
+    ``d`` the ranks are then within ``d / (1 - d) * threshold`` of settled ones,
+    however often they were refreshed. A refresh that was cut short goes on from
+    its last written steps.
+    """
+    latest = last_batch(spark, f"{out_dir}/links")
+    if latest is None or committed_folder(spark, f"{out_dir}/ranks", latest):
+        return
+    before = last_batch(spark, f"{out_dir}/ranks")
+    initial = None if before is None else spark.read.schema(schemas.RANKS).parquet(
+        committed_folder(spark, f"{out_dir}/ranks", before))
+    run = run_pagerank(undirected_edges(read_link_counts(spark, out_dir)), initial=initial, threshold=threshold,
+                       state_dir=f"{out_dir}/rank_steps/{latest}")
+    write_batch(run.ranks.select("id", "rank"), f"{out_dir}/ranks", latest)
+
+
+def read_refreshed_ranks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``id, rank`` of the latest finished refresh."""
+    latest = last_batch(spark, f"{out_dir}/ranks")
+    if latest is None:
+        return spark.createDataFrame([], schemas.RANKS)
+    return spark.read.schema(schemas.RANKS).parquet(committed_folder(spark, f"{out_dir}/ranks", latest))
+
+
 # Distinct committer identities ------------------------------------------------------------
 
 def committer_identities_stream(spark: SparkSession, commit_log_path: str, out_dir: str,

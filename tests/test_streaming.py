@@ -19,12 +19,14 @@ from contribgraph.operators import commits as commit_ops
 from contribgraph.operators import crawl
 from contribgraph.operators.catalog_merge import (merge_link_changes, merge_repo_changes,
                                                   merge_user_changes, with_order)
+from contribgraph.operators.graph import undirected_edges
 from contribgraph.plans.catalog_jobs import catalog_links
 from contribgraph.sources.link_files import parse_link_lines
 from contribgraph.sources.snapshots import Catalog
 from contribgraph.sources.tables import project_commits, read_table
 from contribgraph.streaming import jobs
 from contribgraph.streaming.batch_tables import compact, read_batches, read_summed, write_batch
+from tests.brute import power_iteration
 
 
 def _chunks(table: pa.Table, order: list[int], pieces: int) -> list[pa.Table]:
@@ -66,6 +68,32 @@ def test_link_counts_resume_without_loss_or_double_count(spark, tiny_dir, scratc
     _same(jobs.read_link_counts(spark, out), commit_ops.contribution_links(landed))
 
 
+def test_refreshed_ranks_stay_near_settled_ones(spark, tiny_dir, scratch):
+    """Ranks refreshed on the way, across a restart with late rows, end within the error of one long run."""
+    table = pq.read_table(os.path.join(tiny_dir, "commit_log.parquet"))
+    order = sorted(range(table.num_rows), key=lambda i: (i * 7919) % table.num_rows)
+    landing, out, threshold = f"{scratch}/landing", f"{scratch}/out", 0.5
+    refreshes = []
+
+    def run():
+        jobs.rank_refresh_stream(spark, landing, out, 5, threshold, 1).awaitTermination()
+        jobs.refresh_ranks(spark, out, threshold)
+        refreshes.append(dict(jobs.read_refreshed_ranks(spark, out).collect()))
+
+    _feed_in_two_runs(run, table, order, landing)
+    landed = project_commits(spark.read.schema(schemas.COMMIT_LOG).parquet(landing))
+    edges = undirected_edges(commit_ops.contribution_links(landed))
+    settled, _, _ = power_iteration(edges.collect(), threshold=1e-9)
+    assert refreshes[1].keys() == settled.keys()
+    assert sum(abs(refreshes[1][v] - settled[v]) for v in settled) <= 5.67 * threshold
+    assert min(refreshes[1].values()) >= 0.15
+    # The first refresh after the restart started from the ranks saved before it.
+    steps = sorted(int(name) for name in os.listdir(f"{out}/rank_steps"))
+    resumed = next(step for step in steps if step > 2)
+    start = dict(spark.read.parquet(f"{out}/rank_steps/{resumed}/ranks/iteration=0/start=0").select("id", "rank").collect())
+    assert start == {v: refreshes[0].get(v, 1.0) for v in start}
+
+
 def test_identities_are_written_once(spark, tiny_dir, scratch):
     table = pq.read_table(os.path.join(tiny_dir, "commit_log.parquet"))
     order = list(reversed(range(table.num_rows)))
