@@ -34,6 +34,8 @@ PERMUTATIONS = 64
 BAND_VALUES = 4
 #: Rarest shingles of a set that travel along, to tell whether a pair has met before.
 SEEN_SHINGLES = 16
+#: Bits that hold the parity of a set: how many shingles fall on each, even or odd.
+PARITY_BITS = 1024
 
 
 def _shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -88,12 +90,23 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_sum", "set_mix", "bands"])
 
 
+def parity(keys: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit, packed into 64-bit numbers.
+
+    Two sets differ in at least as many shingles as their parities in bits: what
+    both hold cancels out.
+    """
+    odd = np.bincount((mix(keys) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_steps(batches):
         keys, bounds = _shingles(batch)
-        sets = [np.unique(keys[s:e]).astype(np.int64) for s, e in zip(bounds, bounds[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                         names=["doc_id", "shingles"])
+        sets = [np.unique(keys[s:e]) for s, e in zip(bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([own.astype(np.int64) for own in sets], pa.list_(pa.int64())),
+                                          pa.array([parity(own) for own in sets], pa.list_(pa.int64()))],
+                                         names=["doc_id", "shingles", "parity"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -115,6 +128,9 @@ def _left_to_compare(loose: DataFrame, sets: DataFrame) -> DataFrame:
     reach the needed overlap. So members of a large group don't meet over what
     all of them share. A pair is made where it first meets: not again for a later
     shingle, if an earlier one is among the first :data:`SEEN_SHINGLES` of both.
+    And it is only made if the sets' parities differ in no more bits than similar
+    sets may differ in shingles: variants of one text that just miss the needed
+    similarity go no further.
     """
     shingles = sets.join(loose.select("doc_id"), "doc_id").select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
@@ -126,12 +142,14 @@ def _left_to_compare(loose: DataFrame, sets: DataFrame) -> DataFrame:
                                 F.posexplode(F.slice("shared.shingle", F.lit(1), F.greatest(rarest, F.lit(0)).cast("int"))).alias("at", "shingle"))
                  .withColumn("left", F.col("size") - F.col("alone") - F.col("at"))
                  .withColumn("seen", F.slice("front", F.lit(1), F.least("at", F.lit(SEEN_SHINGLES)))).drop("front")
-                 .join(loose, "doc_id"), "rare-shingles")
+                 .join(loose, "doc_id").join(sets.select("doc_id", "parity"), "doc_id"), "rare-shingles")
     apart = keys.where("apart").select("shingle", F.col("doc_id").alias("a"), F.col("size").alias("_size"), F.col("left").alias("_left"),
-                                       F.col("component").alias("_component"), F.col("seen").alias("_seen"))
+                                       F.col("component").alias("_component"), F.col("seen").alias("_seen"), F.col("parity").alias("_parity"))
     enough = F.least("left", "_left") * (100 + SIMILAR_PERCENT) >= (F.col("size") + F.col("_size")) * SIMILAR_PERCENT
+    differing = sum((F.bit_count(F.get("parity", i).bitwiseXOR(F.get("_parity", i))) for i in range(PARITY_BITS // 64)), F.lit(0))
+    near = differing * (100 + SIMILAR_PERCENT) <= (F.col("size") + F.col("_size")) * (100 - SIMILAR_PERCENT)
     first = ~F.arrays_overlap("seen", "_seen") & (~F.col("apart") | (F.col("a") > F.col("doc_id")))
-    return (apart.join(keys, "shingle").where((F.col("component") != F.col("_component")) & enough & first)
+    return (apart.join(keys, "shingle").where((F.col("component") != F.col("_component")) & enough & near & first)
             .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
 
 
@@ -158,7 +176,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 
     needed = shared.select("doc_id").distinct()
     sets = saved(docs.join(needed, "doc_id", "left_semi").mapInArrow(
-        _shingle_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+        _shingle_sets, "doc_id long, shingles array<long>, parity array<long>"), "shingle-sets")
     spokes = (shared.where("doc_id != centre")
               .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct())
     links = saved(_confirmed(spokes, sets), "links")

@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from contribgraph.llm.components import connected_components
 from contribgraph.llm.line_dedup import drop_repeated_lines, repeated_lines
-from contribgraph.llm.near_duplicates import drop_near_duplicates, duplicate_groups
+from contribgraph.llm.near_duplicates import drop_near_duplicates, duplicate_groups, parity
 from contribgraph.llm.repeated_passages import _piece_contents, crowded_anchors, cut_repeated_passages, maximal_repeats
 from tests.llm.conftest import sentence
 
@@ -48,6 +48,27 @@ def test_near_duplicates_link_a_chain_of_variants(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows)
 
 
+def test_variants_around_the_needed_similarity(spark):
+    """Many versions of one text, each with its own changes: some pairs just reach 75%, some just miss it."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(60):
+        words = [f"w{j}" for j in range(120)]
+        for at in rng.sample(range(120), rng.randint(1, 5)):
+            words[at] = f"v{i}-{at}"
+        rows.append((i, " ".join(words)))
+    found = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows)
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(2)
+    for size in (0, 1, 50, 3000):
+        a, b = (np.unique(rng.integers(0, 2 * size + 1, size)).astype(np.uint64) for _ in range(2))
+        bits = int(np.unpackbits((parity(a) ^ parity(b)).view(np.uint8)).sum())
+        assert bits <= len(np.setxor1d(a, b)) and (bits - len(np.setxor1d(a, b))) % 2 == 0
+
+
 def test_one_document_of_each_group_stays(documents, rows):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
