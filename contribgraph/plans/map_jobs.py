@@ -17,10 +17,11 @@ from contribgraph.operators import graph as graph_ops
 from contribgraph.operators import keyed
 from contribgraph.operators import layout as layout_ops
 from contribgraph.operators import rank as rank_ops
+from contribgraph.operators.commits import contribution_links
 from contribgraph.plans.rank_sql import fixed_steps_sql
 from contribgraph.session import list_dir, new_work_dir, path_exists
 from contribgraph.sources.snapshots import MapState, load_map, save_map
-from contribgraph.sources.tables import read_table
+from contribgraph.sources.tables import project_commits, read_table
 
 
 def load_saved_map(spark: SparkSession, tables_dir: str) -> MapState:
@@ -417,8 +418,9 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
                   seed: int = 42, start_iteration: int = 0, state_dir: str | None = None) -> tuple[MapState, DataFrame]:
     """Alternate rank and layout steps until both settle or the round cap.
 
-    Vertices are the edge endpoints plus any given nodes. Nodes without a
-    saved position or rank start from seeded positions and rank 1. Each round
+    Vertices are the given nodes, or else all edge endpoints; edges with another
+    end play no part. Nodes without a saved position or rank start from seeded
+    positions and rank 1. Each round
     takes one rank step and then one layout step with the new ranks; a phase
     that converges stops for good and a disabled phase counts as done. Each
     round writes the nodes to the shared folder, with their rank change and
@@ -429,7 +431,7 @@ def stabilize_map(edges: DataFrame, nodes: DataFrame | None = None, rank_error:
     spark = edges.sparkSession
     state_dir = state_dir or new_work_dir(spark, "map")
     run_id = uuid.uuid4().hex[:12]
-    vertices = graph_ops.graph_vertices(edges, nodes)
+    vertices = graph_ops.graph_vertices(edges) if nodes is None else nodes.select("id")
     seeded = layout_ops.seed_positions(vertices, seed)
     if nodes is None:
         start = seeded
@@ -505,19 +507,71 @@ def _completed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
     return done
 
 
+def _stabilized(spark: SparkSession, tables_dir: str, out_dir: str, max_iterations: int) -> DataFrame:
+    """Stabilize the saved map, save the result under ``out_dir/map``, and return the frames of all rounds."""
+    saved = load_saved_map(spark, tables_dir)
+    settings = run_settings(saved.run)
+    state, frames = stabilize_map(saved.edges, saved.nodes, damping=settings["damping"], speed=settings["speed"],
+                                  max_iterations=max_iterations, start_iteration=int(settings["iteration"]),
+                                  state_dir=f"{out_dir}/state")
+    save_map(state, f"{out_dir}/map")
+    return frames
+
+
+def _marks_of_saved(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write what a renderer needs for the map under ``out_dir/map`` beside it, and read it back."""
+    layout_ops.map_marks(load_map(spark, f"{out_dir}/map").nodes).write.mode("errorifexists").parquet(f"{out_dir}/marks")
+    return spark.read.parquet(f"{out_dir}/marks")
+
+
 def map_stabilize(spark: SparkSession, tables_dir: str, max_iterations: int = 2000,
                   out_dir: str | None = None) -> DataFrame:
     """Whole map job: alternate rank and layout steps from the saved map, then save it."""
     out_dir = out_dir or new_work_dir(spark, "map-stabilize")
-    saved = load_saved_map(spark, tables_dir)
-    settings = run_settings(saved.run)
-    state, _ = stabilize_map(saved.edges, saved.nodes, damping=settings["damping"], speed=settings["speed"],
-                             max_iterations=max_iterations, start_iteration=int(settings["iteration"]),
-                             state_dir=f"{out_dir}/state")
-    save_map(state, f"{out_dir}/map")
+    _stabilized(spark, tables_dir, out_dir, max_iterations)
     return load_map(spark, f"{out_dir}/map").nodes
 
 
+def stabilized_map_marks(spark: SparkSession, tables_dir: str, max_iterations: int = 2000,
+                         out_dir: str | None = None) -> DataFrame:
+    """Whole drawing job: stabilize the saved map, save it, and give the marks that draw exactly that map."""
+    out_dir = out_dir or new_work_dir(spark, "map-marks")
+    _stabilized(spark, tables_dir, out_dir, max_iterations)
+    return _marks_of_saved(spark, out_dir)
+
+
+def map_frames(spark: SparkSession, tables_dir: str, max_iterations: int = 2000, out_dir: str | None = None) -> DataFrame:
+    """Whole animation job: the marks of the map before every round of its stabilization.
+
+    Frame 0 is the start, frame i the map after i rounds of this run. Frames are
+    written in folders by ``iteration``, so each can be read alone; the final map
+    is saved beside them. Each frame has its own viewport.
+    """
+    out_dir = out_dir or new_work_dir(spark, "map-frames")
+    rounds = _stabilized(spark, tables_dir, out_dir, max_iterations)
+    first, last = rounds.agg(F.min("iteration"), F.max("iteration")).first()
+    frames = rounds.where(F.col("iteration") < last).withColumn("iteration", F.col("iteration") - F.lit(first))
+    # One row per frame, so at most as many as rounds.
+    boxes = frames.groupBy("iteration").agg(
+        F.count(F.lit(1)).alias("n"), *[(f(axis) + sign * F.max("rank")).alias(f"{axis}_{name}")
+                                        for axis in ("x", "y") for f, sign, name in ((F.min, -1, "min"), (F.max, 1, "max"))])
+    marks = frames.join(F.broadcast(boxes), "iteration").select(
+        "iteration", "id", "x", "y", F.col("rank").alias("radius"), (F.col("rank") * 150.0 / F.col("n")).alias("font_size"),
+        "x_min", "x_max", "y_min", "y_max")
+    marks.write.mode("errorifexists").partitionBy("iteration").parquet(f"{out_dir}/frames")
+    return spark.read.parquet(f"{out_dir}/frames").select(*marks.columns)
+
+
+def community_map_from_commits(spark: SparkSession, tables_dir: str, max_iterations: int = 2000, seed: int = 42,
+                               out_dir: str | None = None) -> DataFrame:
+    """Whole map job: lay out all contributors and repositories of the commit log from seeded positions."""
+    out_dir = out_dir or new_work_dir(spark, "community-map")
+    edges = graph_ops.undirected_edges(contribution_links(project_commits(read_table(spark, tables_dir, "commit_log"))))
+    state, _ = stabilize_map(edges, max_iterations=max_iterations, seed=seed, state_dir=f"{out_dir}/state")
+    save_map(state, f"{out_dir}/map")
+    return _marks_of_saved(spark, out_dir)
+
+
 def resume_map(state: MapState, edges: DataFrame, nodes: DataFrame, state_dir: str,
                **options) -> tuple[MapState, DataFrame, bool]:
     """Continue a saved map if its graph is unchanged, else restart it fresh.
@@ -541,10 +595,15 @@ def resume_map(state: MapState, edges: DataFrame, nodes: DataFrame, state_dir: s
 
 def map_resume(spark: SparkSession, tables_dir: str, max_iterations: int = 2000,
                out_dir: str | None = None) -> DataFrame:
-    """Whole restart job: merge the feed's links, then resume or restart the saved map."""
+    """Whole update job: add the feed's links, then continue or restart the saved map, and save it.
+
+    Every row tells whether the map was ``restarted`` and its ``iteration``.
+    """
     out_dir = out_dir or new_work_dir(spark, "map-resume")
     saved = load_saved_map(spark, tables_dir)
     nodes, edges = merged_graph(spark, tables_dir)
-    state, _, _ = resume_map(saved, edges, nodes, f"{out_dir}/state", max_iterations=max_iterations)
+    state, _, reused = resume_map(saved, edges, nodes, f"{out_dir}/state", max_iterations=max_iterations)
     save_map(state, f"{out_dir}/map")
-    return load_map(spark, f"{out_dir}/map").nodes
+    done = load_map(spark, f"{out_dir}/map")
+    return done.nodes.select("id", "x", "y", "rank", F.lit(not reused).alias("restarted"),
+                             F.lit(run_settings(done.run)["iteration"]).cast("int").alias("iteration"))
