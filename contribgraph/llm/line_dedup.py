@@ -90,10 +90,11 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["key", "part", "doc_id", "line"])
 
 
-def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_lines(batches: Iterator[pa.RecordBatch], mark: str) -> Iterator[pa.RecordBatch]:
+    """Take the lines numbered in the column ``mark`` out of the texts."""
     for batch in batches:
         texts = []
-        for text, dropped in zip(batch.column("text").to_pylist(), batch.column("_dropped").to_pylist()):
+        for text, dropped in zip(batch.column("text").to_pylist(), batch.column(mark).to_pylist()):
             if dropped:
                 gone = set(dropped)
                 text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
@@ -106,8 +107,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, line, near`` for every line that repeats an earlier one.
 
     Lines are numbered from 0 within a text and ordered by ``doc_id``, then
-    number. ``near`` tells lines one edit away from the equal ones. Blank lines
-    are never reported; a null or empty text has no lines.
+    number. ``near`` tells lines one edit away from the equal ones; lines under
+    :data:`NEAR_MIN_CHARS` characters have to be equal. Blank lines are never
+    reported; a null or empty text has no lines.
     """
     docs = documents.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -147,12 +149,13 @@ def drop_repeated_lines(documents: DataFrame, keep_emptied: bool = False) -> Dat
     A document that loses its whole text this way is dropped unless
     ``keep_emptied``; documents that had none keep their null or empty text.
     """
-    gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_list("line").alias("_dropped"))
-    marked = documents.join(gone, "doc_id", "left").select(*documents.columns, "_dropped")
-    cleaned = marked.mapInArrow(_without_lines, marked.schema)
+    mark = "_dropped" + "_" * max(map(len, documents.columns))  # longer than any column's name
+    gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_list("line").alias(mark))
+    marked = documents.join(gone, "doc_id", "left").select(*documents.columns, mark)
+    cleaned = marked.mapInArrow(lambda batches: _without_lines(batches, mark), marked.schema)
     if not keep_emptied:
-        cleaned = cleaned.where(F.col("_dropped").isNull() | F.col("text").rlike(r"\S"))
-    return cleaned.drop("_dropped")
+        cleaned = cleaned.where(F.col(mark).isNull() | F.col("text").rlike(r"\S"))
+    return cleaned.drop(mark)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

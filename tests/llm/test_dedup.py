@@ -159,3 +159,9 @@ def test_empty_tables(no_documents):
     assert duplicate_groups(no_documents).count() == 0
     assert drop_repeated_lines(no_documents).count() == 0
     assert cut_repeated_passages(no_documents).count() == 0
+
+
+def test_line_dedup_keeps_columns_with_any_name(spark):
+    docs = spark.createDataFrame([(1, "same line", [7]), (2, "same line\nother", None)], "doc_id long, text string, _dropped array<int>")
+    assert {tuple(r) for r in drop_repeated_lines(docs).select("doc_id", "text").collect()} == {(1, "same line"), (2, "other")}
+    assert drop_repeated_lines(docs).columns == docs.columns
