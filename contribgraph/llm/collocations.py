@@ -144,8 +144,8 @@ def _subtree(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.R
 
 def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
     """One bit for each pair hash that is counted often enough, packed."""
-    often = (texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= min_count).select((F.col("pair") + 1).alias("at")))
+    often = saved(texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") >= min_count).select((F.col("pair") + 1).alias("at")), "frequent-pairs")
     blocks = often.groupBy(F.bitmap_bucket_number("at").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
     packed = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
     for row in blocks.toLocalIterator():
