@@ -13,10 +13,11 @@ maximal repeat, and its members are all its occurrences.
 
 At the edges of a passage, pieces reach into the text around it. If very many
 documents share the passage, as many different pieces have its anchor. Such
-crowded anchors are found in a sample of the documents, and their pieces are not
-sorted together: each 50-byte string is looked up by itself, after equal ones of
-a step have been merged. Equal strings have equal anchors, so each is handled in
-one of the two ways, with the same result.
+crowded anchors are found in a sample of the documents. Their pieces are cut
+again, at every fourth byte counted from the anchor, and go by the bytes that all
+50-byte strings of a cut have in common. What reaches well into the text around
+the passage is then known by that text. Equal strings have equal anchors at equal
+distances, so they still meet, and all repeats come from the same tree.
 """
 
 from __future__ import annotations
@@ -42,8 +43,12 @@ PIECE_STRINGS = 64
 SORTED_TOGETHER = 4096
 #: One of so many documents is looked at to find crowded anchors.
 SAMPLED = 16
-#: 50-byte strings that are merged at once.
-MERGED_STRINGS = 1 << 18
+#: 50-byte strings in a piece of a crowded anchor, at most.
+FINE_STRINGS = 4
+#: Values that tell a piece's lead.
+LEADS = FINE_STRINGS + 1
+#: Crowded anchors are marked by their last bits in a table of this many flags, however many there are.
+CROWD_FLAGS = 1 << 23
 
 
 def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
@@ -55,10 +60,26 @@ def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def _string_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the 16 bytes that begin at each place."""
-    word = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
-    return mix(word[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(word[8:]))
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    return np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+
+
+def _string_hashes(data: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the 16 bytes that begin at each place, or only at some."""
+    word = _words(data)
+    first, second = (word[:-8], word[8:]) if at is None else (word[at], word[at + 8])
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + mix(second))
+
+
+def _common_bytes(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of the bytes that all strings of a fine piece share, from the start of the last such string."""
+    word = _words(data)
+    shared = REPEAT_BYTES - FINE_STRINGS + 1
+    total = np.zeros(len(last), np.uint64)
+    for at in [*range(0, shared - 8, 8), shared - 8]:
+        total = mix(total + np.uint64(0x9E3779B97F4A7C15) + word[last + at])
+    return total
 
 
 def _anchors_at(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -88,8 +109,52 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return start, count, lowest[start]
 
 
-def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pieces (start in the text and count of strings, packed), with the key that deals them out.
+def is_crowded(anchor: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    """Whether each anchor is marked in the flags of :func:`crowded_anchors`."""
+    if not len(flags):
+        return np.zeros(len(anchor), bool)
+    slot = anchor.astype(np.uint64) % np.uint64(CROWD_FLAGS)
+    return flags[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+
+
+def fine_pieces(data: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pieces cut by the distance of their strings from the anchor: start, number of strings, key, and lead.
+
+    The lead is how far behind the start the last string of a full cut begins;
+    with it, :func:`_common_bytes` gives the key again.
+    """
+    def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        piece = np.repeat(np.arange(len(start)), lengths)
+        return piece, start[piece] + np.arange(len(piece)) - (np.cumsum(lengths) - lengths)[piece]
+
+    piece, at = spread(count + PLACES - 1)
+    found = _string_hashes(data, at) == anchor[piece]
+    row = len(data) + 1  # keeps the places of different pieces apart
+    anchors = piece[found] * row + at[found]
+    piece, at = spread(count)
+    nearest = anchors[np.searchsorted(anchors, piece * row + at)] - piece * row
+    cut = (nearest - at) // FINE_STRINGS
+    new = np.append(True, (piece[1:] != piece[:-1]) | (cut[1:] != cut[:-1]) | (nearest[1:] != nearest[:-1]))[:len(at)]
+    first = np.flatnonzero(new)
+    lead = (nearest - at)[first] % FINE_STRINGS
+    return at[first], np.diff(np.append(first, len(at))), _common_bytes(data, at[first] + lead), lead
+
+
+def _keyed_pieces(data: np.ndarray, offsets: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, number of strings and key of all pieces, and 0, or 1 more than the lead of a fine piece."""
+    start, count, key = pieces(data, offsets)
+    cut = is_crowded(key, crowded)
+    if not cut.any():
+        return start, count, key, np.zeros(len(start), np.int64)
+    fine = fine_pieces(data, start[cut], count[cut], key[cut])
+    whole = (start[~cut], count[~cut], key[~cut], np.full((~cut).sum(), -1))
+    start, count, key, lead = (np.concatenate(x) for x in zip(whole, fine))
+    order = np.argsort(start, kind="stable")
+    return start[order], count[order], key[order], lead[order] + 1
+
+
+def _piece_rows(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All pieces (start in the text, count of strings and lead, packed), with the key that deals them out.
 
     An anchor in several texts of this step is known to be shared. One text's
     pieces go to where the anchor is looked up, the others to arbitrary tasks,
@@ -97,7 +162,7 @@ def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in text_steps(batches):
         data, offsets = flat_bytes(batch.column("text"))
-        start, count, key = pieces(data, offsets)
+        start, count, key, lead = _keyed_pieces(data, offsets, crowded)
         doc = np.searchsorted(offsets, start, "right") - 1
         order = np.argsort(key, kind="stable")  # texts stay in order under each key
         first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])[:len(key)])
@@ -106,7 +171,7 @@ def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_doc[order] = np.repeat(doc[order][first], runs)
         last_doc[order] = np.repeat(doc[order][first + runs - 1], runs)
         dealt = np.where(doc == first_doc, key, mix(key + mix(doc + 1)))
-        packed = ((start - offsets[doc]) * PIECE_STRINGS + count - 1) * 2 + (first_doc != last_doc)
+        packed = (((start - offsets[doc]) * PIECE_STRINGS + count - 1) * LEADS + lead) * 2 + (first_doc != last_doc)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc)), pa.array(dealt.astype(np.int64)), pa.array(packed)],
                                          names=["doc_id", "anchor", "piece"])
 
@@ -151,67 +216,52 @@ def _piece_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def crowded_anchors(documents: DataFrame, most: int = SORTED_TOGETHER) -> np.ndarray:
-    """Anchors that have more than about ``most`` different pieces, judged by a sample."""
+    """Flags of anchors that have more than about ``most`` different pieces, judged by a sample; empty if none has.
+
+    An anchor that shares its flag with a crowded one is cut finely too, which changes no result.
+    """
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
     found = (sample.mapInArrow(_piece_contents, "anchor long, content long").distinct()
              .groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most / SAMPLED))
-    return np.sort(found.select("anchor").toArrow()["anchor"].to_numpy())
+    slot = F.pmod("anchor", F.lit(CROWD_FLAGS))
+    words = (found.select(F.floor(slot / 64).alias("word"), F.expr("shiftleft(1L, int(pmod(anchor, 64)))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    flags = np.zeros(CROWD_FLAGS // 64 if len(words) else 0, np.uint64)
+    flags[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint64)
+    return flags
 
 
 def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Bytes of a batch, and text, start, end and content hash of its shared pieces."""
+    """Bytes of a batch, and text, start, end, lead and content hash of its shared pieces."""
     data, offsets = flat_bytes(batch.column("text"))
     column = batch.column("pieces")
     packed = column.flatten().to_numpy(zero_copy_only=False)
     doc = np.repeat(np.arange(batch.num_rows), column.value_lengths().to_numpy(zero_copy_only=False))
+    packed, lead = np.divmod(packed, LEADS)
     start = packed // PIECE_STRINGS + offsets[doc]
     end = start + packed % PIECE_STRINGS + REPEAT_BYTES
-    return data, offsets, doc, start, end, _contents(data, start, end)
+    return data, offsets, doc, start, end, lead, _contents(data, start, end)
 
 
-def _piece_texts(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each different piece of a step once, with its first document; none of crowded anchors."""
+def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different piece of a step once, with its first document."""
     for batch in text_steps(batches):
-        data, _, doc, start, end, content = _places(batch)
+        data, _, doc, start, end, lead, content = _places(batch)
         ids = batch.column("doc_id").to_numpy()[doc]
         order = np.lexsort((ids, content))
         own = order[np.append(True, content[order][1:] != content[order][:-1])[:len(order)]]
-        anchor = _anchors_at(data, start[own]).astype(np.int64)
-        sparse = ~np.isin(anchor, crowded)
-        own, anchor = own[sparse], anchor[sparse]
+        anchor = _anchors_at(data, start[own])
+        fine = lead[own] > 0
+        anchor[fine] = _common_bytes(data, (start + lead - 1)[own][fine])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[own]), pa.array(anchor), pa.array(content[own].astype(np.int64)),
+            [pa.array(ids[own]), pa.array(anchor.astype(np.int64)), pa.array(content[own].astype(np.int64)),
              pa.array([data[s:e].tobytes() for s, e in zip(start[own], end[own])], pa.binary())],
             names=["doc_id", "anchor", "content", "bytes"])
 
 
-def _crowded_strings(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Two hashes of each different 50-byte string with a crowded anchor, its first and last document, and its places."""
-    for batch in text_steps(batches):
-        data, offsets, doc, start, end, _ = _places(batch)
-        own = np.isin(_anchors_at(data, start).astype(np.int64), crowded)
-        count = (end - start)[own] - REPEAT_BYTES + 1
-        all_doc = np.repeat(doc[own], count)
-        all_at = np.repeat(start[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        symbols = mix(np.arange(1, 257))
-        sums = [prefix_sums(table[data]) for table in (symbols, mix(symbols))]
-        for k in range(0, len(all_at), MERGED_STRINGS):
-            doc, at = all_doc[k:k + MERGED_STRINGS], all_at[k:k + MERGED_STRINGS]
-            keys = [mix(stretch_hashes(x, at, at + REPEAT_BYTES)) for x in sums]
-            ids = batch.column("doc_id").to_numpy()[doc]
-            order = np.lexsort((ids, *keys))
-            keys, ids, start_in = [x[order] for x in keys], ids[order], (at - offsets[doc])[order]
-            first = np.flatnonzero(np.append(True, (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])))
-            bounds = np.append(first, len(order)).astype(np.int32)
-            places = pa.StructArray.from_arrays([pa.array(ids), pa.array(start_in.astype(np.int32))], names=["doc_id", "start"])
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x[first].astype(np.int64)) for x in keys), pa.array(ids[first]), pa.array(ids[bounds[1:] - 1]),
-                 pa.ListArray.from_arrays(pa.array(bounds), places)], names=["hash", "check", "first_id", "last_id", "places"])
-
-
 def _piece_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_steps(batches):
-        _, offsets, doc, start, end, content = _places(batch)
+        _, offsets, doc, start, end, _, content = _places(batch)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(doc)), pa.array(content.astype(np.int64)),
              pa.array((start - offsets[doc]).astype(np.int32)), pa.array((end - offsets[doc]).astype(np.int32))],
@@ -235,6 +285,15 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
     place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     flat = table.ravel()
     eight = np.ndarray(len(flat) - 7, ">u8", flat, strides=(1,))
+    # Suffixes that share their first bytes with no other one are in no repeat.
+    known = np.zeros(len(text), np.uint64)
+    for i in range(least // 8):
+        known = mix(known + eight[text * width + place + 8 * i].astype(np.uint64))
+    slot = (known >> np.uint64(44)).astype(np.int64)
+    several = np.bincount(slot)[slot] > 1
+    text, place = text[several], place[several]
+    if not len(text):
+        return
     keys = [eight[text * width + place + 8 * i].astype(np.uint64) for i in range(words)]
     order = np.lexsort(keys[::-1])  # the suffix array
     text, place = text[order], place[order]
@@ -346,15 +405,14 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = (docs.mapInArrow(_piece_rows, "doc_id long, anchor long, piece long")
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_anchors(docs))
+    shared = (docs.mapInArrow(lambda batches: _piece_rows(batches, crowded.value), "doc_id long, anchor long, piece long")
               .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_pieces, "doc_id long, piece long"))
     shared = saved(shared.groupBy("doc_id").agg(F.collect_list("piece").alias("pieces")), "shared-pieces")
 
     dealt = docs.repartition(partitions, "doc_id")
     with_pieces = dealt.join(shared, "doc_id").select("doc_id", "text", "pieces")
-    crowded = crowded_anchors(docs)
-    known = docs.sparkSession.sparkContext.broadcast(crowded)
-    repeats = saved(with_pieces.mapInArrow(lambda batches: _piece_texts(batches, known.value), "doc_id long, anchor long, content long, bytes binary")
+    repeats = saved(with_pieces.mapInArrow(_piece_texts, "doc_id long, anchor long, content long, bytes binary")
                     .repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id")
                     .mapInArrow(_repeats, "content long, first_id long, earlier array<struct<from: int, to: int>>"), "repeats")
 
@@ -364,14 +422,6 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
              .withColumn("cut", F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("earlier")))
              .select("doc_id", "start", F.inline("cut"))
              .select("doc_id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to")))
-    if len(crowded):
-        strings = saved(with_pieces.mapInArrow(
-            lambda batches: _crowded_strings(batches, known.value),
-            "hash long, check long, first_id long, last_id long, places array<struct<doc_id: long, start: int>>"), "crowded-strings")
-        first = (strings.groupBy("hash", "check").agg(F.min("first_id").alias("earliest"), F.max("last_id").alias("latest"))
-                 .where("latest > earliest").drop("latest"))
-        spans = spans.unionAll(strings.join(first, ["hash", "check"]).select("earliest", F.inline("places")).where("doc_id > earliest")
-                               .select("doc_id", F.col("start").alias("from"), (F.col("start") + REPEAT_BYTES).alias("to")))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     return (dealt.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -9,10 +9,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
+from contribgraph.llm import repeated_passages
 from contribgraph.llm.components import connected_components
 from contribgraph.llm.line_dedup import drop_repeated_lines, repeated_lines
 from contribgraph.llm.near_duplicates import drop_near_duplicates, duplicate_groups, parity
-from contribgraph.llm.repeated_passages import _piece_contents, crowded_anchors, cut_repeated_passages, maximal_repeats
+from contribgraph.llm.repeated_passages import (_piece_contents, crowded_anchors, cut_repeated_passages, is_crowded,
+                                                maximal_repeats)
 from tests.llm.conftest import sentence
 
 
@@ -123,6 +125,16 @@ def test_passages_equal_brute_force(documents, rows):
     assert found == _without_passages(rows)
 
 
+def test_passages_with_all_anchors_cut_finely(documents, rows, monkeypatch):
+    every = np.full(repeated_passages.CROWD_FLAGS // 64, ~np.uint64(0))
+    monkeypatch.setattr(repeated_passages, "crowded_anchors", lambda docs: every)
+    repetitive = [(10**6 + i, "ab" * 60 + "x" * (70 + i) + "ab" * 40) for i in range(4)]
+    docs = documents.select("doc_id", "text")
+    docs = docs.unionAll(docs.sparkSession.createDataFrame(repetitive, "doc_id long, text string"))
+    found = {r["doc_id"]: (*r[1:4], bytes(r["kept"])) for r in cut_repeated_passages(docs).collect()}
+    assert found == _without_passages([*rows, *repetitive])
+
+
 def test_a_passage_of_very_many_documents(spark):
     """The pieces at its edges all differ and have the same anchor; they are not sorted as one group."""
     passage = sentence(1, 40)
@@ -131,7 +143,9 @@ def test_a_passage_of_very_many_documents(spark):
     different = {pair for batch in _piece_contents([pa.RecordBatch.from_pydict({"text": [text for _, text in rows]})])
                  for pair in zip(*(c.to_pylist() for c in batch.columns))}
     large = {anchor for anchor, n in Counter(anchor for anchor, _ in different).items() if n > 5000}
-    assert large and large <= set(crowded_anchors(docs).tolist())
+    flags = crowded_anchors(docs)
+    assert large and is_crowded(np.array(sorted(large)), flags).all()
+    assert is_crowded(np.array(sorted({anchor for anchor, _ in different})), flags).mean() < 0.01
     found = {r["doc_id"]: (*r[1:4], bytes(r["kept"])) for r in cut_repeated_passages(docs).collect()}
     assert found == _without_passages(rows)
 
