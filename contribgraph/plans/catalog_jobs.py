@@ -16,6 +16,7 @@ from contribgraph.operators import keyed
 from contribgraph.operators.catalog_merge import (ORDER, merge_link_changes, merge_repo_changes,
                                                   merge_user_changes, repo_insert_values,
                                                   repo_update_values, with_order)
+from contribgraph.operators.change_audit import change_outcomes
 from contribgraph.operators.crawl import crawl_outcomes, enrich_catalog
 from contribgraph.operators.reports import catalog_stats as stats_of
 from contribgraph.operators.reports import set_weights, top_by_weight
@@ -323,6 +324,31 @@ def catalog_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       link_catalog_merge(spark, tables_dir)))
 
 
+def catalog_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed audit: whether each change takes effect on the catalog and, if not, why."""
+    repos = read_table(spark, tables_dir, "repo_catalog").select(F.lit("repo").alias("entity"), F.lit("").alias("email"), "repo_name")
+    users = read_table(spark, tables_dir, "user_catalog").select(F.lit("user").alias("entity"), "email", F.lit("").alias("repo_name"))
+    links = (catalog_links(spark, tables_dir).where(F.col("repo_name").isNotNull())
+             .select(F.lit("link").alias("entity"), "email", "repo_name"))
+    return change_outcomes(read_table(spark, tables_dir, "catalog_changes"), repos.unionAll(users).unionAll(links))
+
+
+CATALOG_CHANGE_AUDIT_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (change_id) change_id, seq, entity, op, CASE WHEN entity = 'repo' THEN '' ELSE email END AS e,
+                  CASE WHEN entity = 'user' THEN '' ELSE repo_name END AS r FROM catalog_changes),
+u AS (SELECT *, e IS NOT NULL AND r IS NOT NULL AND (entity IN ('repo', 'user') AND op IN ('insert', 'update', 'delete')
+                OR entity = 'link' AND op IN ('add', 'update', 'delete')) AS usable FROM c),
+present AS (SELECT 'repo' AS entity, '' AS e, repo_name AS r FROM repo_catalog UNION ALL SELECT 'user', email, '' FROM user_catalog
+            UNION ALL SELECT 'link', email, repo_name FROM ({CATALOG_LINKS_SQL})),
+w AS (SELECT u.*, coalesce(last_value(CASE WHEN op = 'delete' THEN false WHEN op <> 'update' THEN true END IGNORE NULLS)
+        OVER (PARTITION BY entity, e, r ORDER BY seq, change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        (entity, e, r) IN (SELECT (entity, e, r) FROM present)) AS there FROM u WHERE usable)
+SELECT change_id, entity, op, CASE WHEN op = 'insert' AND there THEN 'key_exists'
+  WHEN op IN ('update', 'delete') AND NOT there THEN 'key_missing' ELSE 'applied' END AS outcome FROM w
+UNION ALL SELECT change_id, entity, op, 'unusable' FROM u WHERE usable IS NOT TRUE
+"""
+
+
 def catalog_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole refresh: catalog from the commit log, with crawled counters, and ranks as weights.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contribgraph import schemas
 from contribgraph.operators import commits as ops
+from contribgraph.operators import related
 from contribgraph.session import new_work_dir
 from contribgraph.sources.sinks import write_tsv
 from contribgraph.sources.tables import project_commits, read_table
@@ -102,6 +103,25 @@ SELECT * FROM ({CONTRIBUTION_LINKS_SQL}) WHERE commits > 100
 """
 
 
+def related_repositories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Discovery job: for every repository, the ``k`` whose contributors overlap most with its own."""
+    return related.related_repositories(ops.contribution_links(load_commits(spark, tables_dir)), k)
+
+
+RELATED_REPOSITORIES_SQL = f"""
+WITH p AS (SELECT email, repo_name FROM ({CONTRIBUTION_LINKS_SQL})
+           WHERE email IS NOT NULL AND email <> '' AND repo_name IS NOT NULL),
+n AS (SELECT repo_name, count(*) AS n FROM p GROUP BY 1),
+s AS (SELECT a.repo_name, b.repo_name AS related_repo, count(*) AS shared
+      FROM p a JOIN p b ON a.email = b.email AND a.repo_name <> b.repo_name GROUP BY 1, 2),
+j AS (SELECT s.*, CAST(shared AS DOUBLE) / (x.n + y.n - shared) AS similarity
+      FROM s JOIN n x ON x.repo_name = s.repo_name JOIN n y ON y.repo_name = s.related_repo)
+SELECT repo_name, CAST(row_number() OVER (PARTITION BY repo_name ORDER BY similarity DESC, shared DESC, related_repo) AS INTEGER)
+  AS position, related_repo, shared AS shared_contributors, similarity
+FROM j QUALIFY position <= 10
+"""
+
+
 def commit_sample(spark: SparkSession, tables_dir: str, target_rows: int = 1000, seed: int = 42) -> DataFrame:
     """Bernoulli sample of commit-log rows with an expected size of ``target_rows``."""
     log = read_table(spark, tables_dir, "commit_log")

@@ -18,7 +18,7 @@ from contribgraph.session import new_work_dir, path_exists, table_path
 from contribgraph.sources.link_files import parse_link_lines as parse_lines
 from contribgraph.sources.link_files import read_link_text, threshold_lines
 from contribgraph.sources.sinks import require_new_folder, write_ranks, write_whole
-from contribgraph.sources.tables import read_table
+from contribgraph.sources.tables import project_commits, read_table
 
 
 def commit_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +52,28 @@ def pagerank_fixed_steps(spark: SparkSession, tables_dir: str, iterations: int =
 PAGERANK_FIXED_STEPS_SQL = fixed_steps_sql(COMMIT_EDGES_SQL, 20)
 
 
+def yearly_rank_history(spark: SparkSession, tables_dir: str, iterations: int = 20) -> DataFrame:
+    """``year, id, rank``: ranks of all contributors and repositories as of the end of each year.
+
+    A year's graph holds the links of all commits dated in it or before (UTC).
+    The years are ranked together, as separate parts of one graph: ids carry
+    their year, so no rank flows between years and the loop runs only once.
+    """
+    day = F.floor(F.unix_micros("date") / 86_400_000_000).cast("int")
+    commits = (project_commits(read_table(spark, tables_dir, "commit_log"), ("committer.date",))
+               .where("date IS NOT NULL AND email IS NOT NULL AND email != ''"))
+    links = (commits.select(F.year(F.date_from_unix_date(day)).alias("made"), "email", F.explode("repo_names").alias("repo_name"))
+             .where("repo_name IS NOT NULL").groupBy("made", "email", "repo_name").agg(F.count(F.lit(1)).alias("commits")))
+    years = sorted(r.made for r in links.select("made").distinct().collect())  # calendar years, so always few
+    later = F.filter(F.array(*map(F.lit, years)).cast("array<int>"), lambda year: year >= F.col("made"))
+    named = lambda name: F.concat(F.col("year").cast("string"), F.lit(":"), F.col(name)).alias(name)
+    links = (links.withColumn("year", F.explode(later)).groupBy("year", "email", "repo_name").agg(F.sum("commits").alias("commits"))
+             .select(named("email"), named("repo_name"), "commits"))
+    ranks = rank_ops.pagerank(graph_ops.undirected_edges(links), iterations)
+    return ranks.select(F.substring_index("id", ":", 1).cast("int").alias("year"),
+                        F.expr("substring(id, locate(':', id) + 1)").alias("id"), "rank")
+
+
 def pagerank_converged(spark: SparkSession, tables_dir: str, threshold: float = 1.0,
                        max_iterations: int | None = None, state_dir: str | None = None) -> DataFrame:
     """PageRank of the commit-log graph until the total change drops below ``threshold``.

@@ -21,6 +21,7 @@ CASES = {
     "committer_identities": (co.committer_identities, co.COMMITTER_IDENTITIES_SQL),
     "link_pair_count": (co.link_pair_count, co.LINK_PAIR_COUNT_SQL),
     "strong_links": (co.strong_links, co.STRONG_LINKS_SQL),
+    "related_repositories": (co.related_repositories, co.RELATED_REPOSITORIES_SQL),
     "commit_log_to_link_file": (co.commit_log_to_link_file, co.COMMIT_LOG_TO_LINK_FILE_SQL),
     "committer_identity_export": (co.committer_identity_export, co.COMMITTER_IDENTITY_EXPORT_SQL),
     "undirected_edges": (rj.undirected_edges, rj.UNDIRECTED_EDGES_SQL),
@@ -37,6 +38,7 @@ CASES = {
     "catalog_delete_rows": (cj.catalog_delete_rows, cj.CATALOG_DELETE_ROWS_SQL),
     "link_accumulate": (cj.link_accumulate, cj.LINK_ACCUMULATE_SQL),
     "catalog_stats": (cj.catalog_stats, cj.CATALOG_STATS_SQL),
+    "catalog_change_audit": (cj.catalog_change_audit, cj.CATALOG_CHANGE_AUDIT_SQL),
     "catalog_top_repos": (cj.catalog_top_repos, cj.CATALOG_TOP_REPOS_SQL),
     "catalog_top_users": (cj.catalog_top_users, cj.CATALOG_TOP_USERS_SQL),
     "transition_shares": (mj.transition_shares, mj.TRANSITION_SHARES_SQL),
