@@ -2,15 +2,21 @@
 
 Row-at-a-time inserts, updates and deletes become joins and grouped order
 statistics over a batch of changes. An ``order`` column (a struct such as
-``(seq, change_id)``) stands for the order in which changes apply. Replays
-use ``min_by``/``max_by`` aggregates rather than windows: they combine
-map-side, so a key that holds a third of all changes is still reduced per
-task before the shuffle instead of being sorted in one task.
+``(seq, change_id)``) stands for the order in which changes apply.
+
+Replays sort the changes by key and order and cut them into parts of similar
+size, wherever that falls within a key. All changes of one key in one part
+become a single summary: what they do to a row that exists and to one that
+doesn't. A key's summaries then apply to its row one after the other. So a key
+that holds a third of all changes is spread over as many tasks as a third of
+all keys would be, and sends the last task one summary per part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -117,10 +123,40 @@ def _not_null(on: list[str]) -> Column:
     return cond
 
 
-def _last_delete(changes: DataFrame, on: list[str], order: str) -> DataFrame:
-    """Per key: position of the last delete (null when none)."""
-    return (changes.groupBy(*on)
-            .agg(F.max(F.when(F.col("op") == "delete", F.col(order))).alias("_del")))
+#: The part of the sorted changes that a change lies in.
+_PART = "_part"
+
+
+def _in_parts(changes: DataFrame, on: list[str], order: str) -> DataFrame:
+    """Different changes of non-null keys, numbered by part; a key's later parts hold its later changes."""
+    parts = (changes.where(_not_null(on)).repartitionByRange(*on, order)
+             .withColumn(_PART, F.spark_partition_id()))
+    # One shuffle serves the removal of copies, the windows and the summaries.
+    return parts.repartition(_PART, *on).dropDuplicates([_PART, *on, order])
+
+
+def _latest(on: list[str], condition: Column, order: str) -> Column:
+    """Order of the last change of the same key and part that meets ``condition``."""
+    return F.max(F.when(condition, F.col(order))).over(Window.partitionBy(_PART, *on))
+
+
+def _applied(table: DataFrame, summaries: DataFrame, on: list[str],
+             step: Callable[[Column, Column], Column]) -> DataFrame:
+    """The table after ``step(row, summary)`` for each key's summaries, in order of their parts.
+
+    ``row`` has the table's columns without the key, and ``present``. A key
+    has one summary per part at most, which bounds the lists.
+    """
+    values = [c for c in table.columns if c not in on]
+    rest = [c for c in summaries.columns if c not in (_PART, *on)]
+    listed = summaries.groupBy(*on).agg(F.collect_list(F.struct(_PART, F.struct(*rest).alias("s"))).alias("_summaries"))
+    before = table.select(*on, F.struct(F.lit(True).alias("present"), *values).alias("_row"))
+    absent = F.struct(F.lit(False).alias("present"), *[F.lit(None).cast(table.schema[c].dataType).alias(c) for c in values])
+    row = F.aggregate(F.array_sort("_summaries"),
+                      F.coalesce("_row", absent), lambda state, x: step(state, x["s"]))
+    after = before.join(listed, on, "full_outer").select(
+        *on, F.when(F.col("_summaries").isNull(), F.col("_row")).otherwise(row).alias("_row"))
+    return after.where("_row.present").select(*[F.col(c) if c in on else F.col(f"_row.{c}") for c in table.columns])
 
 
 def replay_changes(table: DataFrame, changes: DataFrame, on: str | list[str], order: str,
@@ -132,52 +168,38 @@ def replay_changes(table: DataFrame, changes: DataFrame, on: str | list[str], or
     * update: when present, sets each listed column (null included).
     * delete: removes the key when present.
 
-    The result is found without replaying row by row. After the last delete
-    a key starts absent; otherwise it starts as in ``table``. When it starts
-    absent, the first insert after that delete is its base row and only
-    later updates apply. A column's value is its latest applicable update,
-    else the base value. Two grouped passes and joins, each partial on the
-    map side. Repeated copies of a change do not alter the outcome.
+    Within a part only what follows the last delete counts: the first insert,
+    and for each column the last update. Where the key is absent, the insert
+    makes the row and only later updates apply. Copies of a change count once.
     """
     on = _keys(on)
-    changes = changes.where(_not_null(on))
-    dels = _last_delete(changes, on, order)
-    after = (changes.join(dels, on, "left")
-             .where(F.col("_del").isNull() | (F.col(order) > F.col("_del"))))
-    is_insert = F.col("op") == "insert"
-    aggs = [F.max("_del").alias("_del"),
-            F.min(F.when(is_insert, F.col(order))).alias("_ins_pos"),
-            F.min_by(F.when(is_insert, F.struct(*[v.alias(c) for c, v in insert_values.items()])),
-                     F.when(is_insert, F.col(order))).alias("_ins")]
+    changes = _in_parts(changes, on, order)
+    changes = changes.withColumn("_deleted", _latest(on, F.col("op") == "delete", order))
+    counts = F.col("_deleted").isNull() | (F.col(order) > F.col("_deleted"))
+    inserted = F.struct(F.col(order).alias("at"), *[v.alias(c) for c, v in insert_values.items()])
+    aggs = [F.max(F.col("_deleted").isNotNull()).alias("deleted"),
+            F.min(F.when(counts & (F.col("op") == "insert"), inserted)).alias("inserted")]
     for c, value in update_values.items():
-        listed = (F.col("op") == "update") & F.coalesce(F.array_contains(F.col(fields), F.lit(c)), F.lit(False))
-        aggs.append(F.max(F.when(listed, F.col(order))).alias(f"_upos_{c}"))
-        aggs.append(F.max_by(F.when(listed, F.struct(value.alias("v"))),
-                             F.when(listed, F.col(order))).alias(f"_u_{c}"))
-    per_key = after.groupBy(*on).agg(*aggs)
-    # Keys whose changes all came before their last delete only carry _del.
-    per_key = per_key.unionByName(
-        dels.where(F.col("_del").isNotNull()).join(per_key.select(*on), on, "left_anti"),
-        allowMissingColumns=True)
-    current = table.withColumn("_present", F.lit(True))
-    joined = current.join(per_key, on, "full_outer")
-    start_present = F.col("_present").isNotNull() & F.col("_del").isNull()
-    has_insert = F.col("_ins_pos").isNotNull()
-    exists = start_present | has_insert
-    out = []
-    for c in table.columns:
-        if c in on:
-            out.append(F.col(c))
-            continue
-        base = F.when(start_present, F.col(c)).otherwise(
-            F.col(f"_ins.{c}") if c in insert_values else F.lit(None))
-        if c in update_values:
-            applies = F.col(f"_upos_{c}").isNotNull() & (start_present | (F.col(f"_upos_{c}") > F.col("_ins_pos")))
-            value = F.when(applies, F.col(f"_u_{c}.v")).otherwise(base)
-        else:
-            value = base
-        out.append(value.cast(table.schema[c].dataType).alias(c))
-    return joined.where(exists).select(*out)
+        listed = (F.col("op") == "update") & F.array_contains(F.col(fields), F.lit(c))
+        aggs.append(F.max(F.when(counts & listed, F.struct(F.col(order).alias("at"), value.alias("v")))).alias(f"set_{c}"))
+    summaries = changes.groupBy(_PART, *on).agg(*aggs)
+
+    def step(row: Column, s: Column) -> Column:
+        present = row["present"] & ~s["deleted"]
+        values = []
+        for c in table.columns:
+            if c in on:
+                continue
+            value = F.when(present, row[c])
+            if c in insert_values:
+                value = value.otherwise(s["inserted"][c])
+            if c in update_values:
+                update = s[f"set_{c}"]
+                value = F.when(update.isNotNull() & (present | (update["at"] > s["inserted"]["at"])), update["v"]).otherwise(value)
+            values.append(value.cast(table.schema[c].dataType).alias(c))
+        return F.struct((present | s["inserted"].isNotNull()).alias("present"), *values)
+
+    return _applied(table, summaries, on, step)
 
 
 def replay_link_changes(links: DataFrame, changes: DataFrame, order: str) -> DataFrame:
@@ -187,45 +209,29 @@ def replay_link_changes(links: DataFrame, changes: DataFrame, order: str) -> Dat
     * update: when present, sets ``commits``; else nothing.
     * delete: removes the pair when present.
 
-    Changes are deduplicated by ``change_id`` first, since adds are not
-    idempotent. Per pair: after the last delete the pair starts absent,
-    otherwise as in ``links``. The latest update that finds the pair present
-    resets the count, and the adds after it add up. Three grouped passes,
-    each partial on the map side.
+    Within a part only what follows the last delete counts. The last update
+    sets the count if it finds the pair present, and the adds after it add up;
+    else all adds do. Copies of a change count once.
     """
     on = ["email", "repo_name"]
-    changes = changes.where(_not_null(on)).dropDuplicates(["change_id"])
-    changes = changes.withColumn("_add", F.coalesce(F.col("commits").cast("bigint"), F.lit(1).cast("bigint")))
-    dels = _last_delete(changes, on, order)
-    after = (changes.join(dels, on, "left")
-             .where(F.col("_del").isNull() | (F.col(order) > F.col("_del"))))
+    changes = _in_parts(changes, on, order)
+    changes = changes.withColumn("_deleted", _latest(on, F.col("op") == "delete", order))
+    changes = changes.where(F.col("_deleted").isNull() | (F.col(order) >= F.col("_deleted")))
+    changes = changes.withColumn("_updated", _latest(on, F.col("op") == "update", order))
     is_add = F.col("op") == "add"
-    is_upd = F.col("op") == "update"
-    per_key = after.groupBy(*on).agg(
-        F.max("_del").alias("_del"),
-        F.min(F.when(is_add, F.col(order))).alias("_add_pos"),
-        F.max(F.when(is_upd, F.col(order))).alias("_upd_pos"),
-        F.max_by(F.when(is_upd, F.struct(F.col("commits").alias("v"))), F.when(is_upd, F.col(order))).alias("_upd"))
-    per_key = per_key.unionByName(
-        dels.where(F.col("_del").isNotNull()).join(per_key.select(*on), on, "left_anti"),
-        allowMissingColumns=True)
-    current = links.select(*on, "commits").withColumn("_present", F.lit(True))
-    joined = current.join(per_key, on, "full_outer")
-    start_present = F.col("_present").isNotNull() & F.col("_del").isNull()
-    update_applies = F.col("_upd_pos").isNotNull() & (start_present | (F.col("_upd_pos") > F.col("_add_pos")))
-    state = joined.select(
-        *on, "commits", "_del",
-        start_present.alias("_start"),
-        (start_present | F.col("_add_pos").isNotNull()).alias("_exists"),
-        F.when(update_applies, F.col("_upd_pos")).alias("_reset_pos"),
-        F.when(update_applies, F.col("_upd.v")).alias("_reset_v"))
-    # Adds that count: after the reset update when there is one, else all adds after the last delete.
-    floors = state.where(F.col("_exists")).select(*on, "_del", "_reset_pos")
-    adds = (after.where(is_add).select(*on, order, "_add")
-            .join(floors, on)
-            .where(F.col("_reset_pos").isNull() | (F.col(order) > F.col("_reset_pos")))
-            .groupBy(*on).agg(F.sum("_add").alias("_added")))
-    final = state.where(F.col("_exists")).join(adds, on, "left")
-    base = (F.when(F.col("_reset_pos").isNotNull(), F.col("_reset_v"))
-            .when(F.col("_start"), F.col("commits")).otherwise(F.lit(0)))
-    return final.select(*on, (base + F.coalesce(F.col("_added"), F.lit(0))).cast("bigint").alias("commits"))
+    added = F.coalesce(F.col("commits").cast("bigint"), F.lit(1).cast("bigint"))
+    summaries = changes.groupBy(_PART, *on).agg(
+        F.max(F.col("_deleted").isNotNull()).alias("deleted"),
+        F.min(F.when(is_add, F.col(order))).alias("first_add"),
+        F.max(F.when(F.col("op") == "update", F.struct(F.col(order).alias("at"), F.col("commits").cast("bigint").alias("v")))).alias("updated"),
+        F.coalesce(F.sum(F.when(is_add, added)), F.lit(0)).alias("added"),
+        F.coalesce(F.sum(F.when(is_add & (F.col(order) > F.col("_updated")), added)), F.lit(0)).alias("added_since"))
+
+    def step(row: Column, s: Column) -> Column:
+        present = row["present"] & ~s["deleted"]
+        is_set = s["updated"].isNotNull() & (present | (s["updated"]["at"] > s["first_add"]))
+        count = (F.when(is_set, s["updated"]["v"] + s["added_since"]).when(present, row["commits"] + s["added"]).otherwise(s["added"]))
+        return F.struct((present | s["first_add"].isNotNull()).alias("present"), count.cast("bigint").alias("commits"))
+
+    counts = links.select(*on, F.col("commits").cast("bigint").alias("commits"))
+    return _applied(counts, summaries, on, step)

@@ -243,8 +243,9 @@ _ENTITIES = (
 )
 
 
-#: The change log and the starting tables are partitioned by a hash of the key, into so many parts.
-KEY_BUCKETS = 64
+#: The change log and the starting tables are partitioned by a hash of the key. A bucket gets about so many starting rows.
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 1024
 BUCKET = "key_bucket"
 
 
@@ -252,23 +253,29 @@ def _with_deleted(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField(DELETED, BooleanType())])
 
 
-def _key_bucket(*key: Column) -> Column:
+def _key_bucket(buckets: int, *key: Column) -> Column:
     """Bucket of a key: repository name, email, or both in this order for a link. Nulls don't count."""
-    return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
 def _bucketed(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
 
 
-def _save_start(spark: SparkSession, start: Catalog, path: str) -> None:
-    """Write the starting tables once, by key bucket; a restart finds them saved."""
+def _save_start(spark: SparkSession, start: Catalog, path: str) -> int:
+    """Write the starting tables once, by key bucket; a restart finds them saved. Returns the number of buckets."""
+    if not path_exists(spark, f"{path}/layout/_SUCCESS"):
+        rows = max(getattr(start, table).count() for _, table, *_ in _ENTITIES)
+        (spark.range(1).select(F.lit(min(rows // BUCKET_ROWS + 1, MAX_BUCKETS)).alias("buckets"))
+         .write.mode("append").parquet(f"{path}/layout"))
+    buckets = spark.read.schema("buckets int").parquet(f"{path}/layout").first()["buckets"]
     for _, table, keys, schema, _ in _ENTITIES:
         if not path_exists(spark, f"{path}/{table}/_SUCCESS"):
             rows = getattr(start, table).select(*schema.fieldNames())
             key = [F.col(name) for name in ("repo_name", "email") if name in keys]
-            (rows.withColumn(BUCKET, _key_bucket(*key)).hint("rebalance", BUCKET)
+            (rows.withColumn(BUCKET, _key_bucket(buckets, *key)).hint("rebalance", BUCKET)
              .write.partitionBy(BUCKET).parquet(f"{path}/{table}"))
+    return buckets
 
 
 def _start_table(spark: SparkSession, out_dir: str, table: str, schema: StructType) -> DataFrame:
@@ -289,14 +296,14 @@ def catalog_changes_stream(spark: SparkSession, changes_path: str, start: Catalo
     A change that lands late, or twice, therefore gives the same tables as
     one replay of the whole feed.
     """
-    _save_start(spark, start, f"{out_dir}/start")
+    n_buckets = _save_start(spark, start, f"{out_dir}/start")
     changes = read_stream(spark, changes_path, schemas.CATALOG_CHANGES, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         log_dir = f"{out_dir}/changes"
         logged = _bucketed(schemas.CATALOG_CHANGES)
-        bucket = _key_bucket(F.when(F.col("entity") != "user", F.col("repo_name")),
+        bucket = _key_bucket(n_buckets, F.when(F.col("entity") != "user", F.col("repo_name")),
                              F.when(F.col("entity") != "repo", F.col("email")))
         write_batch(batch.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), log_dir, batch_id, (BUCKET,))
         arrived = session.read.schema(logged).parquet(committed_folder(session, log_dir, batch_id))

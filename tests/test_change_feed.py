@@ -13,6 +13,7 @@ import random
 from pyspark.sql import functions as F
 
 from contribgraph import schemas
+from contribgraph.operators import keyed
 from contribgraph.operators.catalog_merge import (merge_link_changes, merge_repo_changes,
                                                   merge_user_changes, with_order)
 from contribgraph.plans import catalog_jobs as cj
@@ -181,3 +182,34 @@ def test_link_replay_matches_on_random_feeds(spark):
                                  schemas.CATALOG_CHANGES)
     got = merge_link_changes(links, with_order(feed)).collect()
     assert {(r.email, r.repo_name): r.commits for r in got} == replay_links(start, changes)
+
+
+def test_a_key_with_most_changes_is_spread_over_parts(spark):
+    """Parts stay apart at any size here, so that summaries of one key have to combine."""
+    rng = random.Random(5)
+    start_keys, changes = _random_feed(rng, 60, "repo")
+    _, links = _random_feed(rng, 60, "link")
+    for feed in (changes, links):
+        for change in feed:
+            i = change["change_id"]  # copies of a change stay equal
+            change["seq"] = i * 7919 % 101
+            if i % 3:
+                change["repo_name"] = change["email"] = "busy"
+            if change["op"] == "delete" and i % 5:
+                change["op"] = "update"
+    fields = schemas.CATALOG_CHANGES.fieldNames()
+    frame = lambda feed: with_order(spark.createDataFrame([tuple(c[f] for f in fields) for c in feed], schemas.CATALOG_CHANGES))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        parts = keyed._in_parts(frame(changes), ["repo_name"], "_order").where("repo_name = 'busy'")
+        assert parts.select("_part").distinct().count() > 2
+        start = {k: {"weight": 1.0, **{c: 5 for c in COUNTERS}} for k in [*start_keys, "busy"]}
+        repos = spark.createDataFrame([(k, v["weight"], *[v[c] for c in COUNTERS]) for k, v in start.items()], schemas.REPOS)
+        assert _repo_table(merge_repo_changes(repos, frame(changes)).collect()) == replay_repos(start, changes)
+        table = spark.createDataFrame([("busy", "busy", 4)], schemas.LINKS)
+        got = {(r.email, r.repo_name): r.commits for r in merge_link_changes(table, frame(links)).collect()}
+        assert got == replay_links({("busy", "busy"): 4}, links)
+    finally:
+        spark.conf.set(setting, before)
