@@ -18,6 +18,7 @@ from contribgraph.operators import keyed
 from contribgraph.operators import layout as layout_ops
 from contribgraph.operators import rank as rank_ops
 from contribgraph.operators.commits import contribution_links
+from contribgraph.operators.tiles import zoom_tiles
 from contribgraph.plans.rank_sql import fixed_steps_sql
 from contribgraph.session import list_dir, new_work_dir, path_exists
 from contribgraph.sources.snapshots import MapState, load_map, save_map
@@ -333,6 +334,45 @@ SELECT id, x, y, rank AS radius, rank * 150.0 / n AS font_size, x0 - rmax AS x_m
 """
 
 
+#: Side of the blocks of tiles that share a folder. A folder for each tile would leave millions of small files.
+TILE_BLOCK = 8
+
+
+def map_zoom_tiles(spark: SparkSession, tables_dir: str, max_zoom: int = 6, out_dir: str | None = None) -> DataFrame:
+    """The saved map cut into tiles for each zoom level, stored so that :func:`read_tile` reads one alone.
+
+    Neighbouring tiles share a folder and are sorted in it. A crowded block of
+    tiles is shared by several tasks.
+    """
+    out_dir = out_dir or new_work_dir(spark, "map-tiles")
+    tiles = zoom_tiles(map_marks(spark, tables_dir), max_zoom)
+    block = ["zoom", "block_x", "block_y"]
+    placed_tiles = tiles.select("*", *[F.floor(F.col(f"tile_{c}") / TILE_BLOCK).cast("int").alias(f"block_{c}") for c in "xy"])
+    (placed_tiles.hint("rebalance", *block).sortWithinPartitions(*block, "tile_x", "tile_y")
+     .write.mode("errorifexists").partitionBy(*block).parquet(f"{out_dir}/tiles"))
+    return spark.read.schema(placed_tiles.schema).parquet(f"{out_dir}/tiles").select(*tiles.columns)
+
+
+def read_tile(spark: SparkSession, out_dir: str, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
+    """The circles of one tile of :func:`map_zoom_tiles`; only its block's folder is opened."""
+    folder = f"{out_dir}/tiles/zoom={zoom}/block_x={tile_x // TILE_BLOCK}/block_y={tile_y // TILE_BLOCK}"
+    schema = "tile_x int, tile_y int, id string, x double, y double, radius double, font_size double"
+    rows = spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+    return rows.where((F.col("tile_x") == tile_x) & (F.col("tile_y") == tile_y)).drop("tile_x", "tile_y")
+
+
+MAP_ZOOM_TILES_SQL = f"""
+WITH m AS ({MAP_MARKS_SQL}),
+z AS (SELECT CAST(zoom AS INTEGER) AS zoom, CAST(2 ** zoom AS INTEGER) AS n FROM range(7) r(zoom)),
+t AS (SELECT zoom, n, CAST(tx AS INTEGER) AS tile_x, CAST(ty AS INTEGER) AS tile_y FROM z, range(64) a(tx), range(64) b(ty) WHERE tx < n AND ty < n),
+c AS (SELECT m.*, t.*, greatest(x_max - x_min, y_max - y_min) / n AS side FROM m, t)
+SELECT zoom, tile_x, tile_y, id, x, y, radius, font_size FROM c
+WHERE (radius >= side / 512 OR zoom = 6)
+  AND sqrt(pow(greatest(x_min + tile_x * side - x, x - x_min - (tile_x + 1) * side, 0), 2)
+         + pow(greatest(y_min + tile_y * side - y, y - y_min - (tile_y + 1) * side, 0), 2)) < radius
+"""
+
+
 def map_snapshot_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save nodes, edges and the run row, and load them back; returns the nodes."""
     out_dir = out_dir or new_work_dir(spark, "map-snapshot")

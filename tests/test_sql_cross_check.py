@@ -55,6 +55,7 @@ CASES = {
     "layout_step": (mj.layout_step, mj.LAYOUT_STEP_SQL),
     "layout_settled": (mj.layout_settled, mj.LAYOUT_SETTLED_SQL),
     "map_marks": (mj.map_marks, mj.MAP_MARKS_SQL),
+    "map_zoom_tiles": (mj.map_zoom_tiles, mj.MAP_ZOOM_TILES_SQL),
     "map_snapshot_roundtrip": (mj.map_snapshot_roundtrip, mj.MAP_SNAPSHOT_ROUNDTRIP_SQL),
 }
 
