@@ -8,11 +8,16 @@ variant per character, so only lines that can have a partner produce them: one
 edit leaves the first or the second half of a line as it was, and lines whose
 halves occur nowhere else are set aside beforehand, without losing a match.
 Hash matches are confirmed by the edit distance of the two lines.
+
+In a short line one edit can make another statement, so there only a sign or a
+white space may differ, and no line with digits counts ("1.5" isn't "15").
+Short lines can have a partner only if their letters occur in another line too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +28,25 @@ from contribgraph.llm.text_arrays import mix, powers, prefix_sums, stretch_hashe
 from contribgraph.llm.working_tables import saved
 from contribgraph.session import table_path
 
-#: Shorter lines have to be equal: one edit can make them another statement.
+#: In lines with fewer characters than this, only signs and white space may differ.
 NEAR_MIN_CHARS = 20
+_SHORT = np.uint64(0x5851F42D4C957F2D)  # keeps the keys of short lines apart
+
+
+@lru_cache(1)
+def _kinds() -> np.ndarray:
+    """Of each character: 0 for signs and white space, 1 for letters, 2 for digits and other numbers."""
+    return np.fromiter((1 if c.isalpha() else 2 * c.isalnum() for c in map(chr, range(0x110000))), np.uint8, 0x110000)
+
+
+def _letter_keys(lines: list[str]) -> np.ndarray:
+    """Hashes of the letters of each line; 0 for lines without letters or with digits."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    kinds = _kinds()[codes]
+    ends = np.cumsum([len(x) for x in lines], dtype=np.int64)
+    letters, digits = (np.append(0, np.cumsum(kinds == kind))[np.append(0, ends)] for kind in (1, 2))
+    keys = mix(stretch_hashes(prefix_sums(_symbols(codes[kinds == 1])), letters[:-1], letters[1:]) ^ _SHORT)
+    return np.where((np.diff(letters) > 0) & (np.diff(digits) == 0), keys, np.uint64(0))
 
 
 def _symbols(codes: np.ndarray) -> np.ndarray:
@@ -32,7 +54,7 @@ def _symbols(codes: np.ndarray) -> np.ndarray:
 
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place, two hashes and half keys of every line that isn't blank."""
+    """Place, two hashes and half keys (of short lines, a letter key) of every line that isn't blank."""
     for batch in text_steps(batches):
         docs, numbers, lines = [], [], []
         for i, text in enumerate(batch.column("text").to_pylist()):
@@ -52,8 +74,11 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tag = mix(shorter.astype(np.uint64) * np.uint64(2))
             halves[:, 2 * i] = mix(stretch_hashes(sums, starts, starts + half) + tag)
             halves[:, 2 * i + 1] = mix(stretch_hashes(sums, ends - half, ends) + tag + np.uint64(1))
-        offsets = np.append(0, np.cumsum(np.where(n >= NEAR_MIN_CHARS, 4, 0))).astype(np.int32)
-        keys = halves[n >= NEAR_MIN_CHARS].ravel().astype(np.int64)
+        short = np.flatnonzero(n < NEAR_MIN_CHARS)
+        halves[short] = 0
+        halves[short, 0] = _letter_keys([lines[i] for i in short])
+        offsets = np.append(0, np.cumsum((halves != 0).sum(axis=1))).astype(np.int32)
+        keys = halves[halves != 0].astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(docs, pa.int64())), pa.array(numbers, pa.int32()),
              pa.array(mix(stretch_hashes(sums, starts, ends)).astype(np.int64)),
@@ -67,16 +92,19 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Part 0: the line less one character, and where that stood. Equal keys: one character differs.
     Part 1: the line less one character. Part 2: the whole line. Equal keys: 1 has one character more than 2.
+    Short lines lose signs and white space only, and meet only each other.
     """
     for batch in text_steps(batches):
         lines = batch.column("text").to_pylist()
         n = np.array([len(x) for x in lines], np.int64)
-        symbols = _symbols(np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32))
-        sums = prefix_sums(symbols)
+        codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+        sums = prefix_sums(_symbols(codes))
+        short = n < NEAR_MIN_CHARS
         row = np.repeat(np.arange(len(lines)), n)
         ends = np.cumsum(n)
         starts = ends - n
-        at = np.arange(len(symbols))
+        at = np.flatnonzero(~short[row] | (_kinds()[codes] == 0))
+        row = row[at]
         # What follows the deleted character moves one place to the front, which divides its part by the base.
         before = stretch_hashes(sums, starts[row], at)
         after = stretch_hashes(sums, at + 1, ends[row])
@@ -84,7 +112,9 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = mix((at - starts[row]).astype(np.uint64) + np.uint64(7))
         keys = np.concatenate([mix(rejoined ^ place), rejoined, mix(stretch_hashes(sums, starts, ends))])
         part = np.repeat(np.array([0, 1, 2], np.int8), [len(at), len(at), len(lines)])
-        source = pa.array(np.concatenate([row, row, np.arange(len(lines))]))
+        source = np.concatenate([row, row, np.arange(len(lines))])
+        keys ^= np.where(short[source], _SHORT, np.uint64(0))
+        source = pa.array(source)
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys.astype(np.int64)), pa.array(part), batch.column("doc_id").take(source), batch.column("line").take(source)],
             names=["key", "part", "doc_id", "line"])
@@ -107,9 +137,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, line, near`` for every line that repeats an earlier one.
 
     Lines are numbered from 0 within a text and ordered by ``doc_id``, then
-    number. ``near`` tells lines one edit away from the equal ones; lines under
-    :data:`NEAR_MIN_CHARS` characters have to be equal. Blank lines are never
-    reported; a null or empty text has no lines.
+    number. ``near`` tells lines one edit away from the equal ones. Two lines
+    under :data:`NEAR_MIN_CHARS` characters are near only if they have letters,
+    no digits, and differ in a sign or white space; a shorter line is never near
+    a longer one across that limit. Blank lines are never reported; a null or
+    empty text has no lines.
     """
     docs = documents.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -179,3 +179,27 @@ def test_line_dedup_keeps_columns_with_any_name(spark):
     docs = spark.createDataFrame([(1, "same line", [7]), (2, "same line\nother", None)], "doc_id long, text string, _dropped array<int>")
     assert {tuple(r) for r in drop_repeated_lines(docs).select("doc_id", "text").collect()} == {(1, "same line"), (2, "other")}
     assert drop_repeated_lines(docs).columns == docs.columns
+
+
+def test_near_lines_equal_all_pairs(spark):
+    """Short lines may differ by a sign or white space only, and not if they have digits."""
+    def near(a: str, b: str) -> bool:
+        longer, shorter = (a, b) if len(a) >= len(b) else (b, a)
+        edits = [(i, "") for i in range(len(longer))] if len(longer) > len(shorter) else [(i, c) for i, c in enumerate(shorter)]
+        edits = [(longer[i], c) for i, c in edits if longer[:i] + c + longer[i + 1:] == shorter]
+        if len(shorter) >= 20:
+            return bool(edits)
+        letters = any(c.isalpha() for c in a) and not any(c.isdigit() for c in a + b)
+        return len(longer) < 20 and letters and any(not (x + y).isalnum() and not x.isalnum() and not y.isalnum() for x, y in edits)
+
+    rng = random.Random(3)
+    lines = ["".join(rng.choice("ab.!1 ") for _ in range(rng.randint(1, 5))) for _ in range(500)]
+    lines += ["x" * rng.randint(13, 19) + "".join(rng.choice("ab.") for _ in range(4)) for _ in range(200)]
+    lines += ["Read more...", "Read more..", "St.", "Nt.", "1.5", "15", "---", "--"]
+    first = {}
+    for place, line in enumerate(lines):
+        if line.strip():
+            first.setdefault(line, place)
+    expected = {place for place, line in enumerate(lines) if line in first and any(near(line, x) for x in first if x != line and first[x] < first[line])}
+    docs = spark.createDataFrame([(i, "\n".join(lines[i * 10:i * 10 + 10])) for i in range(len(lines) // 10 + 1)], "doc_id long, text string")
+    assert {r["doc_id"] * 10 + r["line"] for r in repeated_lines(docs).where("near").collect()} == expected
