@@ -8,14 +8,15 @@ With damping ``d``:
 
 Ranks sum to the vertex count, not to 1.
 
-Steps run in segments of a few steps per Spark job. Each segment is written
-as a Parquet table under a state folder in the shared checkpoint location,
-and every row carries the vertex's rank and change at each step of the
-segment. The write cuts the lineage, survives the loss of any executor, and
-lets a stopped run resume from its last segment with the same result; the
-per-step deltas are observed during the write, so only a few numbers reach
-the driver. A run that converges inside a segment takes its ranks from that
-step's column of the history.
+The loop works on blocks of numbered vertices and edges
+(:mod:`contribgraph.operators.rank_blocks`), so ids are shuffled before and
+after it, not in every step. Steps run in segments of a few steps per Spark
+job. Each segment is written as a Parquet table under a state folder in the
+shared checkpoint location, and every row carries its vertices' ranks at each
+step of the segment. The write cuts the lineage, survives the loss of any
+executor, and lets a stopped run resume from its last segment with the same
+result; only the total change of each step reaches the driver. A run that
+converges inside a segment takes its ranks from that step.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ import math
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contribgraph.operators.graph import restrict_to_vertices, split_negative, sum_edges, transition_shares
+from contribgraph.operators import rank_blocks
+from contribgraph.operators.graph import restrict_to_vertices, split_negative, sum_edges
 from contribgraph.session import list_dir, new_work_dir, path_exists
 
 DAMPING = 0.85
@@ -48,19 +51,15 @@ class RankRun:
 
     def trace(self) -> DataFrame:
         """Ranks of every iteration, from the start (0) to the last step."""
-        parts = []
-        for end, (start, path) in sorted(_completed_segments(self.spark, self.state_dir).items()):
-            seg = self.spark.read.parquet(path)
-            if end == 0:
-                parts.append(seg.select(F.lit(0).alias("iteration"), "id", "rank"))
-                continue
-            steps = seg.select("id", F.posexplode("ranks").alias("pos", "rank"))
-            parts.append(steps.select((F.lit(start + 1) + F.col("pos")).cast("int").alias("iteration"), "id", "rank")
-                         .where(F.col("iteration") <= self.iterations))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        done = _completed_segments(self.spark, self.state_dir)
+        vertices = self.spark.read.parquet(done.pop(0)[1])
+        begin = vertices.select(F.lit(0).alias("iteration"), "id", "rank")
+        parts = [rank_blocks.read_state(self.spark, path).withColumn("first", F.lit(start))
+                 for end, (start, path) in sorted(done.items())]
+        if not parts:
+            return begin
+        steps = rank_blocks.named_ranks(reduce(DataFrame.unionByName, parts), vertices)
+        return begin.unionByName(steps.where(F.col("iteration") <= self.iterations))
 
 
 def _segment_dir(state_dir: str, start: int, end: int, run_id: str) -> str:
@@ -166,8 +165,7 @@ def rank_step(salted: SaltedShares, ranks: DataFrame, damping: float,
 
 def _segment_deltas(spark: SparkSession, path: str, length: int) -> list[float]:
     """Per-step deltas of a written segment."""
-    seg = spark.read.parquet(path)
-    row = seg.agg(*[F.sum(F.get(F.col("changes"), i)).alias(f"d{i}") for i in range(length)]).first()
+    row = spark.read.parquet(path).agg(*[F.sum(F.get("changes", F.lit(i))).alias(f"d{i}") for i in range(length)]).first()
     return [float(row[i] or 0.0) for i in range(length)]
 
 
@@ -180,10 +178,10 @@ def _first_below(deltas: list[float], threshold: float | None) -> int | None:
     return None
 
 
-def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
+def iterate(edges: DataFrame, start: DataFrame, damping: float = DAMPING,
             max_iterations: int | None = None, threshold: float | None = None,
             state_dir: str | None = None, segment_steps: int = SEGMENT_STEPS) -> RankRun:
-    """Run rank steps from ``start`` (``id, rank``) over ``shares``.
+    """Run rank steps from ``start`` (``id, rank``) over stored ``edges`` (``src, dst, weight``).
 
     Stops after the first step whose delta is below ``threshold`` (when
     given) or at ``max_iterations`` (``None`` or 0: no cap). At least one step
@@ -202,70 +200,60 @@ def iterate(shares: DataFrame, start: DataFrame, damping: float = DAMPING,
         raise ValueError("max_iterations must not be negative")
     if segment_steps < 1:
         raise ValueError("segment_steps must be at least 1")
-    spark = shares.sparkSession
+    spark = edges.sparkSession
     state_dir = state_dir or new_work_dir(spark, "ranks")
     run_id = uuid.uuid4().hex[:12]
     done = _completed_segments(spark, state_dir)
     if 0 not in done:
         path = _segment_dir(state_dir, 0, 0, run_id)
-        (start.select("id", F.col("rank").cast("double"), F.lit(0.0).alias("change"))
-         .write.mode("errorifexists").parquet(path))
+        numbered = rank_blocks.number_vertices(start.select("id", F.col("rank").cast("double")), edges.count())
+        numbered.write.mode("errorifexists").parquet(path)
         done[0] = (0, path)
+    vertices = spark.read.parquet(done[0][1])
     k = max(done)
     seg_start, path = done[k]
-    current = spark.read.parquet(path).select("id", "rank")
     deltas = _segment_deltas(spark, path, k - seg_start) if k > 0 else []
     hit = _first_below(deltas, threshold)
-    delta = deltas[-1] if deltas else None
     if hit is not None:
-        return _finish(spark, state_dir, path, seg_start, seg_start + hit + 1, True, deltas[hit])
-    if current.isEmpty():
+        return _finish(spark, state_dir, vertices, path, seg_start, seg_start + hit + 1, True, deltas[hit])
+    if vertices.isEmpty():
         # No vertices: every delta is 0, so a threshold stops at the first step.
         steps = max(k, 1) if threshold is not None else max(k, max_iterations)
-        return RankRun(spark, state_dir, current, steps, None if threshold is None else True, 0.0)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = salt_shares(extend_shares(shares, current.select("id")), n_parts)
-    salted.shares.count()  # fills the cache, so that the first steps are planned on its partitioning too
-    # The loop's partitioning is fixed by the cached shares and hot sources are
-    # salted, so adaptive re-planning has nothing to change and only adds
-    # per-stage latency; it is switched off for the loop and restored after.
+        return RankRun(spark, state_dir, vertices.select("id", "rank"), steps, None if threshold is None else True, 0.0)
+    blocks = None
+    # Blocks are of similar size and stay where they are cached, so adaptive
+    # re-planning has nothing to change and only adds per-stage latency; it is
+    # switched off for the loop and restored after.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         while not (max_iterations and k >= max_iterations):
+            if blocks is None:
+                blocks = rank_blocks.edge_blocks(edges, vertices)
+                spark.conf.set("spark.sql.adaptive.enabled", "false")
             length = segment_steps if not max_iterations else min(segment_steps, max_iterations - k)
-            carry = ()
-            frame = current
-            for i in range(length):
-                frame = rank_step(salted, frame, damping, carry)
-                if i < length - 1:
-                    frame = frame.withColumnRenamed("rank", f"_r{i}").withColumnRenamed("change", f"_c{i}")
-                    frame = frame.withColumn("rank", F.col(f"_r{i}"))
-                    carry = carry + (f"_r{i}", f"_c{i}")
-            history = (F.array(*[F.col(f"_r{i}") for i in range(length - 1)], F.col("rank")).alias("ranks"),
-                       F.array(*[F.col(f"_c{i}") for i in range(length - 1)], F.col("change")).alias("changes"))
+            frame = rank_blocks.first_state(vertices) if k == 0 else rank_blocks.last_ranks(rank_blocks.read_state(spark, path))
+            for _ in range(length):
+                frame = rank_blocks.step(blocks, frame, damping)
             path = _segment_dir(state_dir, k, k + length, run_id)
-            frame.select("id", "rank", "change", *history).write.mode("errorifexists").parquet(path)
+            frame.write.mode("errorifexists").parquet(path)
             # Summed from the written rows: figures observed on the way can count a rerun task twice.
             deltas = _segment_deltas(spark, path, length)
+            seg_start, k = k, k + length
             hit = _first_below(deltas, threshold)
             if hit is not None:
-                return _finish(spark, state_dir, path, k, k + hit + 1, True, deltas[hit])
-            seg_start, k, delta = k, k + length, deltas[-1]
-            current = spark.read.parquet(path).select("id", "rank")
+                return _finish(spark, state_dir, vertices, path, seg_start, seg_start + hit + 1, True, deltas[hit])
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        salted.shares.unpersist()
-        salted.hot.unpersist()
-    converged = None if threshold is None else False
-    return RankRun(spark, state_dir, current, k, converged, delta)
+        if blocks is not None:
+            blocks.rows.unpersist()
+    return _finish(spark, state_dir, vertices, path, seg_start, k, None if threshold is None else False, deltas[-1])
 
 
-def _finish(spark: SparkSession, state_dir: str, path: str, seg_start: int, step: int,
-            converged: bool, delta: float) -> RankRun:
+def _finish(spark: SparkSession, state_dir: str, vertices: DataFrame, path: str, seg_start: int, step: int,
+            converged: bool | None, delta: float) -> RankRun:
     """The run that stopped at ``step`` inside the segment written at ``path``."""
-    seg = spark.read.parquet(path)
-    ranks = seg.select("id", F.get(F.col("ranks"), step - seg_start - 1).alias("rank"))
+    state = rank_blocks.read_state(spark, path).withColumn("first", F.lit(seg_start))
+    ranks = rank_blocks.named_ranks(state, vertices, only=step).select("id", "rank")
     return RankRun(spark, state_dir, ranks, step, converged, delta)
 
 
@@ -274,7 +262,7 @@ def start_ranks(vertices: DataFrame, initial: DataFrame | None = None) -> DataFr
     v = vertices.select("id")
     if initial is None:
         return v.withColumn("rank", F.lit(1.0))
-    init = initial.select("id", F.col("rank").alias("_init")).where(F.col("_init").isNotNull())
+    init = initial.where(F.col("rank").isNotNull()).groupBy("id").agg(F.max("rank").alias("_init"))
     return (v.join(init, "id", "left")
             .select("id", F.coalesce(F.col("_init"), F.lit(1.0)).alias("rank")))
 
@@ -297,7 +285,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = DAMPING,
 def run_pagerank(edges: DataFrame, damping: float = DAMPING, vertices: DataFrame | None = None,
                  initial: DataFrame | None = None, max_iterations: int | None = None,
                  threshold: float | None = 1.0, state_dir: str | None = None) -> RankRun:
-    """Build shares from ``edges`` and run the rank loop; see :func:`iterate`.
+    """Sum up ``edges`` and run the rank loop; see :func:`iterate`.
 
     Negative-weight edges take no part; repeated edges add up.
     """
@@ -307,15 +295,14 @@ def run_pagerank(edges: DataFrame, damping: float = DAMPING, vertices: DataFrame
         vertices = vertices.select("id").where(F.col("id").isNotNull()).distinct()
         kept = restrict_to_vertices(kept, vertices)
     summed = sum_edges(kept)
-    # Shares, vertices and hot sources all derive from the edges: sum them up once.
+    # Vertices and blocks both derive from the edges: sum them up once.
     spark = edges.sparkSession
     path = new_work_dir(spark, "rank-edges")
     summed.write.parquet(path)
     kept = spark.read.schema(summed.schema).parquet(path)
     if vertices is None:
         vertices = kept.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    shares = transition_shares(kept)
-    return iterate(shares, start_ranks(vertices, initial), damping=damping,
+    return iterate(kept, start_ranks(vertices, initial), damping=damping,
                    max_iterations=max_iterations, threshold=threshold, state_dir=state_dir)
 
 

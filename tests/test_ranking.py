@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contribgraph import schemas
 from contribgraph.operators import rank as rank_ops
+from contribgraph.operators import rank_blocks
 from contribgraph.plans import map_jobs as mj
 from contribgraph.plans import ranking_jobs as rj
 from contribgraph.sources.sinks import write_ranks
@@ -26,6 +27,22 @@ def test_converged_run_matches_power_iteration(spark, tiny_dir):
     assert {r.id: r.rank for r in got} == pytest.approx(expected, abs=1e-9)
 
 
+def test_steps_over_small_blocks_match_power_iteration(spark, scratch, monkeypatch):
+    """A hub whose part needs several blocks, a source without weight and a vertex without edges."""
+    monkeypatch.setattr(rank_blocks, "EDGES_PER_BLOCK", 40)
+    edges = [(a, b, w) for i in range(300) for a, b, w in ((f"u{i}", "hub", i), ("hub", f"u{i}", i), (f"u{i}", f"r{i % 7}", 1))]
+    vertices = {x for a, b, _ in edges for x in (a, b)} | {"alone"}
+    run = rank_ops.run_pagerank(spark.createDataFrame(edges, "src string, dst string, weight long"), threshold=None, max_iterations=7,
+                                vertices=spark.createDataFrame([(v,) for v in vertices], "id string"), state_dir=f"{scratch}/state")
+    _, _, trace = power_iteration(edges, max_iterations=7, vertices=vertices)
+    got = run.trace().collect()
+    assert len(got) == 8 * len(vertices)
+    for k, ranks in enumerate(trace):
+        assert {r.id: r["rank"] for r in got if r.iteration == k} == pytest.approx(ranks, abs=1e-9)
+    # Ids are stored once, not with the ranks of every step.
+    assert "id" not in spark.read.parquet(f"{scratch}/state/ranks/iteration=5").columns
+
+
 def test_cap_stops_before_convergence(spark, tiny_dir):
     got = rj.pagerank_converged(spark, tiny_dir, threshold=1e-12, max_iterations=3).collect()
     expected, steps, _ = power_iteration(_edges(rj.commit_graph_edges(spark, tiny_dir)), 1e-12, 3)
