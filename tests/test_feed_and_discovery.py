@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from contribgraph import schemas
+from contribgraph.operators import related
 from contribgraph.operators.change_audit import change_outcomes
 from contribgraph.operators.commits import contribution_links
 from contribgraph.operators.graph import undirected_edges
 from contribgraph.operators.rank import pagerank
 from contribgraph.operators.related import related_repositories
+from contribgraph.operators.reports import top_k_per_group
 from contribgraph.plans.ranking_jobs import yearly_rank_history
 from contribgraph.sources.tables import project_commits, read_table
 
@@ -65,6 +67,19 @@ def test_related_repositories_for_any_number_of_busy_contributors(spark, busy):
     assert {tuple(r) for r in got} == _related(members, 4) and len(got) == len(_related(members, 4))
 
 
+def test_many_sets_of_busy_contributors_make_few_pairs(spark, monkeypatch):
+    """Every repository has its own set of contributors to over 200 repositories, so sets are as many as repositories."""
+    rng = random.Random(3)
+    members = {f"r/{i:04}": {f"u{j}" for j in rng.sample(range(24), 10)} for i in range(600)}
+    monkeypatch.setattr(related, "PAIRED_AT_ONCE", 50)
+    kept = []
+    monkeypatch.setattr(related, "top_k_per_group", lambda rows, group, *rest: kept.append((group, rows)) or top_k_per_group(rows, group, *rest))
+    links = spark.createDataFrame([(user, repo, 1) for repo, users in members.items() for user in users], schemas.LINKS)
+    got = related_repositories(links, k=3).collect()
+    assert {tuple(r) for r in got} == _related(members, 3)
+    assert next(rows for group, rows in kept if group == "crowd").select("crowd").distinct().count() == 0
+
+
 def test_ranks_of_a_year_are_those_of_its_commits(spark, tiny_dir):
     history = yearly_rank_history(spark, tiny_dir).cache()
     years = sorted(r.year for r in history.select("year").distinct().collect())
