@@ -89,3 +89,11 @@ def test_ranks_of_a_year_are_those_of_its_commits(spark, tiny_dir):
         got = {r.id: r["rank"] for r in history.where(F.col("year") == year).collect()}
         assert got == pytest.approx(expected)
         assert sum(got.values()) == pytest.approx(len(got))
+
+
+def test_yearly_graph_holds_numbers_instead_of_ids(spark, tiny_dir, monkeypatch):
+    """Links are repeated for every later year, so their ids must be small."""
+    ranked = []
+    monkeypatch.setattr("contribgraph.operators.rank.pagerank", lambda edges, steps: ranked.append(edges) or pagerank(edges, steps))
+    yearly_rank_history(spark, tiny_dir, 1)
+    assert {dict(ranked[0].dtypes)[end] for end in ("src", "dst")} == {"bigint"}
