@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that Python's ``str.strip()`` removes: Unicode white space plus the
-# four ASCII information separators. ``(?U)`` makes Java's ``\s`` Unicode-aware.
-WHITESPACE_CLASS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = r"(?U)^" + WHITESPACE_CLASS + r"+|" + WHITESPACE_CLASS + r"+$"
+# four ASCII information separators.
+WHITESPACE = "".join(filter(str.isspace, map(chr, range(sys.maxunicode + 1))))
+_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
 def _decimal_digit_table() -> tuple[str, str]:
@@ -36,18 +36,24 @@ _DIGITS_FROM, _DIGITS_TO = _decimal_digit_table()
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove outer white space the way Python's ``str.strip()`` does."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    """Remove outer white space the way Python's ``str.strip()`` does.
+
+    Only the ends of a text are looked at, so long ones cost no more than short ones.
+    """
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def parse_integer(col: Column) -> Column:
     """Read text as a signed decimal integer, or null when it is not one.
 
     Surrounding white space is allowed and any Unicode decimal digit counts by
-    its value. Values outside the ``bigint`` range give null.
+    its value. Values outside the ``bigint`` range give null. Digits are only
+    looked up in text that isn't a number in ASCII.
     """
-    text = F.translate(strip_ws(col), _DIGITS_FROM, _DIGITS_TO)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    text = strip_ws(col)
+    ascii_text = F.translate(text, _DIGITS_FROM, _DIGITS_TO)
+    return (F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+            .when(ascii_text.rlike(_PLAIN_INTEGER), ascii_text.try_cast("bigint")))
 
 
 def split_tabs(col: Column) -> Column:

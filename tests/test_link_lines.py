@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from contribgraph import schemas
+from contribgraph.functions.text import parse_integer, strip_ws
 from contribgraph.plans import ranking_jobs as rj
 from contribgraph.sources.link_files import parse_link_lines, threshold_lines
 from contribgraph.sources.tables import read_table
@@ -89,3 +92,19 @@ def test_threshold_job_writes_text_file(spark, tiny_dir, scratch):
     assert {tuple(r) for r in kept.collect()} == exp_kept
     written = sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{out}/links.txt").collect())
     assert written == sorted(line for _, _, line in exp_kept)
+
+
+def test_edges_and_quarantine_do_not_read_the_lines_again(spark, tiny_dir):
+    lines = read_table(spark, tiny_dir, "link_lines")
+    edges, quarantine = rj.link_file_edges(lines)
+    assert lines.inputFiles()
+    assert not set(lines.inputFiles()) & {*edges.inputFiles(), *quarantine.inputFiles()}
+
+
+def test_white_space_of_every_kind_is_stripped(spark):
+    """Each character that Python strips, and some that it keeps, around a made-up value."""
+    signs = [chr(c) for c in (*range(1, 0x3100), 0xFEFF, 0x1D7D8)]
+    rows = spark.createDataFrame([(sign, f"{sign}{sign}a{sign}b{sign}", f"{sign}7{sign}") for sign in signs], "sign string, text string, count string")
+    for r in rows.select("sign", strip_ws(F.col("text")).alias("text"), parse_integer(F.col("count")).alias("count")).collect():
+        assert r.text == f"{r.sign}{r.sign}a{r.sign}b{r.sign}".strip()
+        assert r["count"] == read_int(f"{r.sign}7{r.sign}")
