@@ -254,9 +254,9 @@ def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fine = lead[own] > 0
         anchor[fine] = _common_bytes(data, (start + lead - 1)[own][fine])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[own]), pa.array(anchor.astype(np.int64)), pa.array(content[own].astype(np.int64)),
+            [pa.array(ids[own]), pa.array(anchor.astype(np.int64)),
              pa.array([data[s:e].tobytes() for s, e in zip(start[own], end[own])], pa.binary())],
-            names=["doc_id", "anchor", "content", "bytes"])
+            names=["doc_id", "anchor", "bytes"])
 
 
 def _piece_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,7 +326,7 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
 def _repeats_in(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
     """The first document of each different piece, and what of the piece stands in earlier documents.
 
-    The rows are sorted by anchor, content and document. A piece that isn't the
+    The rows are sorted by anchor, bytes and document. A piece that isn't the
     only one of its anchor is compared with the others.
     """
     own = np.flatnonzero(np.append(True, (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1])))
@@ -353,7 +353,10 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = 0
 
     def whole(table: pa.Table) -> pa.RecordBatch:
-        return _repeats_in(*(table[c].to_numpy() for c in ("anchor", "content", "doc_id")), table["bytes"].combine_chunks())
+        texts = table["bytes"].combine_chunks()
+        data, offsets = flat_bytes(texts)
+        content = _contents(data, offsets[:-1], offsets[1:]).astype(np.int64)
+        return _repeats_in(table["anchor"].to_numpy(), content, table["doc_id"].to_numpy(), texts)
 
     for batch in batches:
         waiting.append(batch)
@@ -412,8 +415,8 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
 
     dealt = docs.repartition(partitions, "doc_id")
     with_pieces = dealt.join(shared, "doc_id").select("doc_id", "text", "pieces")
-    repeats = saved(with_pieces.mapInArrow(_piece_texts, "doc_id long, anchor long, content long, bytes binary")
-                    .repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id")
+    repeats = saved(with_pieces.mapInArrow(_piece_texts, "doc_id long, anchor long, bytes binary")
+                    .repartition("anchor").sortWithinPartitions("anchor", "bytes", "doc_id")
                     .mapInArrow(_repeats, "content long, first_id long, earlier array<struct<from: int, to: int>>"), "repeats")
 
     # A piece is cut whole after its first document, and there where it holds earlier passages.
@@ -422,7 +425,8 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
              .withColumn("cut", F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("earlier")))
              .select("doc_id", "start", F.inline("cut"))
              .select("doc_id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to")))
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    # Stored before the texts are shuffled again to be cut, so that they aren't on disk twice.
+    spans = saved(spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans")), "repeated-spans")
     return (dealt.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 

@@ -35,8 +35,8 @@ def text_steps(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one byte array, and the offsets where each begins and ends; null is empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    """All texts (or binary values) as one byte array, and the offsets where each begins and ends; null is empty."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)

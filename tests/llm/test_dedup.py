@@ -203,3 +203,9 @@ def test_near_lines_equal_all_pairs(spark):
     expected = {place for place, line in enumerate(lines) if line in first and any(near(line, x) for x in first if x != line and first[x] < first[line])}
     docs = spark.createDataFrame([(i, "\n".join(lines[i * 10:i * 10 + 10])) for i in range(len(lines) // 10 + 1)], "doc_id long, text string")
     assert {r["doc_id"] * 10 + r["line"] for r in repeated_lines(docs).where("near").collect()} == expected
+
+
+def test_texts_are_shuffled_once_to_be_cut(documents):
+    """What is cut stands in a table by then, so the last step deals out the texts only once."""
+    plan = cut_repeated_passages(documents)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
