@@ -34,8 +34,8 @@ PAIR_BITS = 29
 _BLOCK = 32768
 #: Leaves of a subtree that one task sorts.
 SUBTREE_LEAVES = 2_000_000
-#: Text that one step counts at once.
-_STEP_BYTES = 1 << 22
+#: Text that one step counts at once. Its arrays take about eighty times as much memory.
+_STEP_BYTES = 1 << 20
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _IN_WORD = ~_BREAKS & ~np.isin(np.arange(256), list(b" \t"))

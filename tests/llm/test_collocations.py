@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
-from contribgraph.llm.collocations import collocations, phrase_counts
+import numpy as np
+import pyarrow as pa
+
+from contribgraph.llm.collocations import PAIR_BITS, _leaves, collocations, phrase_counts
 
 WORDS = ["New", "york", "the", "of", "city", "is", "big", "é", "a\x01b", "ÀB", "x-y", "3"]
 
@@ -58,3 +62,17 @@ def test_collocations_equal_brute_force(spark):
 def test_no_documents_have_no_phrases(no_documents):
     words, phrases = phrase_counts(no_documents)
     assert words.count() == phrases.count() == collocations(no_documents).count() == 0
+
+
+def test_memory_of_a_task_stays_small():
+    """Five megabytes of made-up words in one batch, with every pair taken for a frequent one."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(800)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], names=["lang", "text"])
+    frequent = np.full((1 << PAIR_BITS) // 8, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in _leaves(iter([batch]), frequent)) > 100_000
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
