@@ -21,20 +21,19 @@ def classify_link_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     verdict is ``ok``, ``dropped`` (not three fields) or ``bad_count`` (three
     fields but the count is not an integer).
     """
-    raw_fields = split_tabs(F.col(line_col))
-    stripped = split_tabs(strip_ws(F.col(line_col)))
-    three = (F.size(raw_fields) == 3) & (F.size(stripped) == 3)
-    commits = parse_integer(F.get(stripped, 2))
+    three = (F.size(split_tabs(F.col(line_col))) == 3) & (F.size("_fields") == 3)
+    # The fields are a column of their own, so that a line is split once and not for every column made of them.
     return (lines
-            .withColumn("_three", F.coalesce(three, F.lit(False)))
-            .withColumn("email", F.when(F.col("_three"), F.get(stripped, 0)))
-            .withColumn("repo_name", F.when(F.col("_three"), F.get(stripped, 1)))
-            .withColumn("commits", F.when(F.col("_three"), commits))
+            .withColumn("_fields", split_tabs(strip_ws(F.col(line_col))))
+            .withColumn("_fields", F.when(three, F.col("_fields")))
+            .withColumn("email", F.get("_fields", F.lit(0)))
+            .withColumn("repo_name", F.get("_fields", F.lit(1)))
+            .withColumn("commits", parse_integer(F.get("_fields", F.lit(2))))
             .withColumn("verdict",
-                        F.when(~F.col("_three"), F.lit("dropped"))
+                        F.when(F.col("_fields").isNull(), F.lit("dropped"))
                         .when(F.col("commits").isNull(), F.lit("bad_count"))
                         .otherwise(F.lit("ok")))
-            .drop("_three"))
+            .drop("_fields"))
 
 
 def parse_link_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,9 +69,8 @@ def threshold_lines(lines: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]
     space, and a three-field line whose count is not an integer is quarantined.
     An empty first field does not drop a line here.
     """
-    fields = split_tabs(F.col("line"))
-    three = F.coalesce(F.size(fields) == 3, F.lit(False))
-    count = parse_integer(F.get(fields, 2))
+    three = F.coalesce(F.size(split_tabs(F.col("line"))) == 3, F.lit(False))
+    count = parse_integer(F.substring_index("line", "\t", -1))
     staged = lines.withColumn("_three", three).withColumn("_count", F.when(F.col("_three"), count))
     kept = staged.where(F.col("_three") & (F.col("_count") >= F.lit(limit))).drop("_three", "_count")
     quarantine = staged.where(F.col("_three") & F.col("_count").isNull()).drop("_three", "_count")

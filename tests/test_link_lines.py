@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from contribgraph import schemas
 from contribgraph.functions.text import parse_integer, strip_ws
 from contribgraph.plans import ranking_jobs as rj
-from contribgraph.sources.link_files import parse_link_lines, threshold_lines
+from contribgraph.sources.link_files import classify_link_lines, parse_link_lines, threshold_lines
 from contribgraph.sources.tables import read_table
 from tests.brute import parse_line, read_int
 
@@ -101,6 +101,13 @@ def test_edges_and_quarantine_do_not_read_the_lines_again(spark, tiny_dir):
     assert not set(lines.inputFiles()) & {*edges.inputFiles(), *quarantine.inputFiles()}
 
 
+def test_a_line_is_split_once_for_all_its_fields(spark):
+    """Once as it is and once stripped, however many columns are made of the fields."""
+    lines = spark.createDataFrame([(1, "made-up.tsv", "a@x.org\tr/one\t3")], schemas.LINK_LINES)
+    plan = classify_link_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2
+
+
 def test_white_space_of_every_kind_is_stripped(spark):
     """Each character that Python strips, and some that it keeps, around a made-up value."""
     signs = [chr(c) for c in (*range(1, 0x3100), 0xFEFF, 0x1D7D8)]
