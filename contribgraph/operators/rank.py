@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contribgraph.operators import rank_blocks
-from contribgraph.operators.graph import restrict_to_vertices, split_negative, sum_edges
+from contribgraph.operators.graph import restrict_to_vertices, split_negative
 from contribgraph.session import list_dir, new_work_dir, path_exists
 
 DAMPING = 0.85
@@ -285,21 +285,21 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = DAMPING,
 def run_pagerank(edges: DataFrame, damping: float = DAMPING, vertices: DataFrame | None = None,
                  initial: DataFrame | None = None, max_iterations: int | None = None,
                  threshold: float | None = 1.0, state_dir: str | None = None) -> RankRun:
-    """Sum up ``edges`` and run the rank loop; see :func:`iterate`.
+    """Store ``edges`` and run the rank loop; see :func:`iterate`.
 
-    Negative-weight edges take no part; repeated edges add up.
+    Negative-weight edges take no part; repeated edges add up. They do so
+    once their ends are numbered, so ids aren't shuffled in pairs.
     """
     kept, _ = split_negative(edges.select("src", "dst", "weight"))
     kept = kept.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     if vertices is not None:
         vertices = vertices.select("id").where(F.col("id").isNotNull()).distinct()
         kept = restrict_to_vertices(kept, vertices)
-    summed = sum_edges(kept)
-    # Vertices and blocks both derive from the edges: sum them up once.
+    # Vertices and blocks both derive from the edges: work them out once.
     spark = edges.sparkSession
     path = new_work_dir(spark, "rank-edges")
-    summed.write.parquet(path)
-    kept = spark.read.schema(summed.schema).parquet(path)
+    kept.write.parquet(path)
+    kept = spark.read.schema(kept.schema).parquet(path)
     if vertices is None:
         vertices = kept.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     return iterate(kept, start_ranks(vertices, initial), damping=damping,

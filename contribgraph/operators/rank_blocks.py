@@ -162,10 +162,10 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         ranks = history[len(history) // (len(changes) + 1) * len(changes):]
         sums = np.add.reduceat(ranks[_array(row["src"], np.int32)] * _array(row["share"]), _array(row["starts"], np.int64))
-        parts, begins = np.unique(targets >> 32, return_index=True)
+        begins = np.flatnonzero(np.diff(targets >> 32, prepend=-1))  # targets are sorted
         slots = (targets & SLOT).astype(np.int32)
-        yield _batch(MESSAGE, [(int(to), (part << 32) + block, slots[i:j].tobytes(), sums[i:j].tobytes(), None, None)
-                               for to, i, j in zip(parts, begins, [*begins[1:], len(targets)])])
+        yield _batch(MESSAGE, [(int(targets[i] >> 32), (part << 32) + block, slots[i:j].tobytes(), sums[i:j].tobytes(), None, None)
+                               for i, j in zip(begins, [*begins[1:], len(targets)])])
 
 
 def _receive(batches: Iterator[pa.RecordBatch], damping: float) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,25 @@ def test_steps_over_small_blocks_match_power_iteration(spark, scratch, monkeypat
     assert "id" not in spark.read.parquet(f"{scratch}/state/ranks/iteration=5").columns
 
 
+def test_repeated_edges_add_up_by_number(spark, monkeypatch):
+    """Ids can be long, so pairs of them aren't shuffled to be summed up."""
+    edges = [(a, b, w) for a, b, w in (("u1", "r1", 2), ("u1", "r1", 3), ("u2", "r1", 1), ("u1", "r2", 4), ("u2", "r1", 0))]
+    edges += [(b, a, w) for a, b, w in edges]
+    frame = spark.createDataFrame(edges, "src string, dst string, weight long")
+    group, summed = type(frame).groupBy, []
+
+    def noted(df, *cols):
+        if [c for c in cols if isinstance(c, str)] == ["src", "dst"]:
+            summed.append(df.schema["src"].dataType.simpleString())
+        return group(df, *cols)
+
+    monkeypatch.setattr(type(frame), "groupBy", noted)
+    got = rank_ops.pagerank(frame, 4)
+    assert set(summed) == {"bigint"}
+    expected, _, _ = power_iteration(edges, max_iterations=4)
+    assert {r.id: r["rank"] for r in got.collect()} == pytest.approx(expected, abs=1e-9)
+
+
 def test_cap_stops_before_convergence(spark, tiny_dir):
     got = rj.pagerank_converged(spark, tiny_dir, threshold=1e-12, max_iterations=3).collect()
     expected, steps, _ = power_iteration(_edges(rj.commit_graph_edges(spark, tiny_dir)), 1e-12, 3)
